@@ -25,12 +25,25 @@ from quotelake.operators.screens import (
     screen_liquid as _screen_liquid,
     screen_traded as _screen_traded,
 )
+from quotelake.plans import archives as Z
+from quotelake.plans import incremental as I
 from quotelake.plans import reports as J
-from quotelake.sources.tables import read_table
+from quotelake.session import ensure_checkpoint_dir
+from quotelake.session import work_dir as _work_dir
+from quotelake.sources import archives as A
+from quotelake.sources import lines as L
+from quotelake.sources.tables import read_table, table_path
+from quotelake.streaming import streams as ST
 
 YEAR_A, YEAR_B = 2023, 2024
 
 
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run, under the session's shared checkpoint root."""
+    ensure_checkpoint_dir(spark)
+    return _work_dir(spark, name)
+
+
 def _lines(spark: SparkSession, d: str) -> DataFrame:
     return read_table(spark, d, "quote_lines")
 
@@ -294,3 +307,87 @@ def dedupe_quote_records(spark: SparkSession, d: str) -> DataFrame:
     return Q.dedupe_quote_records(_lines(spark, d))
 
 
+
+
+# ------------------------------------------------------------------ archives
+
+def _archives(spark: SparkSession, d: str) -> DataFrame:
+    return read_table(spark, d, "zip_archives")
+
+
+def scan_zip_lines(spark: SparkSession, d: str) -> DataFrame:
+    return A.scan_zip_lines(_archives(spark, d))
+
+
+def expand_archives(spark: SparkSession, d: str) -> DataFrame:
+    return A.expand_archives(_archives(spark, d))
+
+
+def list_data_members(spark: SparkSession, d: str) -> DataFrame:
+    return A.list_data_members(_archives(spark, d))
+
+
+def profile_encoding(spark: SparkSession, d: str) -> DataFrame:
+    return A.profile_encoding(_archives(spark, d))
+
+
+def profile_delimiter(spark: SparkSession, d: str) -> DataFrame:
+    return A.profile_delimiter(_archives(spark, d))
+
+
+def scan_delimited(spark: SparkSession, d: str) -> DataFrame:
+    """Inferred schema (one row per member column) of every delimited member."""
+    return Z.delimited_schemas(spark, _archives(spark, d), work_dir(spark, "scan_delimited"))
+
+
+def scan_lines(spark: SparkSession, d: str) -> DataFrame:
+    return L.scan_lines(_lines(spark, d), _archives(spark, d))
+
+
+def convert_archives(spark: SparkSession, d: str) -> DataFrame:
+    return Z.convert_archives(spark, _archives(spark, d), work_dir(spark, "convert_archives"))
+
+
+def ingest_daily_bars(spark: SparkSession, d: str) -> DataFrame:
+    return Z.run_ingest_daily_bars(_archives(spark, d), work_dir(spark, "ingest_daily_bars"))
+
+
+def ingest_daily_bars_as_coded(spark: SparkSession, d: str) -> DataFrame:
+    return Z.run_ingest_daily_bars(_archives(spark, d), work_dir(spark, "ingest_daily_bars_as_coded"), as_coded=True)
+
+
+# --------------------------------------------------- ingest and maintenance
+
+def ingest_quote_lines(spark: SparkSession, d: str) -> DataFrame:
+    return I.run_ingest_quote_lines(_lines(spark, d), work_dir(spark, "ingest_quote_lines"))
+
+
+def merge_quote_corrections(spark: SparkSession, d: str) -> DataFrame:
+    """Curated table after upserting every landed file, eight files per batch."""
+    return I.run_merge_quote_corrections(spark, _lines(spark, d), work_dir(spark, "merge_quote_corrections"), 8)
+
+
+def incremental_ticker_stats(spark: SparkSession, d: str) -> DataFrame:
+    """Statistics maintained batch by batch (eight landed files per batch)."""
+    return I.run_incremental_ticker_stats(spark, _lines(spark, d), work_dir(spark, "incremental_ticker_stats"), 8)
+
+
+def stream_quote_ingest(spark: SparkSession, d: str) -> DataFrame:
+    return ST.stream_quote_ingest(spark, ST.file_glob(table_path(d, "quote_lines")), work_dir(spark, "stream_quote_ingest"))
+
+
+def stream_ticker_stats(spark: SparkSession, d: str) -> DataFrame:
+    return ST.stream_ticker_stats(spark, ST.file_glob(table_path(d, "quote_lines")), work_dir(spark, "stream_ticker_stats"))
+
+
+def stream_file_reconciliation(spark: SparkSession, d: str) -> DataFrame:
+    return ST.stream_file_reconciliation(
+        spark, ST.file_glob(table_path(d, "quote_lines")), work_dir(spark, "stream_file_reconciliation")
+    )
+
+
+def stream_watchlist_updates(spark: SparkSession, d: str) -> DataFrame:
+    return ST.stream_watchlist_updates(
+        spark, read_table(spark, d, "watchlists"), ST.file_glob(table_path(d, "watchlist_requests")),
+        work_dir(spark, "stream_watchlist_updates"),
+    )

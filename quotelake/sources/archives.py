@@ -108,7 +108,8 @@ def list_data_members(archives: DataFrame) -> DataFrame:
 def data_members(members: DataFrame) -> DataFrame:
     is_data = F.col("member").rlike(DATA_MEMBER)
     has_data = F.max(is_data.cast("int")).over(Window.partitionBy("archive")) == 1
-    return members.withColumn("is_data", is_data).where(F.col("is_data") | ~has_data)
+    flagged = members.withColumn("is_data", is_data).withColumn("_has_data", has_data)
+    return flagged.where(F.col("is_data") | ~F.col("_has_data")).drop("_has_data")
 
 
 # ------------------------------------------------------------------ text lines
@@ -220,6 +221,13 @@ def _occurrences(text: Column, needle: str) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(needle), F.lit("")))
 
 
+def _same_count(cand: str, expected: Column):
+    def check(x: Column) -> Column:
+        return _occurrences(x, cand) == expected
+
+    return check
+
+
 def delimiter_of(content: Column | str, encoding: Column | str) -> Column:
     """First candidate found the same non-zero number of times on every
     non-empty line of a 2,000-character sample; else the first candidate
@@ -237,9 +245,7 @@ def delimiter_of(content: Column | str, encoding: Column | str) -> Column:
     choice = None
     for cand in DELIMITERS:
         first = _occurrences(F.element_at(lines, 1), cand)
-        consistent = (F.size(lines) > 0) & (first > 0) & F.forall(
-            lines, lambda x, c=cand, f=first: _occurrences(x, c) == f
-        )
+        consistent = (F.size(lines) > 0) & (first > 0) & F.forall(lines, _same_count(cand, first))
         choice = F.when(consistent, F.lit(cand)) if choice is None else choice.when(consistent, F.lit(cand))
     for cand in DELIMITERS:
         choice = choice.when(F.instr(sample, cand) > 0, F.lit(cand))
