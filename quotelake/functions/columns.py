@@ -49,8 +49,13 @@ def remove_whitespace(c: Column | str) -> Column:
 
 
 def digits_only(c: Column | str) -> Column:
-    """Delete every non-digit (signs and letters too); no digits gives null."""
-    d = F.regexp_replace(col(c), "[^0-9]", "")
+    """Delete every non-digit (signs and letters too); no digits gives null.
+
+    Fields that are already all digits (the common case) skip the regex:
+    ``translate`` is a plain character map.
+    """
+    s = col(c)
+    d = F.when(F.translate(s, "0123456789", "") == "", s).otherwise(F.regexp_replace(s, "[^0-9]", ""))
     return F.when(d != "", d)
 
 

@@ -45,9 +45,24 @@ def _provenance(df: DataFrame) -> list[str]:
     return [c for c in PROVENANCE if c in df.columns]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """At least one partition per core for inputs that scan as fewer splits.
+
+    A large table scans as many splits and is returned unchanged; a small
+    file stored as a single row group would otherwise be parsed by one task.
+    Streaming inputs are left alone.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def quote_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Keep non-null lines of record type 01 (pushed down to the scan)."""
-    return lines.where(F.col(line_col).startswith(QUOTE_RECORD))
+    return spread(lines.where(F.col(line_col).startswith(QUOTE_RECORD)))
 
 
 def parse_quotes(lines: DataFrame, line_col: str = "line") -> DataFrame:
