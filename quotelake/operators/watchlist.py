@@ -131,3 +131,17 @@ def watchlist_documents(lists: DataFrame) -> DataFrame:
     return lists.select(
         "list_id", "tickers", F.to_json(F.struct(F.col("tickers").alias("tickers"))).alias("document")
     )
+
+
+def run_watchlist_update(lists: DataFrame, requests: DataFrame, out_dir: str) -> DataFrame:
+    """Apply a request batch and write the new lists, their JSON documents and
+    the request statuses under ``out_dir``, a new location that never
+    overlaps the stored input.  A rerun on the same requests writes the same
+    lists."""
+    new_lists, statuses = apply_requests(lists, requests)
+    docs = watchlist_documents(new_lists).persist()
+    docs.select("list_id", "tickers").write.mode("overwrite").parquet(f"{out_dir}/lists")
+    docs.select("list_id", "document").write.mode("overwrite").json(f"{out_dir}/documents")
+    statuses.write.mode("overwrite").parquet(f"{out_dir}/statuses")
+    docs.unpersist()
+    return lists.sparkSession.read.parquet(f"{out_dir}/lists")

@@ -247,13 +247,11 @@ def table_text(spark: SparkSession, d: str) -> DataFrame:
 def bar_table_reports(spark: SparkSession, d: str) -> DataFrame:
     """Best, worst and cross-year bar tables as text, with model summaries
     (null here: no model is supplied)."""
-    texts = [
-        R.table_text(top_returns(spark, d)).select(F.lit("top").alias("report_id"), "text"),
-        R.table_text(bottom_returns(spark, d)).select(F.lit("bottom").alias("report_id"), "text"),
-        R.table_text(rank_cross_period(spark, d)).select(F.lit("cross").alias("report_id"), "text"),
-    ]
-    allt = texts[0].unionByName(texts[1]).unionByName(texts[2])
-    return R.summarize_reports(allt, None, text_col="text").select("report_id", "text", "summary")
+    return J.bar_table_reports({
+        "top": top_returns(spark, d),
+        "bottom": bottom_returns(spark, d),
+        "cross": rank_cross_period(spark, d),
+    })
 
 
 # ------------------------------------------------------------- price tables

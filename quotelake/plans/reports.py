@@ -172,3 +172,35 @@ def watchlist_reports(lists: DataFrame, lines: DataFrame) -> DataFrame:
 
 def spark_of(df: DataFrame) -> SparkSession:
     return df.sparkSession
+
+
+def run_period_top_reports(lines: DataFrame, period, out_dir: str | None = None, summarizer=None,
+                           n: int = 10, **screen) -> ReportOutput:
+    """Per-report rankings (one report per period value) with one prompt each."""
+    ranking = period_top_reports(lines, period, n, **screen)
+    prompts = report_prompts(ranking, R.HEADER_INVESTIGATIVE)
+    return _finish(ranking, prompts, out_dir, summarizer, "ranking")
+
+
+def run_watchlist_reports(lists: DataFrame, lines: DataFrame, out_dir: str | None = None,
+                          summarizer=None) -> ReportOutput:
+    """Each list's ranking and one prompt per list."""
+    ranking = watchlist_reports(lists, lines).withColumn("report_id", F.col("list_id").cast("string"))
+    entries = R.ranking_lines(ranking.select("report_id", "rank", "ticker", "return_pct"))
+    headers = ranking.select("report_id").distinct().withColumn(
+        "header", F.format_string(R.HEADER_WATCHLIST.replace("%s", "{n}", 1), F.col("report_id"))
+    )
+    prompts = R.build_prompts(entries, headers)
+    return _finish(ranking.drop("report_id"), prompts, out_dir, summarizer, "ranking")
+
+
+def bar_table_reports(tables: dict[str, DataFrame], summarizer=None) -> DataFrame:
+    """Each table rendered as text; the text is the body of a prompt whose
+    summary is requested from ``summarizer`` (null when none or on failure)."""
+    texts = None
+    for report_id, table in tables.items():
+        t = R.table_text(table).select(F.lit(report_id).alias("report_id"), "text")
+        texts = t if texts is None else texts.unionByName(t)
+    prompt = F.concat(F.format_string(R.HEADER_TABLE, F.col("report_id")), F.lit("\n\n"), F.col("text"))
+    summarized = R.summarize_reports(texts.withColumn("prompt", prompt), summarizer)
+    return summarized.select("report_id", "text", "summary")

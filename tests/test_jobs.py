@@ -244,3 +244,48 @@ def test_approx_days_within_stated_error(spark):
     assert exact.keys() == approx.keys()
     for t, n in exact.items():
         assert abs(approx[t] - n) <= max(0.15 * n, 1)
+
+
+# ------------------------------------------------------------ job side effects
+
+def test_report_jobs_write_outputs(spark, scratch_dir):
+    from quotelake.operators.watchlist import run_watchlist_update
+    from quotelake.plans import reports as J
+
+    lines = read_table(spark, tables(), "quote_lines")
+
+    def model(prompt):
+        return "three insights"
+
+    out = J.run_liquid_top_report(lines, f"{scratch_dir}/liquid", model)
+    csv = spark.read.option("header", True).csv(f"{scratch_dir}/liquid/ranking").collect()
+    assert [int(r["rank"]) for r in csv] == list(range(1, len(csv) + 1))
+    prompt = spark.read.text(f"{scratch_dir}/liquid/report/prompt", wholetext=True).collect()[0].value
+    assert prompt.splitlines()[2].endswith("%")
+    assert out.reports.collect()[0].summary == "three insights"
+
+    def broken(prompt):
+        raise TimeoutError("model did not answer")
+
+    failed = J.run_traded_top_report(lines, f"{scratch_dir}/traded", broken).reports.collect()[0]
+    assert failed.summary is None and "did not answer" in failed.error and failed.prompt
+
+    comp = J.run_compare_periods(lines, f"{scratch_dir}/compare")
+    movers = spark.read.option("header", True).csv(f"{scratch_dir}/compare/top_movers").count()
+    assert movers == min(20, comp.result.where("present_in_2023 and present_in_2024 and delta_return is not null").count())
+    assert "2023" in comp.reports.collect()[0].prompt and "2024" in comp.reports.collect()[0].prompt
+    with pytest.raises(ValueError):
+        J.run_compare_periods(lines, None, label_a=2024, label_b=2024)
+
+    months = J.run_period_top_reports(lines, F.date_format("trade_date", "yyyy-MM"))
+    assert months.reports.count() == months.result.select("report_id").distinct().count()
+
+    lists = read_table(spark, tables(), "watchlists")
+    reqs = read_table(spark, tables(), "watchlist_requests")
+    first = as_set(run_watchlist_update(lists, reqs, f"{scratch_dir}/wl1"))
+    second = as_set(run_watchlist_update(lists, reqs, f"{scratch_dir}/wl2"))
+    assert first == second
+
+    _, ranking = J.run_parse_and_rank(lines, f"{scratch_dir}/parse", show=0)
+    written = spark.read.option("header", True).csv(f"{scratch_dir}/parse/ranking").count()
+    assert written == ranking.count()
