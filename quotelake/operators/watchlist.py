@@ -117,13 +117,15 @@ def apply_requests(lists: DataFrame, requests: DataFrame, actions: tuple[str, ..
 def watchlist_add(lists: DataFrame, requests: DataFrame) -> DataFrame:
     """Add requests only: ``added`` or ``already_there`` per request."""
     _, statuses = apply_requests(lists, requests, actions=("add",))
-    return statuses.where(F.col("action") == "add").select("request_id", "list_id", "ticker", "status")
+    kept = statuses.where((F.col("action") == "add") & (F.col("status") != STATUS_INVALID))
+    return kept.select("request_id", "list_id", "ticker", "status")
 
 
 def watchlist_remove(lists: DataFrame, requests: DataFrame) -> DataFrame:
     """Remove requests only: ``removed`` or ``not_found`` per request."""
     _, statuses = apply_requests(lists, requests, actions=("remove",))
-    return statuses.where(F.col("action") == "remove").select("request_id", "list_id", "ticker", "status")
+    kept = statuses.where((F.col("action") == "remove") & (F.col("status") != STATUS_INVALID))
+    return kept.select("request_id", "list_id", "ticker", "status")
 
 
 def watchlist_documents(lists: DataFrame) -> DataFrame:

@@ -34,7 +34,8 @@ def _count(start: int, width: int) -> str:
     return f"CAST({_digits(_field(start, width))} AS BIGINT)"
 
 
-PARSED_QUOTES_SQL = f"""
+def _parsed(source: str) -> str:
+    return f"""
 SELECT
   {_field(1, 2)} AS record_type,
   {_date(_field(3, 8))} AS trade_date,
@@ -63,10 +64,13 @@ SELECT
   {_field(231, 12)} AS isin,
   {_count(243, 3)} AS distribution_no,
   file_name, line_no, loaded_at
-FROM quote_lines
+FROM ({source}) src
 WHERE starts_with(line, '01')
 """
 
+
+PARSED_QUOTES_SQL = _parsed("SELECT * FROM quote_lines")
+
 PARSED_QUOTES_SLIM_SQL = f"""
 SELECT
   {_field(1, 2)} AS record_type,
@@ -427,3 +431,99 @@ WATCHLIST_LOAD_SQL = """
 SELECT list_id, CAST(generate_subscripts(tickers, 1) AS BIGINT) AS position, unnest(tickers) AS ticker
 FROM watchlists
 """
+
+# ------------------------------------------------------ ingest and upserts
+
+_VALID_LINES = f"""
+SELECT * FROM quote_lines
+WHERE starts_with(line, '01')
+  AND length(regexp_replace(line, '\\r$', '')) >= 245
+  AND {_date(_field(3, 8))} IS NOT NULL
+  AND regexp_replace(substr(line, 13, 12), {_WS_CLASS}, '', 'g') <> ''
+  AND regexp_full_match(substr(line, 109, 13), '[0-9]+')
+"""
+
+INGEST_QUOTE_LINES_SQL = f"""
+SELECT ticker, trade_date, CAST(year(trade_date) AS INTEGER) AS trade_year, market_type, bdi_code, issuer_name,
+  open_price, high_price, low_price, avg_price, close_price, trades, quantity, turnover, isin,
+  file_name, line_no, loaded_at
+FROM ({_parsed(_VALID_LINES)}) p
+"""
+
+STREAM_QUOTE_INGEST_SQL = f"""
+SELECT ticker, trade_date, trade_year, market_type, close_price, trades, quantity, file_name, line_no, loaded_at
+FROM ({INGEST_QUOTE_LINES_SQL}) i
+"""
+
+MERGE_QUOTE_CORRECTIONS_SQL = f"""
+SELECT ticker, market_type, trade_date, bdi_code, open_price, high_price, low_price, close_price,
+  trades, quantity, turnover, file_name, line_no, loaded_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker, market_type, trade_date
+                               ORDER BY loaded_at DESC, file_name DESC, line_no DESC) AS rn
+  FROM ({_parsed(_VALID_LINES)}) p
+) k WHERE rn = 1
+"""
+
+INCREMENTAL_TICKER_STATS_SQL = TICKER_STATS_SQL
+STREAM_TICKER_STATS_SQL = TICKER_STATS_SQL
+STREAM_FILE_RECONCILIATION_SQL = FILE_RECONCILIATION_SQL
+
+# ---------------------------------------------------------- watchlist requests
+
+
+def _requests(actions: str) -> str:
+    return f"""
+WITH r AS (
+  SELECT request_id, list_id, lower(trim(action, {_WS})) AS action, trim(ticker, {_WS}) AS ticker, requested_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY request_id) AS rn FROM watchlist_requests) d WHERE rn = 1
+), v AS (
+  SELECT * FROM r WHERE action IN ({actions}) AND ticker IS NOT NULL AND ticker <> ''
+), st AS (
+  SELECT list_id, ticker, min(pos) AS pos
+  FROM (SELECT list_id, unnest(tickers) AS ticker, generate_subscripts(tickers, 1) AS pos FROM watchlists) e
+  GROUP BY list_id, ticker
+), stepped AS (
+  SELECT v.*, st.pos,
+    coalesce(lag(v.action = 'add') OVER (PARTITION BY v.list_id, v.ticker ORDER BY requested_at, request_id),
+             st.pos IS NOT NULL) AS before
+  FROM v LEFT JOIN st ON v.list_id = st.list_id AND v.ticker = st.ticker
+), statuses AS (
+  SELECT request_id, list_id, ticker, action,
+    CASE WHEN action = 'add' THEN CASE WHEN before THEN 'already_there' ELSE 'added' END
+         ELSE CASE WHEN before THEN 'removed' ELSE 'not_found' END END AS status,
+    requested_at, pos
+  FROM stepped
+)
+"""
+
+
+WATCHLIST_ADD_SQL = _requests("'add'") + "SELECT request_id, list_id, ticker, status FROM statuses"
+WATCHLIST_REMOVE_SQL = _requests("'remove'") + "SELECT request_id, list_id, ticker, status FROM statuses"
+
+WATCHLIST_BULK_UPDATE_SQL = _requests("'add', 'remove'") + """
+, last AS (
+  SELECT list_id, ticker,
+    last(action = 'add' ORDER BY requested_at, request_id) AS member_after,
+    max(CASE WHEN status = 'added' THEN requested_at END) AS add_time,
+    last(CASE WHEN status = 'added' THEN request_id END ORDER BY requested_at, request_id)
+      FILTER (WHERE status = 'added') AS add_id,
+    bool_or(status = 'removed') AS ever_removed
+  FROM statuses GROUP BY list_id, ticker
+), final AS (
+  SELECT coalesce(st.list_id, last.list_id) AS list_id, coalesce(st.ticker, last.ticker) AS ticker,
+    st.pos IS NOT NULL AND NOT coalesce(last.ever_removed, FALSE) AS keep_place, st.pos, add_time, add_id
+  FROM st FULL OUTER JOIN last ON st.list_id = last.list_id AND st.ticker = last.ticker
+  WHERE coalesce(last.member_after, st.pos IS NOT NULL)
+), ids AS (
+  SELECT list_id FROM watchlists UNION SELECT list_id FROM r
+)
+SELECT ids.list_id, coalesce(t.tickers, []::VARCHAR[]) AS tickers
+FROM ids LEFT JOIN (
+  SELECT list_id, list(ticker ORDER BY NOT keep_place, CASE WHEN keep_place THEN pos END,
+                       CASE WHEN NOT keep_place THEN add_time END, CASE WHEN NOT keep_place THEN add_id END, ticker) AS tickers
+  FROM final GROUP BY list_id
+) t ON ids.list_id = t.list_id
+"""
+
+STREAM_WATCHLIST_UPDATES_SQL = WATCHLIST_BULK_UPDATE_SQL
