@@ -78,12 +78,13 @@ def trading_days(complete: DataFrame, keys: tuple[str, ...] = ("ticker",)) -> Da
     )
 
 
-def approx_trading_days(complete: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_trading_days(complete: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct trade dates per ticker.
 
-    At ``rsd=0.01`` the sketch is small and fixed in size per ticker; for the
-    few hundred dates a ticker trades, HLL++ runs in its linear-counting range
-    and the estimate is nearly exact.
+    At ``rsd=0.02`` the sketch has 4,096 registers, fixed in size per ticker
+    whatever its row count: within 5% for at least 99% of tickers at any day
+    count (3 standard errors), and for the few hundred dates a ticker trades
+    in a year or two HLL++ is in its linear-counting range, nearly exact.
     """
     return complete.groupBy("ticker").agg(
         F.approx_count_distinct("trade_date", rsd).cast("bigint").alias("approx_days")
