@@ -114,3 +114,21 @@ def fmt2(c: Column | str) -> Column:
 
 def pct_text(c: Column | str) -> Column:
     return F.concat(fmt2(c), F.lit("%"))
+
+
+def parse_date_strict(c: Column | str) -> Column:
+    """``yyyyMMdd`` text to a date; in ANSI mode an invalid date fails the job."""
+    return F.to_date(col(c), DATE_PATTERN)
+
+
+def to_number_lenient(c: Column | str) -> Column:
+    """Any value as a double; text that is not a number, NaN and infinities
+    give null."""
+    d = col(c).try_cast("double")
+    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+
+
+def clean_ticker(c: Column | str, upper: bool = False) -> Column:
+    """A ticker with every whitespace character removed, optionally upper-cased."""
+    t = remove_whitespace(c)
+    return F.upper(t) if upper else t

@@ -97,7 +97,7 @@ def join_stats(
     check_labels(label_a, label_b)
 
     def side(stats: DataFrame, label: str) -> DataFrame:
-        return stats.select("ticker", *[F.col(c).alias(f"{c}_{label}") for c in STATS_COLUMNS])
+        return label_columns(stats.select("ticker", *STATS_COLUMNS), label)
 
     joined = side(stats_a, label_a).join(side(stats_b, label_b), "ticker", "full")
     return _finish(joined, label_a, label_b, screen)
@@ -105,9 +105,7 @@ def join_stats(
 
 def top_movers(comparison: DataFrame, label_a, label_b, n: int = 20) -> DataFrame:
     """The ``n`` tickers present in both periods whose return changed most."""
-    movers = comparison.where(
-        F.col(f"present_in_{label_a}") & F.col(f"present_in_{label_b}") & F.col("delta_return").isNotNull()
-    ).select(
+    movers = present_in_both(comparison, label_a, label_b).where(F.col("delta_return").isNotNull()).select(
         "ticker",
         f"return_pct_{label_a}",
         f"return_pct_{label_b}",
@@ -117,3 +115,13 @@ def top_movers(comparison: DataFrame, label_a, label_b, n: int = 20) -> DataFram
         f"total_volume_{label_b}",
     )
     return top_n(movers, [F.col("abs_delta").desc(), F.col("ticker").asc()], n)
+
+
+def label_columns(stats: DataFrame, label, key: str = "ticker") -> DataFrame:
+    """Append ``_<label>`` to every column except the key."""
+    return stats.select(key, *[F.col(c).alias(f"{c}_{label}") for c in stats.columns if c != key])
+
+
+def present_in_both(comparison: DataFrame, label_a, label_b) -> DataFrame:
+    """Tickers that passed the screen in both periods."""
+    return comparison.where(F.col(f"present_in_{label_a}") & F.col(f"present_in_{label_b}"))

@@ -289,3 +289,18 @@ def test_report_jobs_write_outputs(spark, scratch_dir):
     _, ranking = J.run_parse_and_rank(lines, f"{scratch_dir}/parse", show=0)
     written = spark.read.option("header", True).csv(f"{scratch_dir}/parse/ranking").count()
     assert written == ranking.count()
+
+
+def test_stream_restart_with_new_files(spark, scratch_dir):
+    """Files landing after a stop are picked up; none is counted twice."""
+    d = tables("odd")
+    lines = read_table(spark, d, "quote_lines")
+    loads = sorted({r.loaded_at for r in lines.select("loaded_at").distinct().collect()})
+    cut = loads[len(loads) // 2]
+    landing = f"{scratch_dir}/landing"
+    lines.where(F.col("loaded_at") < cut).write.mode("append").parquet(landing)
+    first = ST.stream_ticker_stats(spark, landing, f"{scratch_dir}/st", max_files_per_trigger=2)
+    assert as_set(first) == as_set(S.ticker_stats(complete_quotes(lines.where(F.col("loaded_at") < cut))))
+    lines.where(F.col("loaded_at") >= cut).write.mode("append").parquet(landing)
+    final = ST.stream_ticker_stats(spark, landing, f"{scratch_dir}/st", max_files_per_trigger=2)
+    assert as_set(final) == as_set(S.ticker_stats(complete_quotes(lines)))
