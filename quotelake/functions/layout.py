@@ -83,9 +83,9 @@ BAR_FIELDS: tuple[tuple[str, int, int], ...] = (
     ("volume", 153, 170),
 )
 
-# The bar parser as first written cut bdi and ticker 12 characters too far
-# right: bdi held the real ticker and ticker held market type plus the first
-# nine characters of the issuer name.
+# Legacy bar layout, kept for reports built on it: bdi and ticker cut 12
+# characters too far right, so bdi holds the real ticker and ticker holds
+# market type plus the first nine characters of the issuer name.
 BAR_FIELDS_AS_CODED: tuple[tuple[str, int, int], ...] = (
     ("data", 3, 10),
     ("bdi", 13, 24),

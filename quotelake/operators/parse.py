@@ -230,7 +230,7 @@ def parse_daily_bars(
     Bars come from non-null lines starting ``01`` whose characters 3-10 are a
     valid ``yyyyMMdd`` date; lines with an invalid date go to ``errors``.
     Prices are an optional sign and digits divided by 100; volume is the
-    digits as double.  ``as_coded`` keeps the original, shifted offsets.
+    digits as double.  ``as_coded`` keeps the legacy, shifted offsets.
     """
     layout = BAR_FIELDS_AS_CODED if as_coded else BAR_FIELDS
     line = F.col(line_col)

@@ -31,7 +31,7 @@ def tables(name="sf0.01"):
 # ----------------------------------------------------------------- watchlists
 
 def replay(lists, requests):
-    """Sequential reference: apply each list's requests one by one."""
+    """Sequential replay: apply each list's requests one by one."""
     state = {r["list_id"]: list(r["tickers"] or []) for r in lists}
     seen, status = set(), {}
     valid = []
@@ -94,6 +94,8 @@ def make_zip(members: dict[str, bytes]) -> bytes:
 
 @pytest.fixture
 def archives(spark):
+    # made-up archives for the test: nested and upper-case names, a CR/NEL text
+    # member, equal stems, a Latin-1 member, no data member, a truncated archive
     latin = "data;nome\n20240102;AÇÃO\n".encode("latin-1")
     rows = [
         ("a.zip", make_zip({"docs/readme.md": b"hello", "x/Q.TXT": b"01ab\r\n01cd\r\x85x\n\n", "b.txt": b"zz"})),

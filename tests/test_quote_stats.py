@@ -15,7 +15,7 @@ from quotelake.operators.compare import compare_periods, join_stats
 from quotelake.operators.screens import comparable_condition, liquid_condition, traded_condition
 from quotelake.plans import reports as J
 
-# Period A rows in file order; a blank field is None.
+# Made-up quote rows for the test, in file order; a blank field is None.
 PERIOD_A = [
     ("AAAA3", "20240102", 1000, 5, 100),
     ("AAAA3", "20240104", 1250, 7, 300),
