@@ -68,7 +68,9 @@ def compare_periods(
     suffixed statistics of one side; ``None`` compares unscreened.
     """
     check_labels(label_a, label_b)
-    tagged = complete.withColumn("_period", period).where(F.col("_period").isin(label_a, label_b))
+    # rows outside both periods match neither side's condition; tickers with
+    # no rows in either period come out with both sides null and are dropped
+    tagged = complete.withColumn("_period", period)
     aggs = []
     for label in (label_a, label_b):
         cond = F.col("_period") == F.lit(label)

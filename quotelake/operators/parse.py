@@ -102,10 +102,22 @@ def drop_incomplete(quotes: DataFrame) -> DataFrame:
     )
 
 
-def complete_quotes(lines: DataFrame, slim: bool = False) -> DataFrame:
-    """Parsed, complete quote rows with the columns statistics need."""
+COMPLETE_FLAG = "is_complete"
+
+
+def complete_quotes(lines: DataFrame, slim: bool = False, flag: bool = False) -> DataFrame:
+    """Parsed, complete quote rows with the columns statistics need.
+
+    With ``flag`` every quote row is kept and ``is_complete`` marks the
+    complete ones.  The statistics fold that flag into their aggregates, so
+    each field is parsed once per row: a filter on parsed columns would be
+    pushed below the projection and parse ticker, date and close twice.
+    """
     parsed = parse_quotes_slim(lines) if slim else parse_quotes(lines)
     keep = [c for c in COMPLETE_COLUMNS if c in parsed.columns]
+    if flag:
+        ok = F.col("ticker").isNotNull() & F.col("trade_date").isNotNull() & F.col("close_price").isNotNull()
+        return parsed.select(*keep, *_provenance(parsed), ok.alias(COMPLETE_FLAG))
     return drop_incomplete(parsed).select(*keep, *_provenance(parsed))
 
 

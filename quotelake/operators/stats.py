@@ -26,6 +26,24 @@ STATS_COLUMNS = (
 )
 
 SOURCE_ORDER = ("loaded_at", "file_name", "line_no")
+COMPLETE_FLAG = "is_complete"
+
+
+def _complete_when(df: DataFrame, when: Column | None) -> Column | None:
+    """Combine a caller's condition with the row-completeness flag, if any."""
+    if COMPLETE_FLAG not in df.columns:
+        return when
+    flag = F.col(COMPLETE_FLAG)
+    return flag if when is None else (flag & when)
+
+
+def _grouped(df: DataFrame, keys, aggs: list[Column]) -> DataFrame:
+    """``groupBy(keys).agg(aggs)``; on flagged rows, groups without any
+    complete row are dropped after the aggregation."""
+    if COMPLETE_FLAG not in df.columns:
+        return df.groupBy(*keys).agg(*aggs)
+    out = df.groupBy(*keys).agg(*aggs, F.max(F.col(COMPLETE_FLAG)).alias("_any_complete"))
+    return out.where(F.col("_any_complete")).drop("_any_complete")
 
 
 def order_key(df: DataFrame, price_col: str = "close_price", date_col: str = "trade_date") -> Column:
@@ -35,6 +53,7 @@ def order_key(df: DataFrame, price_col: str = "close_price", date_col: str = "tr
 
 
 def first_last_aggs(df: DataFrame, price_col: str = "close_price", when: Column | None = None) -> list[Column]:
+    when = _complete_when(df, when)
     key = order_key(df, price_col)
     if when is not None:
         key = F.when(when, key)
@@ -46,6 +65,7 @@ def first_last_aggs(df: DataFrame, price_col: str = "close_price", when: Column
 
 def stats_aggs(df: DataFrame, when: Column | None = None) -> list[Column]:
     """Aggregates for one statistics set, optionally over rows matching ``when``."""
+    when = _complete_when(df, when)
 
     def only(c: str) -> Column:
         return F.when(when, F.col(c)) if when is not None else F.col(c)
@@ -64,7 +84,7 @@ def with_return(stats: DataFrame) -> DataFrame:
 
 def first_last_price(complete: DataFrame, keys: tuple[str, ...] = ("ticker",)) -> DataFrame:
     """Each ticker's first and last close in (date, source, price) order."""
-    return complete.groupBy(*keys).agg(*first_last_aggs(complete))
+    return _grouped(complete, keys, first_last_aggs(complete))
 
 
 def trading_days(complete: DataFrame, keys: tuple[str, ...] = ("ticker",)) -> DataFrame:
@@ -73,9 +93,9 @@ def trading_days(complete: DataFrame, keys: tuple[str, ...] = ("ticker",)) -> Da
     ``collect_set`` aggregates partially on the map side; a ticker's set is
     bounded by the number of calendar days, not by its row count.
     """
-    return complete.groupBy(*keys).agg(
-        F.size(F.collect_set("trade_date")).cast("bigint").alias("days_count")
-    )
+    when = _complete_when(complete, None)
+    date = F.col("trade_date") if when is None else F.when(when, F.col("trade_date"))
+    return _grouped(complete, keys, [F.size(F.collect_set(date)).cast("bigint").alias("days_count")])
 
 
 def approx_trading_days(complete: DataFrame, rsd: float = 0.02) -> DataFrame:
@@ -86,22 +106,27 @@ def approx_trading_days(complete: DataFrame, rsd: float = 0.02) -> DataFrame:
     count (3 standard errors), and for the few hundred dates a ticker trades
     in a year or two HLL++ is in its linear-counting range, nearly exact.
     """
-    return complete.groupBy("ticker").agg(
-        F.approx_count_distinct("trade_date", rsd).cast("bigint").alias("approx_days")
-    )
+    when = _complete_when(complete, None)
+    date = F.col("trade_date") if when is None else F.when(when, F.col("trade_date"))
+    return _grouped(complete, ["ticker"], [F.approx_count_distinct(date, rsd).cast("bigint").alias("approx_days")])
 
 
 def liquidity_totals(complete: DataFrame, keys: tuple[str, ...] = ("ticker",)) -> DataFrame:
     """Sums of trades and quantity (shares); an all-null group sums to 0."""
-    return complete.groupBy(*keys).agg(
-        F.coalesce(F.sum("trades"), F.lit(0)).cast("bigint").alias("total_trades"),
-        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_volume"),
-    )
+    when = _complete_when(complete, None)
+
+    def only(c: str) -> Column:
+        return F.col(c) if when is None else F.when(when, F.col(c))
+
+    return _grouped(complete, keys, [
+        F.coalesce(F.sum(only("trades")), F.lit(0)).cast("bigint").alias("total_trades"),
+        F.coalesce(F.sum(only("quantity")), F.lit(0)).cast("bigint").alias("total_volume"),
+    ])
 
 
 def ticker_stats(complete: DataFrame, keys: tuple[str, ...] = ("ticker",)) -> DataFrame:
     """First and last close, distinct days, trade and volume totals, return."""
-    stats = complete.groupBy(*keys).agg(*stats_aggs(complete))
+    stats = _grouped(complete, keys, stats_aggs(complete))
     return with_return(stats)
 
 

@@ -52,6 +52,11 @@ def _complete(spark: SparkSession, d: str) -> DataFrame:
     return P.complete_quotes(_lines(spark, d))
 
 
+def _flagged(spark: SparkSession, d: str) -> DataFrame:
+    """Quote rows with the completeness flag the statistics fold in."""
+    return P.complete_quotes(_lines(spark, d), flag=True)
+
+
 def _bars(spark: SparkSession, d: str) -> DataFrame:
     return P.normalize_csv_bars(read_table(spark, d, "bar_csv_rows"))
 
@@ -77,27 +82,27 @@ def record_type_counts(spark: SparkSession, d: str) -> DataFrame:
 # ---------------------------------------------------------------- statistics
 
 def first_last_price(spark: SparkSession, d: str) -> DataFrame:
-    return S.first_last_price(_complete(spark, d))
+    return S.first_last_price(_flagged(spark, d))
 
 
 def trading_days(spark: SparkSession, d: str) -> DataFrame:
-    return S.trading_days(_complete(spark, d))
+    return S.trading_days(_flagged(spark, d))
 
 
 def approx_trading_days(spark: SparkSession, d: str) -> DataFrame:
-    return S.approx_trading_days(_complete(spark, d))
+    return S.approx_trading_days(_flagged(spark, d))
 
 
 def liquidity_totals(spark: SparkSession, d: str) -> DataFrame:
-    return S.liquidity_totals(_complete(spark, d))
+    return S.liquidity_totals(_flagged(spark, d))
 
 
 def ticker_stats(spark: SparkSession, d: str) -> DataFrame:
-    return S.ticker_stats(_complete(spark, d))
+    return S.ticker_stats(_flagged(spark, d))
 
 
 def ticker_returns(spark: SparkSession, d: str) -> DataFrame:
-    return S.ticker_returns(_complete(spark, d))
+    return S.ticker_returns(_flagged(spark, d))
 
 
 def rank_returns(spark: SparkSession, d: str) -> DataFrame:
@@ -105,21 +110,20 @@ def rank_returns(spark: SparkSession, d: str) -> DataFrame:
 
 
 def yearly_ticker_stats(spark: SparkSession, d: str) -> DataFrame:
-    return S.yearly_ticker_stats(_complete(spark, d))
+    return S.yearly_ticker_stats(_flagged(spark, d))
 
 
 def screen_traded(spark: SparkSession, d: str) -> DataFrame:
-    return _screen_traded(S.ticker_stats(_complete(spark, d)))
+    return _screen_traded(S.ticker_stats(_flagged(spark, d)))
 
 
 def screen_liquid(spark: SparkSession, d: str) -> DataFrame:
-    return _screen_liquid(S.ticker_stats(_complete(spark, d)))
+    return _screen_liquid(S.ticker_stats(_flagged(spark, d)))
 
 
 def screen_comparable(spark: SparkSession, d: str) -> DataFrame:
-    complete = _complete(spark, d).where(F.year("trade_date").isin(YEAR_A, YEAR_B))
-    yearly = S.ticker_stats(complete.withColumn("year", F.year("trade_date")), keys=("year", "ticker"))
-    return yearly.where(comparable_condition()).select("year", "ticker", *S.STATS_COLUMNS)
+    yearly = S.yearly_ticker_stats(_flagged(spark, d))
+    return yearly.where(F.col("year").isin(YEAR_A, YEAR_B) & comparable_condition())
 
 
 # ------------------------------------------------------------------ reports

@@ -38,21 +38,21 @@ def liquid_top_report(lines: DataFrame, min_first_price: float = 1.0, min_days:
     Rows are parsed with the slim layout (tickers stripped at the ends
     only), screened for liquidity and ranked by return, then ticker.
     """
-    stats = ticker_stats(complete_quotes(lines, slim=True))
+    stats = ticker_stats(complete_quotes(lines, slim=True, flag=True))
     screened = finite_only(stats.where(liquid_condition(min_first_price, min_days, min_volume)))
     return top_n(screened, measure_order(), n).select(*RANKING_COLUMNS)
 
 
 def traded_top_report(lines: DataFrame, min_days: int = 10, min_total_volume: int = 1, n: int = 10) -> DataFrame:
     """The ``n`` best returns among tickers that actually traded (full parse)."""
-    stats = ticker_stats(complete_quotes(lines))
+    stats = ticker_stats(complete_quotes(lines, flag=True))
     screened = finite_only(stats.where(traded_condition(min_days, min_total_volume)))
     return top_n(screened, measure_order(), n).select(*RANKING_COLUMNS)
 
 
 def rank_returns(lines: DataFrame) -> DataFrame:
     """Every ticker ranked by return, best first, null returns last."""
-    returns = ticker_stats(complete_quotes(lines)).select("ticker", "return_pct")
+    returns = ticker_stats(complete_quotes(lines, flag=True)).select("ticker", "return_pct")
     return rank_all(returns, measure_order()).select("rank", "ticker", "return_pct")
 
 
@@ -64,7 +64,7 @@ def compare_years(lines: DataFrame, label_a: int = 2023, label_b: int = 2024, sc
                   min_first_price: float = 1.0, min_days: int = 10, min_volume: int = 100) -> DataFrame:
     """Per-ticker comparison of two calendar years, each side screened alone."""
     screen = (lambda sfx: comparable_condition(min_first_price, min_days, min_volume, sfx)) if screened else None
-    return compare_periods(complete_quotes(lines), F.year("trade_date"), label_a, label_b, screen)
+    return compare_periods(complete_quotes(lines, flag=True), F.year("trade_date"), label_a, label_b, screen)
 
 
 def period_top_reports(lines: DataFrame, period, n: int = 10, min_first_price: float = 1.0,
@@ -74,7 +74,7 @@ def period_top_reports(lines: DataFrame, period, n: int = 10, min_first_price: f
     ``period`` is a column expression over complete quote rows (a month, a
     market type, ...).  The per-report limit is applied before the shuffle.
     """
-    complete = complete_quotes(lines).withColumn("report_id", period)
+    complete = complete_quotes(lines, flag=True).withColumn("report_id", period)
     stats = ticker_stats(complete, keys=("report_id", "ticker"))
     screened = finite_only(stats.where(liquid_condition(min_first_price, min_days, min_volume)))
     return top_n_per_group(screened, ["report_id"], measure_order(), n).select(
@@ -163,7 +163,7 @@ def watchlist_reports(lists: DataFrame, lines: DataFrame) -> DataFrame:
     from quotelake.operators.watchlist import watchlist_load
 
     entries = watchlist_load(lists).select("list_id", "ticker").distinct()
-    stats = ticker_stats(complete_quotes(lines))
+    stats = ticker_stats(complete_quotes(lines, flag=True))
     joined = entries.join(stats, "ticker")
     return top_n_per_group(joined, ["list_id"], measure_order(), None).select(
         "list_id", *RANKING_COLUMNS
