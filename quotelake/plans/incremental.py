@@ -76,7 +76,8 @@ def upsert_partitions(
 
 class BatchLog:
     """Write-ahead log of landed files per batch: ``(batch_id, file_name,
-    loaded_at, state)`` with state ``pending`` or ``committed``."""
+    loaded_at, state)`` with state ``pending`` or ``committed``.  It holds one
+    row per landed file, so it is read whole."""
 
     SCHEMA = T.StructType([
         T.StructField("batch_id", T.LongType()),
@@ -89,60 +90,67 @@ class BatchLog:
         self.spark = spark
         self.path = f"{root}/batch_log"
 
-    def read(self) -> DataFrame:
-        if path_exists(self.spark, self.path):
-            return self.spark.read.schema(self.SCHEMA).parquet(self.path)
-        return self.spark.createDataFrame([], self.SCHEMA)
-
-    def open_batch(self, lines: DataFrame, max_files: int | None) -> tuple[int, DataFrame] | None:
-        """The pending batch, or a new one of the oldest unapplied files."""
-        log = self.read()
-        committed = log.where(F.col("state") == "committed").select("batch_id").distinct()
-        pending = log.where(F.col("state") == "pending").join(committed, "batch_id", "left_anti")
-        open_ids = [r[0] for r in pending.select(F.min("batch_id")).collect() if r[0] is not None]
-        if open_ids:
-            bid = open_ids[0]
-            return bid, pending.where(F.col("batch_id") == bid).select(*FILE_KEY)
-        applied = log.where(F.col("state") == "pending").select(*FILE_KEY)
-        landed = lines.select(*FILE_KEY).distinct().join(applied, list(FILE_KEY), "left_anti")
-        ordered = landed.orderBy("loaded_at", "file_name")
-        files = ordered.limit(max_files) if max_files else ordered
-        rows = files.collect()  # the file list of one batch: the manifest, not the data
-        if not rows:
-            return None
-        last = log.select(F.max("batch_id")).collect()[0][0]
-        bid = 0 if last is None else last + 1
-        entries = [(bid, r.file_name, r.loaded_at, "pending") for r in rows]
-        self.spark.createDataFrame(entries, self.SCHEMA).write.mode("append").parquet(self.path)
-        return bid, self.spark.createDataFrame(entries, self.SCHEMA).select(*FILE_KEY)
-
-    def commit(self, batch_id: int) -> None:
-        self.spark.createDataFrame([(batch_id, None, None, "committed")], self.SCHEMA).write.mode("append").parquet(self.path)
-
-
-def batch_rows(lines: DataFrame, files: DataFrame, n_files: int) -> DataFrame:
-    """The rows of the batch's files; the file list is broadcast when its
-    row count is within ``BROADCAST_FILE_LIMIT``."""
-    side = F.broadcast(files) if n_files <= BROADCAST_FILE_LIMIT else files
-    return lines.join(side, list(FILE_KEY), "left_semi")
+    def entries(self) -> list:
+        if not path_exists(self.spark, self.path):
+            return []
+        return self.spark.read.schema(self.SCHEMA).parquet(self.path).collect()
+
+    def append(self, rows: list[tuple]) -> None:
+        self.spark.createDataFrame(rows, self.SCHEMA).write.mode("append").parquet(self.path)
+
+    def plan(self, lines: DataFrame, max_files: int | None) -> list[tuple[int, list[tuple], bool]]:
+        """Batches still to apply, oldest first: ``(batch_id, files, logged)``.
+
+        A batch logged as pending but never committed comes first, with
+        exactly its logged files.  Landed files not yet logged are listed
+        once, from the two provenance columns, and cut into new batches in
+        ``loaded_at`` order.
+        """
+        log = self.entries()
+        committed = {r.batch_id for r in log if r.state == "committed"}
+        logged = {(r.file_name, r.loaded_at) for r in log if r.state == "pending"}
+        open_batches: dict[int, list[tuple]] = {}
+        for r in log:
+            if r.state == "pending" and r.batch_id not in committed:
+                open_batches.setdefault(r.batch_id, []).append((r.file_name, r.loaded_at))
+        plan = [(bid, files, True) for bid, files in sorted(open_batches.items())]
+        landed = lines.select(*FILE_KEY).distinct().collect()  # one row per landed file
+        new = sorted(((r.file_name, r.loaded_at) for r in landed if (r.file_name, r.loaded_at) not in logged),
+                     key=lambda f: (f[1], f[0]))
+        next_id = max((r.batch_id for r in log), default=-1) + 1
+        size = max_files or max(len(new), 1)
+        for i in range(0, len(new), size):
+            plan.append((next_id, new[i:i + size], False))
+            next_id += 1
+        return plan
+
+
+def batch_rows(lines: DataFrame, files: list[tuple]) -> DataFrame:
+    """The rows of the batch's files.
+
+    ``file_name IN (...)`` is pushed to the Parquet scan (row groups of other
+    files are skipped by their statistics); the exact (file_name, loaded_at)
+    pairs, at most one batch of them, are then matched by a broadcast join.
+    """
+    spark = lines.sparkSession
+    names = sorted({f[0] for f in files})
+    pairs = spark.createDataFrame(files, "file_name string, loaded_at timestamp")
+    side = F.broadcast(pairs) if len(files) <= BROADCAST_FILE_LIMIT else pairs
+    return lines.where(F.col("file_name").isin(names)).join(side, list(FILE_KEY), "left_semi")
 
 
 def run_batches(spark: SparkSession, lines: DataFrame, root: str, apply: Callable[[DataFrame, int], None],
                 max_files_per_batch: int | None = None) -> int:
     """Apply every unapplied landed file in ``loaded_at`` order, batch by batch."""
     log = BatchLog(spark, root)
-    n = 0
-    while True:
-        opened = log.open_batch(lines, max_files_per_batch)
-        if opened is None:
-            return n
-        bid, files = opened
-        files = files.persist()
-        n_files = files.count()
-        apply(batch_rows(lines, files, n_files), bid)
-        log.commit(bid)
-        files.unpersist()
-        n += 1
+    done = 0
+    for bid, files, logged in log.plan(lines, max_files_per_batch):
+        if not logged:
+            log.append([(bid, f, t, "pending") for f, t in files])
+        apply(batch_rows(lines, files), bid)
+        log.append([(bid, None, None, "committed")])
+        done += 1
+    return done
 
 
 # ------------------------------------------------------------ ingest quotes

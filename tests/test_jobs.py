@@ -198,9 +198,10 @@ def test_incremental_stats_match_full_recompute_and_survive_restart(spark, scrat
     first_files = lines.select("file_name", "loaded_at").distinct().orderBy("loaded_at").limit(3)
     partial_lines = lines.join(first_files, ["file_name", "loaded_at"], "left_semi")
     I.run_incremental_ticker_stats(spark, partial_lines, root, max_files_per_batch=2)
-    # a batch left pending, as after a stop before commit
+    # a batch left pending, as after a stop before its state was written
     log = I.BatchLog(spark, root)
-    log.open_batch(lines, 2)
+    bid, files, _ = log.plan(lines, 2)[0]
+    log.append([(bid, f, t, "pending") for f, t in files])
     final = I.run_incremental_ticker_stats(spark, lines, root, max_files_per_batch=5)
     assert as_set(final) == as_set(full)
 
