@@ -84,3 +84,40 @@ def rank_all(df: DataFrame, order: list[Column], rank_col: str = "rank", partiti
         *[F.col(c) for c in df.columns],
     )
     return ranked
+
+
+def previous_value(df: DataFrame, group: list[str], order: list[str], value: str, out: str,
+                   partitions: int | None = None) -> DataFrame:
+    """``lag(value)`` within each group in ``order``, without a window that
+    holds a whole group in one task.
+
+    Rows are range-partitioned on ``group + order`` (so a hot group is split
+    across partitions), numbered by partition and checkpointed once.  Within a
+    partition the previous row comes from a window over (partition, group);
+    the first row of a group in a partition takes the tail of the same group
+    in the nearest earlier partition, from a carry table with at most one row
+    per (partition, group).
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c) for c in group + order]
+    ranged = (
+        df.repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    w = Window.partitionBy("_part", *group).orderBy(*order)
+    local = ranged.withColumn(out, F.lag(value).over(w)).withColumn("_first", F.row_number().over(w) == 1)
+    tails = ranged.groupBy("_part", *group).agg(
+        F.max_by(F.col(value), F.struct(*[F.col(c) for c in order])).alias("_tail")
+    )
+    carry = tails.select(
+        "_part", *group,
+        F.lag("_tail").over(Window.partitionBy(*group).orderBy("_part")).alias("_carry"),
+    )
+    joined = local.join(carry, ["_part", *group], "left")
+    return joined.withColumn(
+        out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col(out))
+    ).drop("_part", "_first", "_carry")

@@ -6,17 +6,20 @@ depends only on earlier requests for the *same* (list, ticker) pair: an add
 appends when the ticker is absent, a remove deletes when present.  So the
 whole batch is one window over ``(list_id, ticker)``: membership before a
 request is the outcome of the previous request for that pair (or the stored
-membership for the first one).  The final order of a list is the stored
-position for tickers never re-added, then the time of the last effective
-add.  No list is replayed in Python, and a hot list spreads over its tickers.
+membership for the first one).  The previous request is found with a
+range-partitioned sort, so even one (list, ticker) pair holding a large share
+of all requests is split across tasks.  The final order of a list is the
+stored position for tickers never re-added, then the time of the last
+effective add.  No list is replayed in Python.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions import columns as C
+from quotelake.operators.ranking import previous_value
 
 STATUS_ADDED = "added"
 STATUS_ALREADY_THERE = "already_there"
@@ -65,13 +68,13 @@ def apply_requests(lists: DataFrame, requests: DataFrame, actions: tuple[str, ..
     stored = entries.groupBy("list_id", "ticker").agg(F.min("stored_position").alias("stored_position"))
 
     active = reqs.where(F.col("valid") & F.col("action").isin(*actions))
-    pair = Window.partitionBy("list_id", "ticker").orderBy("requested_at", "request_id")
     with_start = active.join(stored, ["list_id", "ticker"], "left").withColumn(
         "initially", F.col("stored_position").isNotNull()
-    )
-    after = F.col("action") == "add"
-    stepped = with_start.withColumn(
-        "before", F.coalesce(F.lag(after).over(pair), F.col("initially"))
+    ).withColumn("is_add", F.col("action") == "add")
+    # membership before a request is the outcome of the pair's previous request
+    ordered = previous_value(with_start, ["list_id", "ticker"], ["requested_at", "request_id"], "is_add", "prev_add")
+    stepped = ordered.withColumn(
+        "before", F.coalesce(F.col("prev_add"), F.col("initially"))
     ).withColumn(
         "status",
         F.when(F.col("action") == "add", F.when(F.col("before"), STATUS_ALREADY_THERE).otherwise(STATUS_ADDED))

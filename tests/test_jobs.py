@@ -307,3 +307,18 @@ def test_stream_restart_with_new_files(spark, scratch_dir):
     lines.where(F.col("loaded_at") >= cut).write.mode("append").parquet(landing)
     final = ST.stream_ticker_stats(spark, landing, f"{scratch_dir}/st", max_files_per_trigger=2)
     assert as_set(final) == as_set(S.ticker_stats(complete_quotes(lines)))
+
+
+def test_previous_value_splits_hot_groups(spark):
+    from quotelake.operators.ranking import previous_value
+
+    # one hot group with most rows, plus small groups
+    rows = [("hot", i, i % 3 == 0) for i in range(400)] + [(f"g{k}", i, i % 2 == 0) for k in range(20) for i in range(5)]
+    df = spark.createDataFrame(rows, "g string, t int, v boolean")
+    got = {(r.g, r.t): r.prev for r in previous_value(df, ["g"], ["t"], "v", "prev", partitions=6).collect()}
+    expected = {}
+    for g in {r[0] for r in rows}:
+        seq = sorted((r for r in rows if r[0] == g), key=lambda r: r[1])
+        for i, r in enumerate(seq):
+            expected[(g, r[1])] = seq[i - 1][2] if i else None
+    assert got == expected
