@@ -14,9 +14,11 @@ the prompt, fills ``error`` and never fails the job.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +27,10 @@ from quotelake.functions import columns as C
 
 Summarizer = Callable[[str], object]
 
+# The model call runs on Python workers; ship this module's functions by value
+# so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Prompt headers; %s placeholders are filled by Spark's format_string.
 HEADER_PLAIN = "Below are the %s tickers with the highest price return. Give three short insights about them."
 HEADER_SCREENED = (

@@ -15,13 +15,19 @@ from __future__ import annotations
 
 import io
 import re
+import sys
 import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The unzip functions run on Python workers; ship them by value so executors
+# do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LINE_BATCH = 8192
 READ_CHUNK = 1 << 20
 _NEWLINE = re.compile(r"\r\n|\r|\n")
