@@ -156,15 +156,16 @@ def quote_line_checks(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
-REJECT_REASON = (
-    ("null_line", "line is null"),
-    ("empty_line", "line is empty"),
-    ("unknown_record_type", "record type is not 00, 01 or 99"),
-    ("truncated", "shorter than 245 characters"),
-    ("bad_date", "trade date is not a valid yyyyMMdd date"),
-    ("blank_ticker", "ticker is blank"),
-    ("bad_close", "close price is not all digits"),
-)
+# Quarantine reasons, in the order they are tested.
+REJECT_REASONS = {
+    "null_line": "line is null",
+    "empty_line": "line is empty",
+    "unknown_record_type": "record type is not 00, 01 or 99",
+    "truncated": "shorter than 245 characters",
+    "bad_date": "trade date is not a valid yyyyMMdd date",
+    "blank_ticker": "ticker is blank",
+    "bad_close": "close price is not all digits",
+}
 
 
 def split_valid_quotes(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:

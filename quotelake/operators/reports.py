@@ -123,7 +123,7 @@ def table_lines(table: DataFrame, columns: list[str] | None = None, rank: str =
     )
 
 
-def table_text(table: DataFrame, columns: list[str] | None = None, rank: str = "rank", key: Column | None = None) -> DataFrame:
+def table_text(table: DataFrame, columns: list[str] | None = None, rank: str = "rank") -> DataFrame:
     """A whole table as one text: a header line of column names, then one
     line per row in ``rank`` order, joined by LF.  Every row is rendered."""
     columns = columns or table.columns
@@ -159,9 +159,10 @@ def summarize_reports(
     """Send each report's text to ``summarizer``; keep ``summary``, the raw
     response as JSON and the ``error`` per report.
 
-    Calls run on executors with at most ``max_parallel_calls`` concurrent
-    partitions.  Retried tasks repeat calls, so callers that write the result
-    should persist it once.
+    Calls run on executors in ``max_parallel_calls`` partitions (a small
+    shuffle of the prompts, so the stage that builds them keeps its own
+    parallelism).  Retried tasks repeat calls, so callers that write the
+    result should persist it once.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -177,4 +178,4 @@ def summarize_reports(
         list(reports.schema.fields)
         + [T.StructField(n, T.StringType()) for n in ("summary", "raw", "error")]
     )
-    return reports.coalesce(max_parallel_calls).mapInPandas(run, schema)
+    return reports.repartition(max_parallel_calls).mapInPandas(run, schema)

@@ -19,7 +19,6 @@ from quotelake.operators import resolve as V
 from quotelake.operators import stats as S
 from quotelake.operators import watchlist as W
 from quotelake.operators.compare import top_movers as _top_movers
-from quotelake.operators.ranking import measure_order, rank_all
 from quotelake.operators.screens import (
     comparable_condition,
     screen_liquid as _screen_liquid,
