@@ -30,6 +30,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LINE_BATCH = 8192
 READ_CHUNK = 1 << 20
+MEMBER_BATCH_BYTES = 64 << 20  # member bytes held before a batch is emitted
 _NEWLINE = re.compile(r"\r\n|\r|\n")
 
 ENCODING_SAMPLE_BYTES = 8192
@@ -59,15 +60,20 @@ def _members(batches: Iterator[pd.DataFrame], with_content: bool) -> Iterator[pd
                                      "size": None, "content": None,
                                      "error": f"unreadable archive: {type(exc).__name__}: {exc}"}])
                 continue
+            held = 0
             for idx, info in enumerate(infos):
                 row = {"archive": path, "member": info.filename, "member_index": idx,
                        "size": info.file_size, "content": None, "error": None}
                 if with_content:
                     try:
                         row["content"] = zf.read(info)
+                        held += info.file_size
                     except Exception as exc:
                         row["error"] = f"unreadable member: {type(exc).__name__}: {exc}"
                 rows.append(row)
+                if held >= MEMBER_BATCH_BYTES:
+                    yield pd.DataFrame(rows)
+                    rows, held = [], 0
             if rows:
                 yield pd.DataFrame(rows)
 
