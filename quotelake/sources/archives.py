@@ -13,10 +13,12 @@ written to storage is keyed by a hash of ``archive!member``.
 
 from __future__ import annotations
 
+import bz2
 import io
 import re
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -49,6 +51,8 @@ def _open(content: bytes) -> zipfile.ZipFile:
 
 
 def _members(batches: Iterator[pd.DataFrame], with_content: bool) -> Iterator[pd.DataFrame]:
+    """Directory of each archive; with ``with_content`` each member's still
+    compressed bytes are sliced out (no inflating here)."""
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
             rows = []
@@ -56,18 +60,18 @@ def _members(batches: Iterator[pd.DataFrame], with_content: bool) -> Iterator[pd
                 zf = _open(content)
                 infos = zf.infolist()
             except Exception as exc:  # an unreadable archive is reported, not fatal
-                yield pd.DataFrame([{"archive": path, "member": None, "member_index": None,
-                                     "size": None, "content": None,
+                yield pd.DataFrame([{"archive": path, "member": None, "member_index": None, "size": None,
+                                     "method": None, "crc": None, "raw": None,
                                      "error": f"unreadable archive: {type(exc).__name__}: {exc}"}])
                 continue
             held = 0
             for idx, info in enumerate(infos):
-                row = {"archive": path, "member": info.filename, "member_index": idx,
-                       "size": info.file_size, "content": None, "error": None}
+                row = {"archive": path, "member": info.filename, "member_index": idx, "size": info.file_size,
+                       "method": info.compress_type, "crc": info.CRC, "raw": None, "error": None}
                 if with_content:
                     try:
-                        row["content"] = zf.read(info)
-                        held += info.file_size
+                        row["raw"] = _compressed_bytes(content, info)
+                        held += info.compress_size
                     except Exception as exc:
                         row["error"] = f"unreadable member: {type(exc).__name__}: {exc}"
                 rows.append(row)
@@ -78,19 +82,80 @@ def _members(batches: Iterator[pd.DataFrame], with_content: bool) -> Iterator[pd
                 yield pd.DataFrame(rows)
 
 
+def _compressed_bytes(content: bytes, info: zipfile.ZipInfo) -> bytes:
+    """A member's compressed bytes, located through its local file header."""
+    if info.flag_bits & 0x1:
+        raise ValueError("encrypted member")
+    start = info.header_offset
+    header = content[start:start + 30]
+    if len(header) < 30 or header[:4] != b"PK\x03\x04":
+        raise ValueError("bad local file header")
+    name_len = int.from_bytes(header[26:28], "little")
+    extra_len = int.from_bytes(header[28:30], "little")
+    data = start + 30 + name_len + extra_len
+    raw = content[data:data + info.compress_size]
+    if len(raw) != info.compress_size:
+        raise ValueError("member data cut short")
+    return raw
+
+
+def _inflate(raw: bytes, method: int) -> bytes:
+    if method == zipfile.ZIP_STORED:
+        return raw
+    if method == zipfile.ZIP_DEFLATED:
+        return zlib.decompress(raw, -15)
+    if method == zipfile.ZIP_BZIP2:
+        return bz2.decompress(raw)
+    raise ValueError(f"unsupported compression method {method}")
+
+
+def _inflate_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Inflate each member's bytes and check their size and CRC."""
+    for pdf in batches:
+        contents, errors = [], []
+        for raw, method, size, crc, error in zip(pdf["raw"], pdf["method"], pdf["size"], pdf["crc"], pdf["error"]):
+            if error is not None or raw is None:
+                contents.append(None)
+                errors.append(error)
+                continue
+            try:
+                data = _inflate(bytes(raw), int(method))
+                if len(data) != size or zlib.crc32(data) != crc:
+                    raise ValueError("size or CRC mismatch")
+                contents.append(data)
+                errors.append(None)
+            except Exception as exc:
+                contents.append(None)
+                errors.append(f"unreadable member: {type(exc).__name__}: {exc}")
+        yield pd.DataFrame({
+            "archive": pdf["archive"], "member": pdf["member"], "member_index": pdf["member_index"],
+            "size": pdf["size"], "content": contents, "error": errors,
+        })
+
+
 def _archive_input(archives: DataFrame) -> DataFrame:
     return archives.select("path", "content")
 
 
+SLICE_SCHEMA = ("archive string, member string, member_index int, size bigint, method int, crc bigint, "
+                "raw binary, error string")
+
+
 def archive_members(archives: DataFrame, with_content: bool = True) -> DataFrame:
     """Every member of every archive, plus one error row per unreadable archive.
 
     Member rows have ``error`` null (or set when only that member is
     corrupt); an unreadable archive has a single row with ``member`` null.
+    With ``with_content`` members are inflated in a second step, after the
+    compressed members are spread over tasks by (archive, member): an archive
+    with many members is not inflated by a single task.
     """
-    return _archive_input(archives).mapInPandas(
-        lambda it: _members(it, with_content), MEMBER_SCHEMA
-    )
+    slices = _archive_input(archives).mapInPandas(lambda it: _members(it, with_content), SLICE_SCHEMA)
+    if not with_content:
+        return slices.select("archive", "member", "member_index", "size",
+                             F.lit(None).cast("binary").alias("content"), "error")
+    n = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return slices.repartition(n, "archive", "member").mapInPandas(_inflate_rows, MEMBER_SCHEMA)
 
 
 def expand_archives(archives: DataFrame) -> DataFrame:
