@@ -166,8 +166,9 @@ def expand_archives(archives: DataFrame) -> DataFrame:
 
 
 def archive_errors(archives: DataFrame) -> DataFrame:
-    """Unreadable archives and members, with the reason."""
-    return archive_members(archives, with_content=False).where(F.col("error").isNotNull()).select(
+    """Unreadable archives, and members whose bytes fail to inflate or to
+    match their CRC, with the reason."""
+    return archive_members(archives).where(F.col("error").isNotNull()).select(
         "archive", "member", "error"
     )
 

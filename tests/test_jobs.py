@@ -322,3 +322,24 @@ def test_previous_value_splits_hot_groups(spark):
         for i, r in enumerate(seq):
             expected[(g, r[1])] = seq[i - 1][2] if i else None
     assert got == expected
+
+
+def test_members_inflate_by_method_and_report_corruption(spark):
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        zf.writestr(zipfile.ZipInfo("stored.csv"), b"a,b\n1,2\n", compress_type=zipfile.ZIP_STORED)
+        zf.writestr(zipfile.ZipInfo("packed.csv"), b"x;y\n" * 500, compress_type=zipfile.ZIP_BZIP2)
+        zf.writestr(zipfile.ZipInfo("deflated.txt"), b"0123456789\n" * 300, compress_type=zipfile.ZIP_DEFLATED)
+    good = buf.getvalue()
+    # made-up corruption for the test: flip one byte inside the deflated data
+    info = zipfile.ZipFile(io.BytesIO(good)).getinfo("deflated.txt")
+    at = info.header_offset + 30 + len("deflated.txt") + 5
+    bad = good[:at] + bytes([good[at] ^ 0xFF]) + good[at + 1:]
+    df = spark.createDataFrame([("good.zip", good), ("bad.zip", bad)], "path string, content binary")
+    got = {(r.archive, r.member): bytes(r.content) for r in A.expand_archives(df).collect()}
+    zf = zipfile.ZipFile(io.BytesIO(good))
+    for name in ("stored.csv", "packed.csv", "deflated.txt"):
+        assert got[("good.zip", name)] == zf.read(name)
+    assert ("bad.zip", "stored.csv") in got and ("bad.zip", "deflated.txt") not in got
+    errors = [(r.archive, r.member) for r in A.archive_errors(df).collect()]
+    assert errors == [("bad.zip", "deflated.txt")]
