@@ -146,3 +146,11 @@ def period_stats(complete: DataFrame, period: Column, name: str = "report_id") -
     """Ticker statistics per (period, ticker) for any period expression."""
     tagged = complete.withColumn(name, period)
     return ticker_stats(tagged, keys=(name, "ticker"))
+
+
+def monthly_ticker_stats(complete: DataFrame) -> DataFrame:
+    """Ticker statistics per (calendar month ``yyyy-MM``, ticker) in one
+    aggregation: the table behind monthly rankings."""
+    with_month = complete.withColumn("month", F.date_format("trade_date", "yyyy-MM"))
+    stats = ticker_stats(with_month, keys=("month", "ticker"))
+    return stats.where(F.col("month").isNotNull()).select("month", "ticker", *STATS_COLUMNS)

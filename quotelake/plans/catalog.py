@@ -392,3 +392,8 @@ def stream_watchlist_updates(spark: SparkSession, d: str) -> DataFrame:
         spark, read_table(spark, d, "watchlists"), ST.file_glob(table_path(d, "watchlist_requests")),
         work_dir(spark, "stream_watchlist_updates"),
     )
+
+
+def monthly_ticker_stats(spark: SparkSession, d: str) -> DataFrame:
+    """Ticker statistics per calendar month and ticker."""
+    return S.monthly_ticker_stats(_flagged(spark, d))

@@ -527,3 +527,8 @@ FROM ids LEFT JOIN (
 """
 
 STREAM_WATCHLIST_UPDATES_SQL = WATCHLIST_BULK_UPDATE_SQL
+
+MONTHLY_TICKER_STATS_SQL = _with_return(
+    _stats_select("strftime(trade_date, '%Y-%m') AS month, ticker")
+    + f" FROM ({COMPLETE_QUOTES_SQL}) c GROUP BY 1, 2"
+)
