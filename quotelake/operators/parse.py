@@ -137,22 +137,35 @@ def without_trailing_cr(line: Column | str) -> Column:
     return F.regexp_replace(C.col(line), "\r$", "")
 
 
+def body_length(line: Column | str) -> Column:
+    """Length of a line without one trailing carriage return (no regex)."""
+    c = C.col(line)
+    return F.length(c) - F.when(c.endswith("\r"), F.lit(1)).otherwise(F.lit(0))
+
+
 def quote_line_checks(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Adds ``_body`` (line less one trailing CR) and the defect flags."""
+    """Adds ``_empty`` and the defect flags, with cheap checks where they are
+    exact: lengths instead of a CR-stripping regex, a character map for
+    all-digit fields, a trim for blank ones.  Fields at positions up to 245
+    are unaffected by a trailing CR at 246."""
     line = F.col(line_col)
-    body = without_trailing_cr(line)
+    length = body_length(line)
     is_quote = line.startswith(QUOTE_RECORD)
-    date_txt = C.strip(F.substring(body, 3, 8))
-    close_raw = F.substring(body, 109, 13)
-    ticker_raw = F.substring(body, 13, 12)
+    date_txt = C.strip(F.substring(line, 3, 8))
+    # a line short enough for its CR to fall inside the close field is cut first
+    close_raw = F.when(F.length(line) > 121, F.substring(line, 109, 13)).otherwise(
+        F.substring(without_trailing_cr(line), 109, 13)
+    )
+    ticker_raw = F.substring(line, 13, 12)
+    all_digits = (close_raw != "") & (F.translate(close_raw, "0123456789", "") == "")
     return lines.select(
         "*",
-        body.alias("_body"),
+        (length == 0).alias("_empty"),
         is_quote.alias("_is_quote"),
-        (F.length(body) < RECORD_WIDTH).alias("_truncated"),
+        (length < RECORD_WIDTH).alias("_truncated"),
         C.parse_date(date_txt).isNull().alias("_bad_date"),
-        (~close_raw.rlike("^[0-9]+$")).alias("_bad_close"),
-        (C.remove_whitespace(ticker_raw) == "").alias("_blank_ticker"),
+        (~all_digits).alias("_bad_close"),
+        (C.strip(ticker_raw) == "").alias("_blank_ticker"),
     )
 
 
@@ -182,7 +195,7 @@ def split_valid_quotes(lines: DataFrame, line_col: str = "line") -> tuple[DataFr
     rtype = F.substring(line, 1, 2)
     reason = (
         F.when(line.isNull(), "null_line")
-        .when(F.col("_body") == "", "empty_line")
+        .when(F.col("_empty"), "empty_line")
         .when(rtype.isin("00", "99"), F.lit(None))
         .when(~F.col("_is_quote"), "unknown_record_type")
         .when(F.col("_truncated"), "truncated")
@@ -192,7 +205,7 @@ def split_valid_quotes(lines: DataFrame, line_col: str = "line") -> tuple[DataFr
     )
     flagged = checked.withColumn("_reason", reason)
     valid = flagged.where(F.col("_is_quote") & F.col("_reason").isNull())
-    typed = parse_quotes(valid.drop("_reason", "_body", "_is_quote", "_truncated",
+    typed = parse_quotes(valid.drop("_reason", "_empty", "_is_quote", "_truncated",
                                     "_bad_date", "_bad_close", "_blank_ticker"), line_col)
     typed = typed.withColumn("trade_year", F.year("trade_date"))
     quarantine = flagged.where(F.col("_reason").isNotNull()).select(
