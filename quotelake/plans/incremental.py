@@ -214,40 +214,49 @@ def run_merge_quote_corrections(spark: SparkSession, lines: DataFrame, root: str
 
 # ------------------------------------------------- incremental ticker stats
 
-STATE_BUCKETS = 64
+def ticker_partials(complete: DataFrame) -> DataFrame:
+    """Mergeable state per (trade month, ticker): first and last order keys,
+    the trading days of the month as a 31-bit mask, and the two sums.
 
-
-def ticker_partials(complete: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:
-    """Mergeable per-ticker state: first and last order keys, the set of
-    trade dates and the two sums."""
+    Masks merge with a bitwise OR, so distinct days stay exact across
+    batches; a batch of one day's files touches one month partition.
+    """
     key = F.struct("trade_date", "loaded_at", "file_name", "line_no", "close_price")
-    return complete.groupBy("ticker").agg(
+    day_bit = F.expr("shiftleft(1, dayofmonth(trade_date) - 1)")
+    return complete.groupBy(F.date_format("trade_date", "yyyy-MM").alias("month"), "ticker").agg(
         F.min(key).alias("first_key"),
         F.max(key).alias("last_key"),
-        F.array_sort(F.collect_set("trade_date")).alias("dates"),
+        F.bit_or(day_bit).alias("day_mask"),
         F.sum("trades").alias("sum_trades"),
         F.sum("quantity").alias("sum_quantity"),
-    ).withColumn("bucket", F.pmod(F.xxhash64("ticker"), F.lit(buckets)).cast("int"))
+    )
 
 
 def merge_partials(rows: DataFrame) -> DataFrame:
-    batch = F.max("applied_batch")
-    return rows.groupBy("bucket", "ticker").agg(
+    return rows.groupBy("month", "ticker").agg(
         F.min("first_key").alias("first_key"),
         F.max("last_key").alias("last_key"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("dates")))).alias("dates"),
+        F.bit_or("day_mask").alias("day_mask"),
         F.sum("sum_trades").alias("sum_trades"),
         F.sum("sum_quantity").alias("sum_quantity"),
-        batch.alias("applied_batch"),
+        F.max("applied_batch").alias("applied_batch"),
     )
 
 
 def stats_from_partials(state: DataFrame) -> DataFrame:
-    stats = state.select(
+    """Ticker statistics from the monthly state (one row per ticker-month)."""
+    per_ticker = state.groupBy("ticker").agg(
+        F.min("first_key").alias("first_key"),
+        F.max("last_key").alias("last_key"),
+        F.sum(F.bit_count("day_mask")).alias("days"),
+        F.sum("sum_trades").alias("sum_trades"),
+        F.sum("sum_quantity").alias("sum_quantity"),
+    )
+    stats = per_ticker.select(
         "ticker",
         F.col("first_key.close_price").alias("first_price"),
         F.col("last_key.close_price").alias("last_price"),
-        F.size("dates").cast("bigint").alias("days_count"),
+        F.col("days").cast("bigint").alias("days_count"),
         F.coalesce("sum_trades", F.lit(0)).cast("bigint").alias("total_trades"),
         F.coalesce("sum_quantity", F.lit(0)).cast("bigint").alias("total_volume"),
     )
@@ -256,18 +265,19 @@ def stats_from_partials(state: DataFrame) -> DataFrame:
 
 def run_incremental_ticker_stats(spark: SparkSession, lines: DataFrame, root: str,
                                  max_files_per_batch: int | None = None) -> DataFrame:
-    """Fold unapplied landed files into ``<root>/ticker_state`` and return
-    the maintained statistics (equal to ``ticker_stats`` over all files
-    applied so far)."""
+    """Fold unapplied landed files into ``<root>/ticker_state`` (partitioned
+    by trade month) and return the maintained statistics, equal to
+    ``ticker_stats`` over all files applied so far."""
     from quotelake.operators.parse import complete_quotes
 
     table = f"{root}/ticker_state"
 
     def apply(batch: DataFrame, bid: int) -> None:
         partials = ticker_partials(complete_quotes(batch)).withColumn("applied_batch", F.lit(bid).cast("bigint"))
-        upsert_partitions(partials, table, "bucket", merge_partials, skip_partitions_at_batch=bid)
+        upsert_partitions(partials, table, "month", merge_partials, skip_partitions_at_batch=bid)
 
     run_batches(spark, lines, root, apply, max_files_per_batch)
     if not path_exists(spark, table):
-        return stats_from_partials(spark.createDataFrame([], ticker_partials(complete_quotes(lines)).schema))
+        empty = ticker_partials(complete_quotes(lines)).withColumn("applied_batch", F.lit(0).cast("bigint")).limit(0)
+        return stats_from_partials(empty)
     return stats_from_partials(spark.read.parquet(table))
