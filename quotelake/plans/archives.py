@@ -129,7 +129,7 @@ def stage_members(manifest: DataFrame, staging: str) -> None:
     )
 
 
-def convert_archives(spark: SparkSession, archives: DataFrame, out_dir: str, threads: int = 4) -> DataFrame:
+def convert_archives(spark: SparkSession, archives: DataFrame, out_dir: str, threads: int = 8) -> DataFrame:
     """Convert every delimited member to ``<out_dir>/<archive key>/<stem>``.
 
     Returns one status row per member: ``ok``, ``collision`` (members of one
@@ -166,7 +166,7 @@ def convert_archives(spark: SparkSession, archives: DataFrame, out_dir: str, thr
     return spark.createDataFrame(results, STATUS_SCHEMA)
 
 
-def delimited_schemas(spark: SparkSession, archives: DataFrame, work: str, threads: int = 4) -> DataFrame:
+def delimited_schemas(spark: SparkSession, archives: DataFrame, work: str, threads: int = 8) -> DataFrame:
     """Each delimited member read with its profiled delimiter and encoding,
     column types inferred from the data: one row per member column."""
     manifest = member_manifest(archives).persist()
