@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from quotelake.operators.parse import complete_quotes, split_valid_quotes
 from quotelake.operators.quality import file_line_facts, reconcile
-from quotelake.operators.stats import STATS_COLUMNS, with_return
+from quotelake.operators.stats import STATS_COLUMNS, ticker_stats, with_return
 from quotelake.operators.watchlist import apply_requests
 from quotelake.plans.incremental import path_exists, upsert_partitions
 
@@ -85,7 +85,8 @@ def stream_quote_ingest(spark: SparkSession, landing: str, root: str,
     )
     _run(q1)
     _run(q2)
-    return spark.read.parquet(f"{root}/quotes").select(*STREAM_INGEST_COLUMNS)
+    schema = typed.select(*STREAM_INGEST_COLUMNS).schema
+    return spark.read.schema(schema).parquet(f"{root}/quotes").select(*STREAM_INGEST_COLUMNS)
 
 
 def _replace_by_ticker(rows: DataFrame) -> DataFrame:
@@ -127,7 +128,7 @@ def stream_ticker_stats(spark: SparkSession, landing: str, root: str,
     )
     _run(q)
     if not path_exists(spark, table):
-        return spark.createDataFrame([], "ticker string").select("ticker", *[F.lit(None).alias(c) for c in STATS_COLUMNS])
+        return ticker_stats(complete_quotes(spark.createDataFrame([], QUOTE_LINE_SCHEMA)))
     return with_return(spark.read.parquet(table)).select("ticker", *STATS_COLUMNS)
 
 
@@ -157,6 +158,9 @@ def stream_file_reconciliation(spark: SparkSession, landing: str, root: str,
         .trigger(availableNow=True).start()
     )
     _run(q)
+    if not path_exists(spark, table):
+        empty = file_line_facts(spark.createDataFrame([], QUOTE_LINE_SCHEMA))
+        return reconcile(empty)
     return reconcile(spark.read.parquet(table))
 
 

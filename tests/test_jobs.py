@@ -343,3 +343,11 @@ def test_members_inflate_by_method_and_report_corruption(spark):
     assert ("bad.zip", "stored.csv") in got and ("bad.zip", "deflated.txt") not in got
     errors = [(r.archive, r.member) for r in A.archive_errors(df).collect()]
     assert errors == [("bad.zip", "deflated.txt")]
+
+
+def test_streams_over_an_empty_landing(spark, scratch_dir):
+    landing = f"{scratch_dir}/empty"
+    spark.createDataFrame([], ST.QUOTE_LINE_SCHEMA).write.parquet(landing)
+    assert ST.stream_ticker_stats(spark, landing, f"{scratch_dir}/a").count() == 0
+    assert ST.stream_file_reconciliation(spark, landing, f"{scratch_dir}/b").count() == 0
+    assert ST.stream_quote_ingest(spark, landing, f"{scratch_dir}/c").count() == 0
