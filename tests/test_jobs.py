@@ -351,3 +351,14 @@ def test_streams_over_an_empty_landing(spark, scratch_dir):
     assert ST.stream_ticker_stats(spark, landing, f"{scratch_dir}/a").count() == 0
     assert ST.stream_file_reconciliation(spark, landing, f"{scratch_dir}/b").count() == 0
     assert ST.stream_quote_ingest(spark, landing, f"{scratch_dir}/c").count() == 0
+
+
+def test_ingest_rerun_replaces_output(spark, scratch_dir):
+    lines = read_table(spark, tables("odd"), "quote_lines")
+    first = I.run_ingest_quote_lines(lines, f"{scratch_dir}/ingest").count()
+    second = I.run_ingest_quote_lines(lines, f"{scratch_dir}/ingest").count()
+    quarantine = spark.read.parquet(f"{scratch_dir}/ingest/quarantine")
+    assert first == second == I.ingest_quote_lines(lines)[0].count()
+    assert quarantine.count() == I.ingest_quote_lines(lines)[1].count()
+    years = {r.trade_year for r in spark.read.parquet(f"{scratch_dir}/ingest/quotes").select("trade_year").distinct().collect()}
+    assert years <= {2023, 2024}
