@@ -7,10 +7,10 @@ files each micro-batch read, so a restart neither repeats nor skips a file.
 * ``stream_quote_ingest`` uses the file sink, which is exactly-once through
   its own commit log; valid rows and the quarantine are two queries on one
   source, each with its own checkpoint.
-* ``stream_ticker_stats`` keeps per-ticker state in Spark's state store
-  (``groupBy`` with ``min``/``max`` order keys, the set of trade dates and
-  sums) and upserts each micro-batch's updated tickers, as absolute values,
-  into a bucketed result table, so a replayed batch writes the same rows.
+* ``stream_ticker_stats`` keeps state in Spark's state store per (trade
+  month, ticker) - ``min``/``max`` order keys, a bit mask of trading days and
+  sums - and upserts each micro-batch's updated rows, as absolute values,
+  into a month-partitioned table, so a replayed batch writes the same rows.
 * ``stream_file_reconciliation`` and ``stream_watchlist_updates`` are
   stateless streams whose ``foreachBatch`` merges idempotently (max-merge of
   per-line facts; requests de-duplicated by ``request_id``) into tables from
@@ -26,9 +26,9 @@ from pyspark.sql import types as T
 
 from quotelake.operators.parse import complete_quotes, split_valid_quotes
 from quotelake.operators.quality import file_line_facts, reconcile
-from quotelake.operators.stats import STATS_COLUMNS, ticker_stats, with_return
+from quotelake.operators.stats import ticker_stats
 from quotelake.operators.watchlist import apply_requests
-from quotelake.plans.incremental import path_exists, upsert_partitions
+from quotelake.plans.incremental import path_exists, stats_from_partials, ticker_partials, upsert_partitions
 
 QUOTE_LINE_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
@@ -89,47 +89,39 @@ def stream_quote_ingest(spark: SparkSession, landing: str, root: str,
     return spark.read.schema(schema).parquet(f"{root}/quotes").select(*STREAM_INGEST_COLUMNS)
 
 
-def _replace_by_ticker(rows: DataFrame) -> DataFrame:
-    """Keep, per ticker, the row from the latest micro-batch."""
-    return rows.groupBy("bucket", "ticker").agg(F.max_by(F.struct(*[c for c in rows.columns if c not in ("bucket", "ticker")]),
-                                                         F.col("batch")).alias("r")).select("bucket", "ticker", "r.*")
+def _latest_batch(rows: DataFrame) -> DataFrame:
+    """Keep, per (month, ticker), the row written by the latest micro-batch."""
+    others = [c for c in rows.columns if c not in ("month", "ticker")]
+    return rows.groupBy("month", "ticker").agg(
+        F.max_by(F.struct(*others), F.col("batch")).alias("r")
+    ).select("month", "ticker", "r.*")
 
 
 def stream_ticker_stats(spark: SparkSession, landing: str, root: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per-ticker statistics kept current as quote lines stream in."""
+    """Per-ticker statistics kept current as quote lines stream in.
+
+    The state store holds one small row per (trade month, ticker): first and
+    last order keys, the month's trading days as a bit mask and the sums.
+    Each micro-batch's updated rows replace their keys in a month-partitioned
+    table; the statistics aggregate that table by ticker.
+    """
     lines = read_landed(spark, landing, max_files_per_trigger=max_files_per_trigger)
-    complete = complete_quotes(lines)
-    key = F.struct("trade_date", "loaded_at", "file_name", "line_no", "close_price")
-    state = complete.groupBy("ticker").agg(
-        F.min(key).alias("first_key"),
-        F.max(key).alias("last_key"),
-        F.size(F.collect_set("trade_date")).cast("bigint").alias("days_count"),
-        F.coalesce(F.sum("trades"), F.lit(0)).cast("bigint").alias("total_trades"),
-        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_volume"),
-    )
-    table = f"{root}/ticker_stats"
+    state = ticker_partials(complete_quotes(lines))
+    table = f"{root}/ticker_months"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            F.pmod(F.xxhash64("ticker"), F.lit(BUCKETS)).cast("int").alias("bucket"),
-            "ticker",
-            F.col("first_key.close_price").alias("first_price"),
-            F.col("last_key.close_price").alias("last_price"),
-            "days_count", "total_trades", "total_volume",
-            F.lit(batch_id).cast("bigint").alias("batch"),
-        )
-        upsert_partitions(rows, table, "bucket", _replace_by_ticker)
+        upsert_partitions(batch.withColumn("batch", F.lit(batch_id).cast("bigint")), table, "month", _latest_batch)
 
     q = (
         state.writeStream.outputMode("update").foreachBatch(upsert)
-        .option("checkpointLocation", f"{root}/_checkpoints/ticker_stats")
+        .option("checkpointLocation", f"{root}/_checkpoints/ticker_months")
         .trigger(availableNow=True).start()
     )
     _run(q)
     if not path_exists(spark, table):
         return ticker_stats(complete_quotes(spark.createDataFrame([], QUOTE_LINE_SCHEMA)))
-    return with_return(spark.read.parquet(table)).select("ticker", *STATS_COLUMNS)
+    return stats_from_partials(spark.read.parquet(table))
 
 
 def _max_facts(rows: DataFrame) -> DataFrame:
