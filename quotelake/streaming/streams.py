@@ -12,8 +12,8 @@ files each micro-batch read, so a restart neither repeats nor skips a file.
   sums - and upserts each micro-batch's updated rows, as absolute values,
   into a month-partitioned table, so a replayed batch writes the same rows.
 * ``stream_file_reconciliation`` and ``stream_watchlist_updates`` are
-  stateless streams whose ``foreachBatch`` merges idempotently (max-merge of
-  per-line facts; requests de-duplicated by ``request_id``) into tables from
+  stateless streams whose ``foreachBatch`` merges idempotently (bitwise OR of
+  per-block line masks; requests de-duplicated by ``request_id``) into tables from
   which the result is derived.  A late watchlist request takes its place by
   ``requested_at`` because lists are rebuilt from the ordered request log.
 """
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotelake.operators.parse import complete_quotes, split_valid_quotes
-from quotelake.operators.quality import file_line_facts, reconcile
+from quotelake.operators.quality import file_line_facts, merge_line_facts, reconcile
 from quotelake.operators.stats import ticker_stats
 from quotelake.operators.watchlist import apply_requests
 from quotelake.plans.incremental import path_exists, stats_from_partials, ticker_partials, upsert_partitions
@@ -125,11 +125,7 @@ def stream_ticker_stats(spark: SparkSession, landing: str, root: str,
 
 
 def _max_facts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("bucket", "file_name", "loaded_at", "line_no").agg(
-        F.max("has_record").alias("has_record"),
-        F.max("trailer_count").alias("trailer_count"),
-        F.max("is_trailer").alias("is_trailer"),
-    )
+    return merge_line_facts(rows, keys=("bucket",))
 
 
 def stream_file_reconciliation(spark: SparkSession, landing: str, root: str,
