@@ -112,6 +112,13 @@ def fmt2(c: Column | str) -> Column:
     return round_half_up(c, 2).cast("string")
 
 
+def total(c: Column | str) -> Column:
+    """Aggregate: sum skipping nulls, 0 when every value is null, and null
+    instead of failing the job (ANSI mode) if it overflows bigint."""
+    v = col(c)
+    return F.when(F.count(v) == 0, F.lit(0).cast("bigint")).otherwise(F.try_sum(v)).cast("bigint")
+
+
 def pct_text(c: Column | str) -> Column:
     return F.concat(fmt2(c), F.lit("%"))
 

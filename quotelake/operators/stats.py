@@ -73,8 +73,8 @@ def stats_aggs(df: DataFrame, when: Column | None = None) -> list[Column]:
     return [
         *first_last_aggs(df, when=when),
         F.size(F.collect_set(only("trade_date"))).cast("bigint").alias("days_count"),
-        F.coalesce(F.sum(only("trades")), F.lit(0)).cast("bigint").alias("total_trades"),
-        F.coalesce(F.sum(only("quantity")), F.lit(0)).cast("bigint").alias("total_volume"),
+        C.total(only("trades")).alias("total_trades"),
+        C.total(only("quantity")).alias("total_volume"),
     ]
 
 
@@ -112,15 +112,16 @@ def approx_trading_days(complete: DataFrame, rsd: float = 0.02) -> DataFrame:
 
 
 def liquidity_totals(complete: DataFrame, keys: tuple[str, ...] = ("ticker",)) -> DataFrame:
-    """Sums of trades and quantity (shares); an all-null group sums to 0."""
+    """Sums of trades and quantity (shares); an all-null group sums to 0 and
+    a sum beyond bigint is null."""
     when = _complete_when(complete, None)
 
     def only(c: str) -> Column:
         return F.col(c) if when is None else F.when(when, F.col(c))
 
     return _grouped(complete, keys, [
-        F.coalesce(F.sum(only("trades")), F.lit(0)).cast("bigint").alias("total_trades"),
-        F.coalesce(F.sum(only("quantity")), F.lit(0)).cast("bigint").alias("total_volume"),
+        C.total(only("trades")).alias("total_trades"),
+        C.total(only("quantity")).alias("total_volume"),
     ])
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -227,8 +227,19 @@ def ticker_partials(complete: DataFrame) -> DataFrame:
         F.min(key).alias("first_key"),
         F.max(key).alias("last_key"),
         F.bit_or(day_bit).alias("day_mask"),
-        F.sum("trades").alias("sum_trades"),
-        F.sum("quantity").alias("sum_quantity"),
+        F.try_sum("trades").alias("sum_trades"),
+        F.try_sum("quantity").alias("sum_quantity"),
+        F.count("trades").alias("n_trades"),
+        F.count("quantity").alias("n_quantity"),
+    )
+
+
+def _merged_total(sum_col: str, n_col: str) -> Column:
+    """Sum of partial sums: 0 with no values, null if any part (or the whole)
+    overflowed bigint."""
+    overflowed = F.max(F.when((F.col(n_col) > 0) & F.col(sum_col).isNull(), F.lit(1)).otherwise(F.lit(0))) == 1
+    return F.when(F.sum(n_col) == 0, F.lit(None).cast("bigint")).when(overflowed, F.lit(None).cast("bigint")).otherwise(
+        F.try_sum(sum_col)
     )
 
 
@@ -237,8 +248,10 @@ def merge_partials(rows: DataFrame) -> DataFrame:
         F.min("first_key").alias("first_key"),
         F.max("last_key").alias("last_key"),
         F.bit_or("day_mask").alias("day_mask"),
-        F.sum("sum_trades").alias("sum_trades"),
-        F.sum("sum_quantity").alias("sum_quantity"),
+        _merged_total("sum_trades", "n_trades").alias("sum_trades"),
+        _merged_total("sum_quantity", "n_quantity").alias("sum_quantity"),
+        F.sum("n_trades").alias("n_trades"),
+        F.sum("n_quantity").alias("n_quantity"),
         F.max("applied_batch").alias("applied_batch"),
     )
 
@@ -249,16 +262,22 @@ def stats_from_partials(state: DataFrame) -> DataFrame:
         F.min("first_key").alias("first_key"),
         F.max("last_key").alias("last_key"),
         F.sum(F.bit_count("day_mask")).alias("days"),
-        F.sum("sum_trades").alias("sum_trades"),
-        F.sum("sum_quantity").alias("sum_quantity"),
+        _merged_total("sum_trades", "n_trades").alias("sum_trades"),
+        _merged_total("sum_quantity", "n_quantity").alias("sum_quantity"),
+        F.sum("n_trades").alias("n_trades"),
+        F.sum("n_quantity").alias("n_quantity"),
     )
+
+    def total(sum_col: str, n_col: str) -> Column:
+        return F.when(F.col(n_col) == 0, F.lit(0)).otherwise(F.col(sum_col)).cast("bigint")
+
     stats = per_ticker.select(
         "ticker",
         F.col("first_key.close_price").alias("first_price"),
         F.col("last_key.close_price").alias("last_price"),
         F.col("days").cast("bigint").alias("days_count"),
-        F.coalesce("sum_trades", F.lit(0)).cast("bigint").alias("total_trades"),
-        F.coalesce("sum_quantity", F.lit(0)).cast("bigint").alias("total_volume"),
+        total("sum_trades", "n_trades").alias("total_trades"),
+        total("sum_quantity", "n_quantity").alias("total_volume"),
     )
     return with_return(stats).select("ticker", *STATS_COLUMNS)
 

@@ -161,3 +161,10 @@ def test_split_valid_quotes_reasons(spark):
     reasons = sorted(r.reason for r in quarantine.collect())
     assert reasons == sorted(["bad_date", "blank_ticker", "bad_close", "truncated", "empty_line",
                               "unknown_record_type", "null_line"])
+
+
+def test_volume_overflow_gives_null_not_a_failure(spark):
+    # made-up rows for the test: quantities whose sum passes the bigint range
+    rows = [("HUGE3", "20240102", 100, 1, 10**18 - 1), ("HUGE3", "20240103", 100, 1, 10**18 - 1)] * 5
+    got = S.ticker_stats(P.complete_quotes(lines_df(spark, rows), flag=True)).collect()[0]
+    assert got.total_volume is None and got.total_trades == 10
