@@ -80,9 +80,11 @@ def format_date(c: Column | str) -> Column:
 
 
 def plain_number(c: Column | str) -> Column:
-    """Text as a plain decimal number (``PLAIN_NUMBER``) to double, else null."""
+    """Text as a plain decimal number (``PLAIN_NUMBER``) to double, else null;
+    a number too large for a double (infinity) is null too."""
     s = col(c)
-    return F.when(s.rlike(PLAIN_NUMBER), s.try_cast("double"))
+    d = F.when(s.rlike(PLAIN_NUMBER), s.try_cast("double"))
+    return F.when(F.abs(d) != F.lit(float("inf")), d)
 
 
 def signed_cents(c: Column | str) -> Column:

@@ -312,9 +312,11 @@ def delimiter_of(content: Column | str, encoding: Column | str) -> Column:
     present anywhere in it; else ','."""
     content = F.col(content) if isinstance(content, str) else content
     encoding = F.col(encoding) if isinstance(encoding, str) else encoding
-    head = F.when(
-        encoding == "UTF-8", F.decode(F.substring(content, 1, 4 * DELIMITER_SAMPLE_CHARS + 4), "UTF-8")
-    ).otherwise(F.decode(F.substring(content, 1, DELIMITER_SAMPLE_CHARS + 1), "ISO-8859-1"))
+    # the byte cut may split a character; make_valid_utf8 keeps decode from failing
+    utf8_head = F.make_valid_utf8(F.substring(content, 1, 4 * DELIMITER_SAMPLE_CHARS + 4))
+    head = F.when(encoding == "UTF-8", F.decode(utf8_head, "UTF-8")).otherwise(
+        F.decode(F.substring(content, 1, DELIMITER_SAMPLE_CHARS + 1), "ISO-8859-1")
+    )
     longer = F.length(head) > DELIMITER_SAMPLE_CHARS
     sample = F.substring(head, 1, DELIMITER_SAMPLE_CHARS)
     through_break = F.regexp_extract(sample, r"^([\s\S]*[\r\n])", 1)

@@ -362,3 +362,12 @@ def test_ingest_rerun_replaces_output(spark, scratch_dir):
     assert quarantine.count() == I.ingest_quote_lines(lines)[1].count()
     years = {r.trade_year for r in spark.read.parquet(f"{scratch_dir}/ingest/quotes").select("trade_year").distinct().collect()}
     assert years <= {2023, 2024}
+
+
+def test_delimiter_sample_cut_inside_a_character(spark):
+    # made-up member for the test: multi-byte characters across the sample cut
+    text = ("a;b\n" + "xx;" + "é" * 5000 + "\n").encode("utf-8")
+    df = spark.createDataFrame([(text, len(text))], "content binary, size bigint")
+    row = df.select(A.encoding_of("content", "size").alias("e")).select(
+        "e", A.delimiter_of(F.lit(text), F.col("e")).alias("d")).collect()[0]
+    assert row.e == "UTF-8" and row.d == ";"
