@@ -52,7 +52,7 @@ def standardize_columns(df: DataFrame, ticker: str | None = None, close: str | N
     """``(ticker, close, date)`` under standard names, values unchanged; date
     is a null column when the table has none."""
     found = resolve_columns(df, ticker, close, date)
-    date_col = F.col(_q(found["date"])).cast("date") if found["date"] else F.lit(None).cast("date")
+    date_col = F.col(_q(found["date"])).try_cast("date") if found["date"] else F.lit(None).cast("date")
     return df.select(
         F.col(_q(found["ticker"])).cast("string").alias("ticker"),
         F.col(_q(found["close"])).cast("string").alias("close"),

@@ -371,3 +371,18 @@ def test_delimiter_sample_cut_inside_a_character(spark):
     row = df.select(A.encoding_of("content", "size").alias("e")).select(
         "e", A.delimiter_of(F.lit(text), F.col("e")).alias("d")).collect()[0]
     assert row.e == "UTF-8" and row.d == ";"
+
+
+def test_aliases_on_a_text_price_table(spark):
+    from quotelake.operators.resolve import generic_returns, standardize_columns
+
+    # made-up price table for the test: text dates (one invalid), a decimal comma, 'n/d'
+    df = spark.createDataFrame(
+        [("AAA", "2024-01-02", "10.0"), ("AAA", "2024-01-03", "12.5"), ("AAA", "not a date", "9,5"),
+         ("BBB", "2024-01-02", "n/d"), (None, "2024-01-02", "1.0")],
+        "CODNEG string, dt_pregao string, Preco string",
+    )
+    std = standardize_columns(df).collect()
+    assert [r.date for r in std][2] is None
+    got = {r.ticker: r.return_pct for r in generic_returns(df).collect()}
+    assert got == {"AAA": pytest.approx(25.0), "BBB": None}
