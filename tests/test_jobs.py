@@ -386,3 +386,20 @@ def test_aliases_on_a_text_price_table(spark):
     assert [r.date for r in std][2] is None
     got = {r.ticker: r.return_pct for r in generic_returns(df).collect()}
     assert got == {"AAA": pytest.approx(25.0), "BBB": None}
+
+
+def test_watchlist_report_prompts(spark):
+    from quotelake.plans import reports as J
+
+    lists = read_table(spark, tables(), "watchlists")
+    lines = read_table(spark, tables(), "quote_lines")
+    out = J.run_watchlist_reports(lists, lines)
+    ranked = {}
+    for r in out.result.collect():
+        ranked.setdefault(str(r.list_id), []).append((r.rank, r.ticker))
+    prompts = {r.report_id: r for r in out.reports.collect()}
+    assert set(prompts) == set(ranked)
+    for list_id, rows in ranked.items():
+        header, body = prompts[list_id].prompt.split("\n\n", 1)
+        assert f"watchlist {list_id}" in header and f" {len(rows)} " in header
+        assert [ln.split(":")[0] for ln in body.split("\n")] == [t for _, t in sorted(rows)]
