@@ -51,11 +51,11 @@ HEADER_WATCHLIST = "Below are the %s tickers of watchlist %s ranked by price ret
 
 
 def ranking_lines(ranking: DataFrame, ticker: str = "ticker", measure: str = "return_pct") -> DataFrame:
-    """``TICKER: R%`` per ranked row, R rounded half away from zero to 2 places."""
+    """``TICKER: R%`` per ranked row, R rounded half away from zero to 2 places;
+    a ticker without a return (zero first price) reads ``TICKER: n/a``."""
     keys = [c for c in ranking.columns if c not in (ticker, measure)]
-    return ranking.select(
-        *keys, F.concat(F.col(ticker), F.lit(": "), C.pct_text(measure)).alias("line")
-    )
+    value = F.coalesce(C.pct_text(measure), F.lit("n/a"))
+    return ranking.select(*keys, F.concat(F.col(ticker), F.lit(": "), value).alias("line"))
 
 
 def comparison_lines(movers: DataFrame, label_a, label_b) -> DataFrame:
