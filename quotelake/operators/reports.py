@@ -59,14 +59,22 @@ def ranking_lines(ranking: DataFrame, ticker: str = "ticker", measure: str = "re
 
 
 def comparison_lines(movers: DataFrame, label_a, label_b) -> DataFrame:
-    """``T: A% -> B% (delta D%), volA=VA, volB=VB`` per top mover."""
+    """``T: A% -> B% (delta D%), volA=VA, volB=VB`` per top mover; a missing
+    value reads ``n/a`` so no line is lost."""
+
+    def pct(c: str) -> Column:
+        return F.coalesce(C.pct_text(c), F.lit("n/a"))
+
+    def vol(c: str) -> Column:
+        return F.coalesce(F.col(c).cast("string"), F.lit("n/a"))
+
     line = F.concat(
         F.col("ticker"), F.lit(": "),
-        C.pct_text(f"return_pct_{label_a}"), F.lit(" -> "),
-        C.pct_text(f"return_pct_{label_b}"), F.lit(" (delta "),
-        C.pct_text("delta_return"), F.lit("), volA="),
-        F.col(f"total_volume_{label_a}").cast("string"), F.lit(", volB="),
-        F.col(f"total_volume_{label_b}").cast("string"),
+        pct(f"return_pct_{label_a}"), F.lit(" -> "),
+        pct(f"return_pct_{label_b}"), F.lit(" (delta "),
+        pct("delta_return"), F.lit("), volA="),
+        vol(f"total_volume_{label_a}"), F.lit(", volB="),
+        vol(f"total_volume_{label_b}"),
     )
     return movers.select("rank", line.alias("line"))
 
