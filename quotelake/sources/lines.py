@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.sources.archives import scan_zip_lines
+from quotelake.sources.tables import scan_raw_parquet, scan_text
 
 LINE_COLUMNS = ("source", "position", "loaded_at", "line")
 
@@ -31,3 +32,40 @@ def scan_lines(quote_lines: DataFrame, archives: DataFrame) -> DataFrame:
         "line",
     )
     return stored.unionByName(zipped)
+
+
+def read_archive_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Archive files as ``(path, modificationTime, length, content)``, the
+    shape of a landed archive table (Spark's ``binaryFile`` source)."""
+    return spark.read.format("binaryFile").load(paths).select("path", "modificationTime", "length", "content")
+
+
+def read_quote_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Raw quote lines from files picked by suffix, case ignored: ``.parquet``
+    (first column), ``.zip`` (first text member) and anything else as
+    Latin-1 text.  Columns: ``line, file_name, line_no, loaded_at``.  A
+    missing path fails the read."""
+    groups: dict[str, list[str]] = {"parquet": [], "zip": [], "text": []}
+    for p in paths:
+        low = p.lower()
+        groups["parquet" if low.endswith(".parquet") else "zip" if low.endswith(".zip") else "text"].append(p)
+    parts = []
+    if groups["parquet"]:
+        parts.append(scan_raw_parquet(spark, groups["parquet"]))
+    if groups["zip"]:
+        archives = read_archive_files(spark, groups["zip"])
+        times = archives.select(F.col("path").alias("archive"), F.col("modificationTime").alias("loaded_at"))
+        parts.append(
+            scan_zip_lines(archives).join(times, "archive").select(
+                "line",
+                F.concat(F.col("archive"), F.lit("!"), F.col("member")).alias("file_name"),
+                "line_no",
+                "loaded_at",
+            )
+        )
+    if groups["text"]:
+        parts.append(scan_text(spark, groups["text"]))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -40,14 +40,14 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def scan_raw_parquet(spark: SparkSession, path: str) -> DataFrame:
+def scan_raw_parquet(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Raw quote lines stored as the first Parquet column, whatever its name.
 
     Provenance comes from the scan metadata: the file path, the 1-based row
     position within the file and the file's modification time, so later
     steps can order rows as the file did.
     """
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(*([path] if isinstance(path, str) else path))
     first = df.columns[0]
     return df.select(
         F.col("`" + first.replace("`", "``") + "`").cast("string").alias("line"),
@@ -57,7 +57,7 @@ def scan_raw_parquet(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def scan_text(spark: SparkSession, path: str) -> DataFrame:
+def scan_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Latin-1 text files, one row per line.
 
     The text reader keeps the raw bytes, which are re-decoded as

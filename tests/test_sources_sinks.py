@@ -46,3 +46,26 @@ def test_text_dates_and_csv_reports(spark, scratch_dir):
     sinks.write_csv_report(df, f"{scratch_dir}/csv")
     read = spark.read.option("header", True).option("escape", '"').csv(f"{scratch_dir}/csv").collect()
     assert [(r["rank"], r.ticker, r.note) for r in read] == [("1", "A, B", ' say "hi" '), ("2", "C", None)]
+
+
+def test_read_quote_files_by_suffix(spark, scratch_dir):
+    import io
+    import zipfile
+
+    from quotelake.sources.lines import read_quote_files
+
+    # made-up quote lines for the test, stored three ways
+    lines = [quote("ABCD3", "20240102", 1234), quote("ABCD3", "20240103", 1300)]
+    pq.write_table(pa.table({"x": lines}), os.path.join(scratch_dir, "a.PARQUET"))
+    with open(os.path.join(scratch_dir, "b.txt"), "wb") as fh:
+        fh.write("\n".join(lines).encode("iso-8859-1"))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        zf.writestr("docs/notes.md", "not quotes")
+        zf.writestr("Q.TXT", "\r\n".join(lines) + "\r\n")
+    with open(os.path.join(scratch_dir, "c.Zip"), "wb") as fh:
+        fh.write(buf.getvalue())
+    paths = [os.path.join(scratch_dir, n) for n in ("a.PARQUET", "b.txt", "c.Zip")]
+    got = read_quote_files(spark, paths)
+    assert sorted(r.line for r in got.collect()) == sorted(lines * 3)
+    assert got.where("file_name like '%c.Zip!Q.TXT'").count() == 2
