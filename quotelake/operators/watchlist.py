@@ -146,7 +146,8 @@ def run_watchlist_update(lists: DataFrame, requests: DataFrame, out_dir: str) ->
     new_lists, statuses = apply_requests(lists, requests)
     docs = watchlist_documents(new_lists).persist()
     docs.select("list_id", "tickers").write.mode("overwrite").parquet(f"{out_dir}/lists")
-    docs.select("list_id", "document").write.mode("overwrite").json(f"{out_dir}/documents")
+    # one JSON object per list: {"list_id": .., "tickers": [...]}
+    docs.select("list_id", "tickers").write.mode("overwrite").json(f"{out_dir}/documents")
     statuses.write.mode("overwrite").parquet(f"{out_dir}/statuses")
     docs.unpersist()
     return lists.sparkSession.read.parquet(f"{out_dir}/lists")

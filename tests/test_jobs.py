@@ -403,3 +403,14 @@ def test_watchlist_report_prompts(spark):
         header, body = prompts[list_id].prompt.split("\n\n", 1)
         assert f"watchlist {list_id}" in header and f" {len(rows)} " in header
         assert [ln.split(":")[0] for ln in body.split("\n")] == [t for _, t in sorted(rows)]
+
+
+def test_saved_watchlists_read_back(spark, scratch_dir):
+    from quotelake.operators.watchlist import run_watchlist_update
+    from quotelake.sources.tables import read_watchlist_documents
+
+    lists = read_table(spark, tables(), "watchlists")
+    reqs = read_table(spark, tables(), "watchlist_requests")
+    saved = as_set(run_watchlist_update(lists, reqs, f"{scratch_dir}/wl"))
+    loaded = as_set(read_watchlist_documents(spark, f"{scratch_dir}/wl/documents"))
+    assert [(lid, list(t)) for lid, t in loaded] == [(lid, list(t)) for lid, t in saved]
