@@ -63,64 +63,79 @@ def _bars(spark: SparkSession, d: str) -> DataFrame:
 # ------------------------------------------------------------------- parsing
 
 def parse_quotes(spark: SparkSession, d: str) -> DataFrame:
+    """Quote records (type 01) as the 26 typed fields, bad values null."""
     return P.parse_quotes(_lines(spark, d))
 
 
 def parse_quotes_slim(spark: SparkSession, d: str) -> DataFrame:
+    """Type, date, ticker (inner blanks kept), close, trades and quantity."""
     return P.parse_quotes_slim(_lines(spark, d))
 
 
 def drop_incomplete(spark: SparkSession, d: str) -> DataFrame:
+    """Parsed quote rows that have a ticker, a valid trade date and a close."""
     return _complete(spark, d)
 
 
 def record_type_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Stored lines per record type, before any filtering."""
     return P.record_type_counts(_lines(spark, d))
 
 
 # ---------------------------------------------------------------- statistics
 
 def first_last_price(spark: SparkSession, d: str) -> DataFrame:
+    """Each ticker's first and last close in (date, load, file, line) order."""
     return S.first_last_price(_flagged(spark, d))
 
 
 def trading_days(spark: SparkSession, d: str) -> DataFrame:
+    """Exact count of distinct trade dates per ticker."""
     return S.trading_days(_flagged(spark, d))
 
 
 def approx_trading_days(spark: SparkSession, d: str) -> DataFrame:
+    """HyperLogLog estimate of distinct trade dates per ticker."""
     return S.approx_trading_days(_flagged(spark, d))
 
 
 def liquidity_totals(spark: SparkSession, d: str) -> DataFrame:
+    """Trades and traded quantity summed per ticker."""
     return S.liquidity_totals(_flagged(spark, d))
 
 
 def ticker_stats(spark: SparkSession, d: str) -> DataFrame:
+    """Per-ticker first and last close, days, totals and percentage return."""
     return S.ticker_stats(_flagged(spark, d))
 
 
 def ticker_returns(spark: SparkSession, d: str) -> DataFrame:
+    """Unscreened return of every ticker."""
     return S.ticker_returns(_flagged(spark, d))
 
 
 def rank_returns(spark: SparkSession, d: str) -> DataFrame:
+    """Every ticker ranked by return, best first, null returns last."""
     return J.rank_returns(_lines(spark, d))
 
 
 def yearly_ticker_stats(spark: SparkSession, d: str) -> DataFrame:
+    """Ticker statistics per calendar year and ticker."""
     return S.yearly_ticker_stats(_flagged(spark, d))
 
 
 def screen_traded(spark: SparkSession, d: str) -> DataFrame:
+    """Tickers that actually traded: positive prices, ten days, trades and volume."""
     return _screen_traded(S.ticker_stats(_flagged(spark, d)))
 
 
 def screen_liquid(spark: SparkSession, d: str) -> DataFrame:
+    """Liquid tickers: first price at least 1.00, positive last price, ten days, volume 100."""
     return _screen_liquid(S.ticker_stats(_flagged(spark, d)))
 
 
 def screen_comparable(spark: SparkSession, d: str) -> DataFrame:
+    """Each year's statistics screened on their own before a comparison."""
     yearly = S.yearly_ticker_stats(_flagged(spark, d))
     return yearly.where(F.col("year").isin(YEAR_A, YEAR_B) & comparable_condition())
 
@@ -128,46 +143,57 @@ def screen_comparable(spark: SparkSession, d: str) -> DataFrame:
 # ------------------------------------------------------------------ reports
 
 def liquid_top_report(spark: SparkSession, d: str) -> DataFrame:
+    """Flagship: the ten best-returning liquid tickers from raw quote lines."""
     return J.liquid_top_report(_lines(spark, d))
 
 
 def traded_top_report(spark: SparkSession, d: str) -> DataFrame:
+    """The ten best returns among tickers that actually traded."""
     return J.traded_top_report(_lines(spark, d))
 
 
 def parse_and_rank(spark: SparkSession, d: str) -> DataFrame:
+    """The full ranking of every ticker by return."""
     return J.rank_returns(_lines(spark, d))
 
 
 def compare_stats(spark: SparkSession, d: str) -> DataFrame:
+    """2023 against 2024 per ticker, unscreened, with presence flags and deltas."""
     return J.compare_years(_lines(spark, d), YEAR_A, YEAR_B, screened=False)
 
 
 def compare_periods(spark: SparkSession, d: str) -> DataFrame:
+    """2023 against 2024 per ticker, each year screened alone, with flags and deltas."""
     return J.compare_years(_lines(spark, d), YEAR_A, YEAR_B, screened=True)
 
 
 def top_movers(spark: SparkSession, d: str) -> DataFrame:
+    """The twenty screened tickers whose return changed most between the years."""
     return _top_movers(compare_periods(spark, d), YEAR_A, YEAR_B, 20)
 
 
 def period_top_reports(spark: SparkSession, d: str) -> DataFrame:
+    """One liquid top-ten ranking per calendar month."""
     return J.period_top_reports(_lines(spark, d), F.date_format("trade_date", "yyyy-MM"))
 
 
 def market_top_reports(spark: SparkSession, d: str) -> DataFrame:
+    """One liquid top-ten ranking per market type."""
     return J.period_top_reports(_lines(spark, d), F.col("market_type"))
 
 
 def ranking_lines(spark: SparkSession, d: str) -> DataFrame:
+    """'TICKER: R%' report lines of the flagship ranking."""
     return R.ranking_lines(liquid_top_report(spark, d).select("rank", "ticker", "return_pct"))
 
 
 def comparison_lines(spark: SparkSession, d: str) -> DataFrame:
+    """Report lines of the top movers with both returns, the change and volumes."""
     return R.comparison_lines(top_movers(spark, d), YEAR_A, YEAR_B)
 
 
 def build_prompts(spark: SparkSession, d: str) -> DataFrame:
+    """Prompt text of the flagship and comparison reports."""
     top = liquid_top_report(spark, d)
     liquid = J.report_prompts(top.withColumn("report_id", F.lit("liquid_top")), R.HEADER_INVESTIGATIVE)
     liquid = spark.range(1).select(F.lit("liquid_top").alias("report_id")).join(liquid, "report_id", "left")
@@ -187,63 +213,77 @@ def summarize_reports(spark: SparkSession, d: str) -> DataFrame:
 
 
 def watchlist_reports(spark: SparkSession, d: str) -> DataFrame:
+    """Each stored watchlist's quoted tickers ranked by return."""
     return J.watchlist_reports(read_table(spark, d, "watchlists"), _lines(spark, d))
 
 
 # --------------------------------------------------------------------- bars
 
 def normalize_csv_bars(spark: SparkSession, d: str) -> DataFrame:
+    """Text bar rows from delimited files as typed daily bars."""
     return _bars(spark, d)
 
 
 def parse_daily_bars(spark: SparkSession, d: str) -> DataFrame:
+    """Daily bars cut from quote lines with the standard offsets."""
     bars, _ = P.parse_daily_bars(_lines(spark, d))
     return bars
 
 
 def parse_daily_bars_as_coded(spark: SparkSession, d: str) -> DataFrame:
+    """Daily bars cut with the legacy, shifted bdi and ticker offsets."""
     bars, _ = P.parse_daily_bars(_lines(spark, d), as_coded=True)
     return bars
 
 
 def rounded_returns(spark: SparkSession, d: str) -> DataFrame:
+    """Per-ticker start and end close over bars, return rounded to 2 places."""
     return B.rounded_returns(_bars(spark, d))
 
 
 def top_returns(spark: SparkSession, d: str) -> DataFrame:
+    """The ten best rounded bar returns."""
     return B.top_returns(_bars(spark, d))
 
 
 def bottom_returns(spark: SparkSession, d: str) -> DataFrame:
+    """The ten worst rounded bar returns."""
     return B.bottom_returns(_bars(spark, d))
 
 
 def as_coded_top_returns(spark: SparkSession, d: str) -> DataFrame:
+    """The ten best rounded returns over legacy-offset bars."""
     bars, _ = P.parse_daily_bars(_lines(spark, d), as_coded=True)
     return B.top_returns(bars)
 
 
 def period_maxima(spark: SparkSession, d: str) -> DataFrame:
+    """Per ticker, the latest 2023 date and highest 2023 close, independently."""
     return B.period_maxima(_bars(spark, d), YEAR_A)
 
 
 def period_minima(spark: SparkSession, d: str) -> DataFrame:
+    """Per ticker, the earliest 2024 date and lowest 2024 close, independently."""
     return B.period_minima(_bars(spark, d), YEAR_B)
 
 
 def cross_period_return(spark: SparkSession, d: str) -> DataFrame:
+    """Return from each ticker's last 2023 close to its first 2024 close."""
     return B.cross_period_return(_bars(spark, d), YEAR_A, YEAR_B)
 
 
 def cross_period_return_as_coded(spark: SparkSession, d: str) -> DataFrame:
+    """Legacy cross-year return: highest 2023 close to lowest 2024 close."""
     return B.cross_period_return(_bars(spark, d), YEAR_A, YEAR_B, as_coded=True)
 
 
 def rank_cross_period(spark: SparkSession, d: str) -> DataFrame:
+    """The ten best cross-year returns."""
     return B.rank_cross_period(cross_period_return(spark, d))
 
 
 def table_text(spark: SparkSession, d: str) -> DataFrame:
+    """The top bar returns rendered as a text table."""
     return R.table_text(top_returns(spark, d))
 
 
@@ -260,51 +300,62 @@ def bar_table_reports(spark: SparkSession, d: str) -> DataFrame:
 # ------------------------------------------------------------- price tables
 
 def standardize_columns(spark: SparkSession, d: str) -> DataFrame:
+    """A price table's ticker, close and date columns found by name aliases."""
     return V.standardize_columns(read_table(spark, d, "price_snapshots"))
 
 
 def generic_returns(spark: SparkSession, d: str) -> DataFrame:
+    """Every ticker of a price table with its own column names, ranked by return."""
     return V.generic_returns(read_table(spark, d, "price_snapshots"))
 
 
 def auto_top_report(spark: SparkSession, d: str) -> DataFrame:
+    """The ten best returns of a price table found by column aliases."""
     return V.auto_top_returns(read_table(spark, d, "price_snapshots"))
 
 
 # --------------------------------------------------------------- watchlists
 
 def watchlist_load(spark: SparkSession, d: str) -> DataFrame:
+    """One row per watchlist entry, in insertion order."""
     return W.watchlist_load(read_table(spark, d, "watchlists"))
 
 
 def watchlist_add(spark: SparkSession, d: str) -> DataFrame:
+    """Status of every valid add request: added or already there."""
     return W.watchlist_add(read_table(spark, d, "watchlists"), read_table(spark, d, "watchlist_requests"))
 
 
 def watchlist_remove(spark: SparkSession, d: str) -> DataFrame:
+    """Status of every valid remove request: removed or not found."""
     return W.watchlist_remove(read_table(spark, d, "watchlists"), read_table(spark, d, "watchlist_requests"))
 
 
 def watchlist_bulk_update(spark: SparkSession, d: str) -> DataFrame:
+    """The watchlists after applying every request in time order."""
     lists, _ = W.apply_requests(read_table(spark, d, "watchlists"), read_table(spark, d, "watchlist_requests"))
     return lists
 
 
 def watchlist_save(spark: SparkSession, d: str) -> DataFrame:
+    """Updated watchlists with their JSON documents."""
     return W.watchlist_documents(watchlist_bulk_update(spark, d))
 
 
 # ------------------------------------------------------------------ quality
 
 def quote_quality_report(spark: SparkSession, d: str) -> DataFrame:
+    """Per landed file, line counts by defect."""
     return Q.quote_quality_report(_lines(spark, d))
 
 
 def file_reconciliation(spark: SparkSession, d: str) -> DataFrame:
+    """Per landed file, trailer record count against the records stored."""
     return Q.file_reconciliation(_lines(spark, d))
 
 
 def dedupe_quote_records(spark: SparkSession, d: str) -> DataFrame:
+    """Distinct quote record texts with their first delivery and copy count."""
     return Q.dedupe_quote_records(_lines(spark, d))
 
 
@@ -317,22 +368,27 @@ def _archives(spark: SparkSession, d: str) -> DataFrame:
 
 
 def scan_zip_lines(spark: SparkSession, d: str) -> DataFrame:
+    """Lines of each archive's first text member."""
     return A.scan_zip_lines(_archives(spark, d))
 
 
 def expand_archives(spark: SparkSession, d: str) -> DataFrame:
+    """Every member of every readable archive, with its bytes."""
     return A.expand_archives(_archives(spark, d))
 
 
 def list_data_members(spark: SparkSession, d: str) -> DataFrame:
+    """Delimited-data members of each archive (all members where none qualifies)."""
     return A.list_data_members(_archives(spark, d))
 
 
 def profile_encoding(spark: SparkSession, d: str) -> DataFrame:
+    """Each data member's text encoding guessed from its first bytes."""
     return A.profile_encoding(_archives(spark, d))
 
 
 def profile_delimiter(spark: SparkSession, d: str) -> DataFrame:
+    """Each data member's field delimiter guessed from a text sample."""
     return A.profile_delimiter(_archives(spark, d))
 
 
@@ -342,24 +398,29 @@ def scan_delimited(spark: SparkSession, d: str) -> DataFrame:
 
 
 def scan_lines(spark: SparkSession, d: str) -> DataFrame:
+    """Raw quote lines from the stored table and from archives, as one table."""
     return L.scan_lines(_lines(spark, d), _archives(spark, d))
 
 
 def convert_archives(spark: SparkSession, d: str) -> DataFrame:
+    """Every delimited member written as its own Parquet table; one status row per member."""
     return Z.convert_archives(spark, _archives(spark, d), work_dir(spark, "convert_archives"))
 
 
 def ingest_daily_bars(spark: SparkSession, d: str) -> DataFrame:
+    """Bars from archived quote text written as Parquet with text dates."""
     return Z.run_ingest_daily_bars(_archives(spark, d), work_dir(spark, "ingest_daily_bars"))
 
 
 def ingest_daily_bars_as_coded(spark: SparkSession, d: str) -> DataFrame:
+    """The same bar ingest with the legacy offsets."""
     return Z.run_ingest_daily_bars(_archives(spark, d), work_dir(spark, "ingest_daily_bars_as_coded"), as_coded=True)
 
 
 # --------------------------------------------------- ingest and maintenance
 
 def ingest_quote_lines(spark: SparkSession, d: str) -> DataFrame:
+    """Valid quote lines as a year-partitioned typed table; the rest quarantined."""
     return I.run_ingest_quote_lines(_lines(spark, d), work_dir(spark, "ingest_quote_lines"))
 
 
@@ -374,20 +435,24 @@ def incremental_ticker_stats(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stream_quote_ingest(spark: SparkSession, d: str) -> DataFrame:
+    """The typed quote table kept current from a stream of landed lines."""
     return ST.stream_quote_ingest(spark, ST.file_glob(table_path(d, "quote_lines")), work_dir(spark, "stream_quote_ingest"))
 
 
 def stream_ticker_stats(spark: SparkSession, d: str) -> DataFrame:
+    """Ticker statistics kept current from a stream of landed lines."""
     return ST.stream_ticker_stats(spark, ST.file_glob(table_path(d, "quote_lines")), work_dir(spark, "stream_ticker_stats"))
 
 
 def stream_file_reconciliation(spark: SparkSession, d: str) -> DataFrame:
+    """File reconciliation kept current from a stream of landed lines."""
     return ST.stream_file_reconciliation(
         spark, ST.file_glob(table_path(d, "quote_lines")), work_dir(spark, "stream_file_reconciliation")
     )
 
 
 def stream_watchlist_updates(spark: SparkSession, d: str) -> DataFrame:
+    """Watchlists kept current from a stream of requests."""
     return ST.stream_watchlist_updates(
         spark, read_table(spark, d, "watchlists"), ST.file_glob(table_path(d, "watchlist_requests")),
         work_dir(spark, "stream_watchlist_updates"),
