@@ -53,3 +53,31 @@ def test_statistics_do_not_depend_on_partitioning(spark):
         shuffled = lines.repartition(n)
         got = sorted(map(tuple, S.ticker_stats(P.complete_quotes(shuffled, flag=True)).collect()))
         assert got == base
+
+
+REQUEST = st.tuples(
+    st.integers(min_value=1, max_value=3),                        # list_id
+    st.sampled_from(["add", "remove", " ADD ", "clear", None]),   # action
+    st.sampled_from(["AAA", "BBB", "CCC", " aaa", "", None]),     # ticker
+    st.integers(min_value=0, max_value=20),                       # minute (ties likely)
+)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(REQUEST, min_size=1, max_size=60),
+       st.dictionaries(st.integers(min_value=1, max_value=3), st.lists(st.sampled_from(["AAA", "BBB", "DDD"]), unique=True)))
+def test_watchlist_requests_match_sequential_replay(spark, requests, stored):
+    from test_jobs import replay
+    from quotelake.operators.watchlist import apply_requests
+
+    t0 = dt.datetime(2024, 1, 1)
+    # made-up requests for the test; every third one is re-sent with the same id
+    rows = [(i, lid, act, tic, t0 + dt.timedelta(minutes=m)) for i, (lid, act, tic, m) in enumerate(requests)]
+    rows += [r for r in rows[::3]]
+    lists = [{"list_id": k, "tickers": v} for k, v in stored.items()]
+    req_df = spark.createDataFrame(rows, "request_id bigint, list_id bigint, action string, ticker string, requested_at timestamp")
+    list_df = spark.createDataFrame([(d["list_id"], d["tickers"]) for d in lists], "list_id bigint, tickers array<string>")
+    expected_lists, expected_status = replay(lists, [dict(zip(("request_id", "list_id", "action", "ticker", "requested_at"), r)) for r in rows])
+    new_lists, statuses = apply_requests(list_df, req_df)
+    assert {r.list_id: list(r.tickers) for r in new_lists.collect()} == expected_lists
+    assert {r.request_id: r.status for r in statuses.collect()} == expected_status
