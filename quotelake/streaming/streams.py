@@ -15,7 +15,8 @@ files each micro-batch read, so a restart neither repeats nor skips a file.
   stateless streams whose ``foreachBatch`` merges idempotently (bitwise OR of
   per-block line masks; requests de-duplicated by ``request_id``) into tables from
   which the result is derived.  A late watchlist request takes its place by
-  ``requested_at`` because lists are rebuilt from the ordered request log.
+  ``requested_at`` because each touched list is rebuilt from its ordered
+  request log.
 """
 
 from __future__ import annotations
@@ -156,15 +157,39 @@ def _distinct_requests(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["request_id"])
 
 
+def _latest_list(rows: DataFrame) -> DataFrame:
+    """Keep, per list, the version written by the latest micro-batch."""
+    return rows.groupBy("bucket", "list_id").agg(
+        F.max_by(F.col("tickers"), F.col("batch")).alias("tickers"),
+        F.max("batch").alias("batch"),
+    )
+
+
 def stream_watchlist_updates(spark: SparkSession, lists: DataFrame, landing: str, root: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Watchlists kept current as requests stream in; returns the lists."""
+    """Watchlists kept current as requests stream in; returns every list.
+
+    Each micro-batch appends its requests to a request log (de-duplicated by
+    ``request_id``) and rebuilds only the lists it touches, from their stored
+    version and all their logged requests, so a late request takes its place
+    by time.  Rebuilt lists replace their previous version in a bucketed
+    table; lists never requested keep their stored version.
+    """
     requests = read_landed(spark, landing, REQUEST_SCHEMA, max_files_per_trigger)
-    table = f"{root}/request_log"
+    log_table = f"{root}/request_log"
+    current_table = f"{root}/current_lists"
+
+    def bucket(c: str = "list_id"):
+        return F.pmod(F.col(c), F.lit(BUCKETS)).cast("int")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("bucket", F.pmod(F.col("list_id"), F.lit(BUCKETS)).cast("int"))
-        upsert_partitions(rows, table, "bucket", _distinct_requests)
+        upsert_partitions(batch.withColumn("bucket", bucket()), log_table, "bucket", _distinct_requests)
+        touched = batch.select("list_id").distinct()
+        log = spark.read.parquet(log_table).drop("bucket").join(touched, "list_id", "left_semi")
+        stored = lists.join(touched, "list_id", "left_semi")
+        rebuilt, _ = apply_requests(stored, log)
+        rows = rebuilt.select(bucket().alias("bucket"), "list_id", "tickers", F.lit(batch_id).cast("bigint").alias("batch"))
+        upsert_partitions(rows, current_table, "bucket", _latest_list)
 
     q = (
         requests.writeStream.foreachBatch(merge)
@@ -172,9 +197,11 @@ def stream_watchlist_updates(spark: SparkSession, lists: DataFrame, landing: str
         .trigger(availableNow=True).start()
     )
     _run(q)
-    log = spark.read.parquet(table).drop("bucket") if path_exists(spark, table) else spark.createDataFrame([], REQUEST_SCHEMA)
-    new_lists, _ = apply_requests(lists, log)
-    return new_lists
+    stored_lists = lists.select("list_id", F.coalesce(F.col("tickers"), F.array().cast("array<string>")).alias("tickers"))
+    if not path_exists(spark, current_table):
+        return stored_lists
+    current = spark.read.parquet(current_table).select("list_id", "tickers")
+    return current.unionByName(stored_lists.join(current, "list_id", "left_anti"))
 
 
 def file_glob(path: str) -> str:
