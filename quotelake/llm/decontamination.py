@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.text import chunks, rolling_sums, span_hashes, word_ngrams, words_of
+from quotelake.llm.phrases import PhraseIndex
+from quotelake.llm.text import chunks, rolling_sums, span_hashes, words_of
 
 SEED_WORDS = 5
 COVERAGE = 0.5
@@ -23,25 +24,6 @@ ITEMS_AT_ONCE = 20_000  # benchmark items looked for in one pass over the docume
 MATCHES = "array<struct<item_id: bigint, coverage: double, tiles: array<struct<word: int, words: int>>>>"
 
 
-class Items:
-    """Words and seeds of a block of benchmark items."""
-
-    def __init__(self, ids: list[int], texts: list[str | None]):
-        self.ids, self.words, seeds, owners = ids, [], [], []
-        for first, part in chunks(texts):
-            w = words_of(part)
-            grams, owner = word_ngrams(w, SEED_WORDS)
-            long_enough = np.diff(w.offset)[owner] >= SEED_WORDS
-            self.words += [w.hash[a:b] for a, b in zip(w.offset, w.offset[1:])]
-            seeds.append(grams[long_enough])
-            owners.append(owner[long_enough] + first)
-        seeds, owners = (np.concatenate(x) if x else np.zeros(0, np.uint64) for x in (seeds, owners))
-        order = np.argsort(seeds, kind="stable")
-        self.seeds, self.owners = seeds[order], owners[order]
-        self.filter = np.zeros(1 << 20, bool)
-        self.filter[self.seeds >> np.uint64(44)] = True
-
-
 def tile(document: np.ndarray, item: np.ndarray, shortest: int = SEED_WORDS) -> list[tuple[int, int, int]]:
     """Greedy string tiling of two arrays of word hashes.
 
@@ -71,40 +53,35 @@ def tile(document: np.ndarray, item: np.ndarray, shortest: int = SEED_WORDS) ->
     return tiles
 
 
-def find_items(texts: list[str | None], items: Items, coverage: float) -> Iterator[list[dict]]:
+def find_items(texts: list[str | None], ids: list[int], items: PhraseIndex, coverage: float) -> Iterator[list[dict]]:
     """For each text the items it covers, best first, with their tiles."""
     for _, part in chunks(texts):
         w = words_of(part)
-        grams, owner = word_ngrams(w, SEED_WORDS)
-        hit = np.flatnonzero(items.filter[grams >> np.uint64(44)])
-        low, high = (np.searchsorted(items.seeds, grams[hit], side) for side in ("left", "right"))
-        hit, low, high = hit[high > low], low[high > low], high[high > low]
-        # a text's first run of words is word offset[t], and so on
-        runs = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(part)))])
-        word = w.offset[owner[hit]] + hit - runs[owner[hit]]
+        text, word, item, _ = items.find(w)
         pairs: dict[tuple[int, int], list[int]] = {}
-        for t, at, a, b in zip(owner[hit].tolist(), word.tolist(), low.tolist(), high.tolist()):
-            for item in set(items.owners[a:b].tolist()):
-                pairs.setdefault((t, item), []).append(at)
+        for t, at, i in zip(text.tolist(), word.tolist(), item.tolist()):
+            pairs.setdefault((t, i), []).append(at)
         out: list[list[dict]] = [[] for _ in part]
-        for (t, item), at in pairs.items():
+        for (t, i), at in pairs.items():
             # only words under a seed can be tiled; gaps are kept apart by a word of no item
             under = np.unique(np.add.outer(at, np.arange(SEED_WORDS)))
             gap = np.flatnonzero(np.diff(under) > 1) + 1
-            tiles = tile(np.insert(w.hash[under], gap, 0), items.words[item])
-            share = sum(n for *_, n in tiles) / len(items.words[item])
+            if len(under) < coverage * len(items.words[i]):
+                continue  # a tile covers as many words of the item as of the text
+            tiles = tile(np.insert(w.hash[under], gap, 0), items.words[i])
+            share = sum(n for *_, n in tiles) / len(items.words[i])
             if share >= coverage:
                 place = np.insert(under, gap, -1) - w.offset[t]
-                out[t].append({"item_id": items.ids[item], "coverage": share, "tiles": [{"word": int(place[a]), "words": n} for a, _, n in sorted(tiles)]})
+                out[t].append({"item_id": ids[i], "coverage": share, "tiles": [{"word": int(place[a]), "words": n} for a, _, n in sorted(tiles)]})
         yield from (sorted(found, key=lambda m: (-m["coverage"], m["item_id"])) for found in out)
 
 
-def _matches(text: Column, items: Items, coverage: float) -> Column:
+def _matches(text: Column, ids: list[int], items: PhraseIndex, coverage: float) -> Column:
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("coverage", pa.float64()), ("tiles", pa.list_(pa.struct([("word", pa.int32()), ("words", pa.int32())])))]))
 
     @F.arrow_udf(MATCHES)
     def matches(text: pa.Array) -> pa.Array:
-        return pa.array(list(find_items(text.to_pylist(), items, coverage)), kind)
+        return pa.array(list(find_items(text.to_pylist(), ids, items, coverage)), kind)
 
     return matches(text)
 
@@ -122,5 +99,5 @@ def match_benchmark(documents: DataFrame, benchmark: DataFrame, coverage: float
     found = []
     for block in range(blocks):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).select(F.col("item_id").cast("long"), "text").toArrow().to_pydict()
-        found.append(_matches(documents["text"], Items(rows["item_id"], rows["text"]), coverage))
+        found.append(_matches(documents["text"], rows["item_id"], PhraseIndex(rows["text"], SEED_WORDS), coverage))
     return documents.select(F.struct("*").alias("row"), (F.concat(*found) if blocks > 1 else found[0]).alias("matches"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quotelake.llm.decontamination import match_benchmark
 from quotelake.llm.language import fit_languages, label_languages
+from quotelake.llm.licenses import scan_licenses
 from quotelake.llm.mixing import mix_sources
 from quotelake.llm.neardup import near_duplicates
 from quotelake.llm.quality import fit_quality, score_quality
@@ -50,6 +51,12 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("row.page_id", "host", "path", "rule", "verdict", "score")
 
 
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every license notice in a document, with its character span."""
+    scanned = scan_licenses(_table(spark, folder, "documents").select("doc_id", "text"))
+    return scanned.select("row.doc_id", F.explode("notices").alias("notice")).select("doc_id", "notice.*")
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and position of every document; shards hold near-equal bytes."""
     placed = assign_shards(_table(spark, folder, "documents"), SHARDS)
