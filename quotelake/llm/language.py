@@ -100,9 +100,12 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, rate: float = 0.
     """
     languages = sorted(set(labels))
     n, rng = len(languages), np.random.default_rng(5)
-    w = words_of(texts or [""], str.isalpha)
+    if not texts:
+        nothing = np.zeros((0, 0), np.float32)
+        return LanguageModel([], nothing, (np.zeros(0, np.uint64), nothing), nothing, nothing)
+    w = words_of(texts, str.isalpha)
     affixes, grams, before = _features(w)
-    label = np.repeat(np.searchsorted(languages, labels), np.diff(w.offset)) if texts else np.zeros(0, np.int64)
+    label = np.repeat(np.searchsorted(languages, labels), np.diff(w.offset))
     hashes, word = np.unique(w.hash, return_inverse=True)
     counts = np.bincount(word * n + label, minlength=len(hashes) * n).reshape(-1, n)
     common = counts.sum(1) >= 5

@@ -15,6 +15,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quotelake.llm.components import components
 from quotelake.llm.staging import staged
@@ -24,6 +25,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_REGISTERS = 25, 6  # a pair at 0.8 shares a band with probability 0.9995
 REGISTERS = BANDS * BAND_REGISTERS
+SKETCH = T.StructType([T.StructField("words", T.LongType()), T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("shingles", T.LongType())])
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1024, 2_000_000  # compared in one task, at most about
 
 
@@ -89,7 +91,7 @@ def _band_hashes(points: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
-@F.arrow_udf("words long, bands array<long>, shingles long")
+@F.arrow_udf(SKETCH)
 def _sketch(text: pa.Array) -> pa.Array:
     """Hash of the words, band hashes and number of shingles (0: no words)."""
     words, bands, sizes = [], [], []
@@ -107,7 +109,7 @@ def _sketch(text: pa.Array) -> pa.Array:
     )
 
 
-@F.arrow_udf("array<long>")
+@F.arrow_udf(T.ArrayType(T.LongType()))
 def _elements(text: pa.Array) -> pa.Array:
     """The bag as a set: the k-th copy of a shingle is an element of its own."""
     out = []

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quotelake.llm.staging import bounded_sample
 from quotelake.llm.text import Words, chunks, span_hashes, totals, words_of
@@ -38,7 +39,7 @@ def _units(words: Words) -> list[np.ndarray]:
     return [words.hash, *(span_hashes(words.rolling, words.start, np.minimum(words.start + k, words.stop)) for k in STEMS)]
 
 
-@F.arrow_udf("array<long>")
+@F.arrow_udf(T.ArrayType(T.LongType()))
 def _distinct_units(text: pa.Array) -> pa.Array:
     out = []
     for _, part in chunks(text.to_pylist()):
