@@ -134,7 +134,8 @@ def record_type_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def without_trailing_cr(line: Column | str) -> Column:
     """Drop one trailing carriage return left by CRLF files."""
-    return F.regexp_replace(C.col(line), "\r$", "")
+    c = C.col(line)
+    return F.when(c.endswith("\r"), F.substring(c, F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def body_length(line: Column | str) -> Column:

@@ -19,16 +19,18 @@ DATE_ALIASES = ("date", "data", "dt", "timestamp")
 
 
 def find_column(columns: list[str], aliases: tuple[str, ...]) -> str | None:
-    """First alias equal to a column name (case ignored), in alias order;
-    else the first column, in table order, whose name contains any alias."""
-    lowered = {c.lower(): c for c in reversed(columns)}
-    for alias in aliases:
-        if alias in lowered:
-            return lowered[alias]
-    for c in columns:
-        if any(a in c.lower() for a in aliases):
-            return c
-    return None
+    """The best-ranked column, case ignored, or None.
+
+    Names equal to an alias rank first, by the alias's place in its list; then
+    names that contain an alias, by their place in the table.
+    """
+    ranks = []
+    for place, name in enumerate(map(str.lower, columns)):
+        if name in aliases:
+            ranks.append((0, aliases.index(name), place))
+        elif any(map(name.__contains__, aliases)):
+            ranks.append((1, place, place))
+    return columns[min(ranks)[-1]] if ranks else None
 
 
 def resolve_columns(df: DataFrame, ticker: str | None = None, close: str | None = None, date: str | None = None) -> dict:

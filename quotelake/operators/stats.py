@@ -155,3 +155,10 @@ def monthly_ticker_stats(complete: DataFrame) -> DataFrame:
     with_month = complete.withColumn("month", F.date_format("trade_date", "yyyy-MM"))
     stats = ticker_stats(with_month, keys=("month", "ticker"))
     return stats.where(F.col("month").isNotNull()).select("month", "ticker", *STATS_COLUMNS)
+
+
+def yearly_market_stats(complete: DataFrame) -> DataFrame:
+    """Ticker statistics per (calendar year, market type, ticker) in one
+    aggregation; a blank market type is its own group."""
+    with_year = complete.withColumn("year", F.year("trade_date"))
+    return ticker_stats(with_year, keys=("year", "market_type", "ticker")).select("year", "market_type", "ticker", *STATS_COLUMNS)

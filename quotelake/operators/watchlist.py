@@ -151,3 +151,24 @@ def run_watchlist_update(lists: DataFrame, requests: DataFrame, out_dir: str) ->
     statuses.write.mode("overwrite").parquet(f"{out_dir}/statuses")
     docs.unpersist()
     return lists.sparkSession.read.parquet(f"{out_dir}/lists")
+
+
+def rebuild_watchlists(requests: DataFrame) -> DataFrame:
+    """All lists from the request log alone: ``(list_id, tickers)``.
+
+    A ticker is on its list if an add follows its last removal, and stands
+    where the first such add put it.  So two aggregations per (list, ticker)
+    replace a replay of each list.  Lists without valid requests are empty.
+    """
+    once = requests.dropDuplicates(["request_id"]).select(
+        "list_id", C.strip(F.lower("action")).alias("action"), C.strip("ticker").alias("ticker"), F.struct("requested_at", "request_id").alias("at"),
+    )
+    valid = once.where("action IN ('add', 'remove') AND ticker != ''")
+    removed = valid.where("action = 'remove'").groupBy("list_id", "ticker").agg(F.max("at").alias("removed"))
+    held = (
+        valid.where("action = 'add'").join(removed, ["list_id", "ticker"], "left").where("removed IS NULL OR at > removed")
+        .groupBy("list_id", "ticker").agg(F.min("at").alias("at"))
+    )
+    ordered = held.groupBy("list_id").agg(F.sort_array(F.collect_list(F.struct("at", "ticker"))).alias("entries"))
+    lists = requests.select("list_id").distinct().join(ordered, "list_id", "left")
+    return lists.select("list_id", F.coalesce(F.col("entries.ticker"), F.array().cast("array<string>")).alias("tickers"))

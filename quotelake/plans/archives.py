@@ -76,6 +76,11 @@ def archive_key(archive: str) -> str:
     return f"{_safe(base)}-{hashlib.sha1(archive.encode('utf-8')).hexdigest()[:10]}"
 
 
+def table_key(stem: str) -> str:
+    """A storage-safe name for a member's table; different stems never share one."""
+    return f"{_safe(stem)}-{hashlib.sha1(stem.encode('utf-8')).hexdigest()[:8]}"
+
+
 def member_key(archive: str, member: str) -> str:
     return hashlib.sha1(f"{archive}!{member}".encode("utf-8")).hexdigest()[:20]
 
@@ -130,7 +135,7 @@ def stage_members(manifest: DataFrame, staging: str) -> None:
 
 
 def convert_archives(spark: SparkSession, archives: DataFrame, out_dir: str, threads: int = 8) -> DataFrame:
-    """Convert every delimited member to ``<out_dir>/<archive key>/<stem>``.
+    """Convert every delimited member to ``<out_dir>/<archive key>/<stem key>``.
 
     Returns one status row per member: ``ok``, ``collision`` (members of one
     archive sharing a stem are all left unwritten), ``failed``, ``no_data``
@@ -152,7 +157,7 @@ def convert_archives(spark: SparkSession, archives: DataFrame, out_dir: str, thr
             path = f"{staging}/member_key={member_key(row.archive, row.member)}"
             df = scan_delimited(spark, path, sep=row.delimiter, encoding="UTF-8")
             if row.status == "ok":
-                target = f"{out_dir}/{archive_key(row.archive)}/{_safe(row.stem)}"
+                target = f"{out_dir}/{archive_key(row.archive)}/{table_key(row.stem)}"
                 sinks.write_parquet(df, target)
                 out["n_rows"] = spark.read.parquet(target).count()
             else:
@@ -168,27 +173,30 @@ def convert_archives(spark: SparkSession, archives: DataFrame, out_dir: str, thr
 
 def delimited_schemas(spark: SparkSession, archives: DataFrame, work: str, threads: int = 8) -> DataFrame:
     """Each delimited member read with its profiled delimiter and encoding,
-    column types inferred from the data: one row per member column."""
+    column types inferred from the data: one row per member column.  A member
+    that cannot be read has one row with an ``error``."""
     manifest = member_manifest(archives).persist()
     staging = f"{work}/_staging"
     stage_members(manifest, staging)
-    rows = manifest.where(F.col("status").isin("ok", "collision")).select(
-        "archive", "member", "encoding", "delimiter"
+    rows = manifest.where(F.col("status").isin("ok", "collision", "failed")).select(
+        "archive", "member", "encoding", "delimiter", "status"
     ).collect()
     manifest.unpersist()
 
     def read(row):
+        if row.status == "failed":
+            return [(row.archive, row.member, row.encoding, row.delimiter, None, None, None, None, "unreadable member")]
         path = f"{staging}/member_key={member_key(row.archive, row.member)}"
         try:
             df = scan_delimited(spark, path, sep=row.delimiter, encoding="UTF-8")
             n = df.count()
             return [(row.archive, row.member, row.encoding, row.delimiter, i + 1, f.name,
-                     f.dataType.simpleString(), n) for i, f in enumerate(df.schema.fields)]
-        except Exception:
-            return [(row.archive, row.member, row.encoding, row.delimiter, None, None, None, None)]
+                     f.dataType.simpleString(), n, None) for i, f in enumerate(df.schema.fields)]
+        except Exception as exc:
+            return [(row.archive, row.member, row.encoding, row.delimiter, None, None, None, None, f"{type(exc).__name__}: {exc}"[:500])]
 
     with ThreadPoolExecutor(max_workers=threads) as pool:
         out = [r for rs in pool.map(read, rows) for r in rs]
     schema = ("archive string, member string, encoding string, delimiter string, "
-              "column_index int, column_name string, data_type string, n_rows bigint")
+              "column_index int, column_name string, data_type string, n_rows bigint, error string")
     return spark.createDataFrame(out, schema)

@@ -16,6 +16,7 @@ from quotelake.operators import parse as P
 from quotelake.operators import quality as Q
 from quotelake.operators import reports as R
 from quotelake.operators import resolve as V
+from quotelake.operators import risk
 from quotelake.operators import stats as S
 from quotelake.operators import watchlist as W
 from quotelake.operators.compare import top_movers as _top_movers
@@ -31,7 +32,7 @@ from quotelake.session import ensure_checkpoint_dir
 from quotelake.session import work_dir as _work_dir
 from quotelake.sources import archives as A
 from quotelake.sources import lines as L
-from quotelake.sources.tables import read_table, table_path
+from quotelake.sources.tables import read_table, read_watchlist_documents, table_path
 from quotelake.streaming import streams as ST
 
 YEAR_A, YEAR_B = 2023, 2024
@@ -462,3 +463,25 @@ def stream_watchlist_updates(spark: SparkSession, d: str) -> DataFrame:
 def monthly_ticker_stats(spark: SparkSession, d: str) -> DataFrame:
     """Ticker statistics per calendar month and ticker."""
     return S.monthly_ticker_stats(_flagged(spark, d))
+
+
+def yearly_market_stats(spark: SparkSession, d: str) -> DataFrame:
+    """Ticker statistics per calendar year, market type and ticker."""
+    return S.yearly_market_stats(_flagged(spark, d))
+
+
+def split_adjusted_returns(spark: SparkSession, d: str) -> DataFrame:
+    """Raw and split-adjusted return of every ticker and market type."""
+    return risk.split_adjusted_returns(I.merge_quote_corrections(_lines(spark, d)))
+
+
+def risk_stats(spark: SparkSession, d: str) -> DataFrame:
+    """Volatility and deepest fall of every ticker and market type."""
+    return risk.risk_stats(I.merge_quote_corrections(_lines(spark, d)))
+
+
+def rebuild_watchlists(spark: SparkSession, d: str) -> DataFrame:
+    """All watchlists from the request log, stored as documents and read back."""
+    store = f"{work_dir(spark, 'rebuild_watchlists')}/documents"
+    W.rebuild_watchlists(read_table(spark, d, "watchlist_requests")).write.json(store)
+    return read_watchlist_documents(spark, store)

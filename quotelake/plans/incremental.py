@@ -26,7 +26,6 @@ from quotelake.operators.parse import INGEST_COLUMNS, split_valid_quotes
 from quotelake.operators.stats import STATS_COLUMNS, with_return
 
 FILE_KEY = ("file_name", "loaded_at")
-BROADCAST_FILE_LIMIT = 200_000  # file lists up to this many rows are broadcast
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -130,13 +129,12 @@ def batch_rows(lines: DataFrame, files: list[tuple]) -> DataFrame:
 
     ``file_name IN (...)`` is pushed to the Parquet scan (row groups of other
     files are skipped by their statistics); the exact (file_name, loaded_at)
-    pairs, at most one batch of them, are then matched by a broadcast join.
+    pairs, at most one batch of them, are then matched by a join.
     """
     spark = lines.sparkSession
     names = sorted({f[0] for f in files})
     pairs = spark.createDataFrame(files, "file_name string, loaded_at timestamp")
-    side = F.broadcast(pairs) if len(files) <= BROADCAST_FILE_LIMIT else pairs
-    return lines.where(F.col("file_name").isin(names)).join(side, list(FILE_KEY), "left_semi")
+    return lines.where(F.col("file_name").isin(names)).join(pairs, list(FILE_KEY), "left_semi")
 
 
 def run_batches(spark: SparkSession, lines: DataFrame, root: str, apply: Callable[[DataFrame, int], None],

@@ -532,3 +532,55 @@ MONTHLY_TICKER_STATS_SQL = _with_return(
     _stats_select("strftime(trade_date, '%Y-%m') AS month, ticker")
     + f" FROM ({COMPLETE_QUOTES_SQL}) c GROUP BY 1, 2"
 )
+
+YEARLY_MARKET_STATS_SQL = _with_return(
+    _stats_select("CAST(year(trade_date) AS INTEGER) AS year, market_type, ticker")
+    + f" FROM ({COMPLETE_QUOTES_SQL}) c GROUP BY 1, 2, 3"
+)
+
+PARSE_QUOTES_SQL = PARSED_QUOTES_SQL
+PARSE_QUOTES_SLIM_SQL = PARSED_QUOTES_SLIM_SQL
+DROP_INCOMPLETE_SQL = COMPLETE_QUOTES_SQL
+
+_CLOSES = f"""
+SELECT ticker, market_type, trade_date, close_price, CAST(close_price * 100 AS BIGINT) AS c,
+  lag(CAST(close_price * 100 AS BIGINT)) OVER w AS p, lag(CAST(close_price * 100 AS BIGINT), 2) OVER w AS b,
+  lead(CAST(close_price * 100 AS BIGINT)) OVER w AS a,
+  max(CAST(close_price * 100 AS BIGINT)) OVER w AS peak
+FROM ({MERGE_QUOTE_CORRECTIONS_SQL}) m WHERE close_price > 0
+WINDOW w AS (PARTITION BY ticker, market_type ORDER BY trade_date)
+"""
+
+SPLIT_ADJUSTED_RETURNS_SQL = f"""
+WITH k AS (
+  SELECT *, (2 * greatest(p, c) + least(p, c)) // (2 * least(p, c)) AS k FROM ({_CLOSES}) x
+), s AS (
+  SELECT *, market_type NOT IN ('070', '080') AND k >= 2
+    AND 10 * abs(greatest(p, c) - k * least(p, c)) <= k * least(p, c)
+    AND coalesce(abs(b - p) < abs(b - c), TRUE) AND coalesce(abs(a - c) < abs(a - p), TRUE) AS split
+  FROM k
+), g AS (
+  SELECT ticker, market_type, min_by(close_price, trade_date) AS first_price, max_by(close_price, trade_date) AS last_price,
+    count(*) FILTER (WHERE split) AS n_splits,
+    coalesce(product(CASE WHEN c < p THEN 1.0 / k ELSE k END) FILTER (WHERE split), 1.0) AS split_factor
+  FROM s GROUP BY 1, 2
+)
+SELECT *, CAST(last_price - first_price AS DOUBLE) / first_price * 100 AS raw_return_pct,
+  (last_price - first_price * split_factor) / (first_price * split_factor) * 100 AS adjusted_return_pct FROM g
+"""
+
+RISK_STATS_SQL = f"""
+WITH d AS (
+  SELECT *, (c - p) * 100.0 / p AS change, (peak - c)::DOUBLE / peak AS depth FROM ({_CLOSES}) x
+), g AS (
+  SELECT ticker, market_type, count(*) AS n_days, stddev_samp(change) AS volatility_pct, max(depth) AS worst FROM d GROUP BY 1, 2
+), t AS (
+  SELECT g.*, (SELECT min(trade_date) FROM d WHERE d.ticker = g.ticker AND d.market_type = g.market_type AND depth = worst) AS trough FROM g
+), u AS (
+  SELECT t.*, d.peak FROM t JOIN d ON d.ticker = t.ticker AND d.market_type = t.market_type AND d.trade_date = trough
+)
+SELECT ticker, market_type, n_days, volatility_pct, worst * 100 AS max_drawdown_pct,
+  CASE WHEN worst > 0 THEN (SELECT min(trade_date) FROM d WHERE d.ticker = u.ticker AND d.market_type = u.market_type AND c = u.peak) END AS peak_date,
+  CASE WHEN worst > 0 THEN trough END AS trough_date
+FROM u
+"""

@@ -106,6 +106,8 @@ def _inflate(raw: bytes, method: int) -> bytes:
         return zlib.decompress(raw, -15)
     if method == zipfile.ZIP_BZIP2:
         return bz2.decompress(raw)
+    if method == zipfile.ZIP_LZMA:
+        return zipfile.LZMADecompressor().decompress(raw)
     raise ValueError(f"unsupported compression method {method}")
 
 
@@ -232,6 +234,9 @@ def _first_text_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
             buf: list[str] = []
             start = 1
             try:
+                with zf.open(member) as stream:
+                    while stream.read(READ_CHUNK):  # the checksum is known at the end: no line leaves a damaged member
+                        pass
                 with zf.open(member) as stream:
                     for line in iter_lines(stream):
                         buf.append(line)
@@ -333,11 +338,13 @@ def delimiter_of(content: Column | str, encoding: Column | str) -> Column:
 
 
 def profile_members(archives: DataFrame) -> DataFrame:
-    """Data members with their encoding and delimiter, plus the bytes."""
+    """Data members with their encoding and delimiter, plus the bytes; all
+    three are null for a member that cannot be read."""
     members = archive_members(archives).where(F.col("member").isNotNull())
     data = data_members(members).where(F.col("is_data"))
-    enc = data.withColumn("encoding", encoding_of("content", "size"))
-    return enc.withColumn("delimiter", delimiter_of("content", "encoding"))
+    readable = F.col("content").isNotNull()
+    enc = data.withColumn("encoding", F.when(readable, encoding_of("content", "size")))
+    return enc.withColumn("delimiter", F.when(readable, delimiter_of("content", "encoding")))
 
 
 def profile_encoding(archives: DataFrame) -> DataFrame:

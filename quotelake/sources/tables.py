@@ -6,6 +6,7 @@ reach the Parquet scan (``PushedFilters`` / pruned ``ReadSchema``).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,24 +16,9 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """At least one partition per core for a scan with fewer splits.
-
-    A large table scans as many splits and is returned unchanged.  A small
-    file stored as one row group would otherwise be processed by one task;
-    it is round-robin repartitioned.  Catalyst still pushes later filters and
-    column pruning below the repartition, into the scan.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A Parquet table stored as ``<tables_dir>/<name>.parquet``, spread over
-    the cores when it scans as fewer splits than there are cores."""
-    return spread(spark.read.parquet(table_path(tables_dir, name)))
+    """A Parquet table stored as ``<tables_dir>/<name>.parquet``."""
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -99,9 +85,15 @@ WATCHLIST_DOCUMENT = T.StructType([T.StructField("tickers", T.ArrayType(T.String
 
 
 def read_watchlist_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Stored watchlist documents ``{"list_id": .., "tickers": [...]}``."""
+    """Stored watchlist documents ``{"list_id": .., "tickers": [...]}``; no
+    rows where none has been stored yet."""
     schema = T.StructType([
         T.StructField("list_id", T.LongType()),
         T.StructField("tickers", T.ArrayType(T.StringType())),
     ])
-    return spark.read.schema(schema).json(path)
+    try:
+        return spark.read.schema(schema).json(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
