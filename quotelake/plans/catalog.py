@@ -426,13 +426,13 @@ def ingest_quote_lines(spark: SparkSession, d: str) -> DataFrame:
 
 
 def merge_quote_corrections(spark: SparkSession, d: str) -> DataFrame:
-    """Curated table after upserting every landed file, eight files per batch."""
-    return I.run_merge_quote_corrections(spark, _lines(spark, d), work_dir(spark, "merge_quote_corrections"), 8)
+    """Curated table after upserting every landed file."""
+    return I.run_merge_quote_corrections(spark, _lines(spark, d), work_dir(spark, "merge_quote_corrections"))
 
 
 def incremental_ticker_stats(spark: SparkSession, d: str) -> DataFrame:
-    """Statistics maintained batch by batch (eight landed files per batch)."""
-    return I.run_incremental_ticker_stats(spark, _lines(spark, d), work_dir(spark, "incremental_ticker_stats"), 8)
+    """Statistics maintained as quote files land."""
+    return I.run_incremental_ticker_stats(spark, _lines(spark, d), work_dir(spark, "incremental_ticker_stats"))
 
 
 def stream_quote_ingest(spark: SparkSession, d: str) -> DataFrame:

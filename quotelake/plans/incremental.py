@@ -1,16 +1,12 @@
 """Incremental jobs over landed quote files.
 
 State lives in Parquet tables under a caller-given folder on shared storage.
-Each batch rewrites only the partitions it touches: the touched rows are
-read, merged with the batch, checkpointed (so the plan no longer reads the
-folder it is about to overwrite) and written back with dynamic partition
-overwrite.
-
-A landed file is ``(file_name, loaded_at)``.  ``BatchLog`` is a small
-write-ahead log of which files each batch holds: a batch is logged as
-pending before any state changes and committed after.  On restart a pending
-batch is finished with exactly its own file list, and partitions already
-carrying its batch id are skipped, so no file is counted twice or lost.
+Each batch writes what it adds to its own folder, ``batch=<n>``, and readers
+merge the batches; no earlier row is ever rewritten.  A stop can only leave
+the last folder incomplete, and the restart writes that folder again.
+
+A landed file is ``(file_name, loaded_at)``.  Which files a batch holds is
+written down before its rows are, so a restart repeats exactly that batch.
 """
 
 from __future__ import annotations
@@ -19,10 +15,9 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quotelake import sinks
-from quotelake.operators.parse import INGEST_COLUMNS, split_valid_quotes
+from quotelake.operators.parse import INGEST_COLUMNS, complete_quotes, split_valid_quotes
 from quotelake.operators.stats import STATS_COLUMNS, with_return
 
 FILE_KEY = ("file_name", "loaded_at")
@@ -35,120 +30,50 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def upsert_partitions(
-    new_rows: DataFrame,
-    table: str,
-    partition_col: str,
-    merge: Callable[[DataFrame], DataFrame],
-    skip_partitions_at_batch: int | None = None,
-) -> None:
-    """Merge ``new_rows`` into the touched partitions of ``table``.
+def write_batch(rows: DataFrame, table: str, batch: int) -> None:
+    """The rows that ``batch`` adds to ``table``; a repeated batch replaces its own."""
+    rows.write.mode("overwrite").parquet(f"{table}/batch={batch}")
 
-    ``merge`` receives existing and new rows together and returns the rows
-    to keep.  With ``skip_partitions_at_batch``, partitions whose rows
-    already carry that ``applied_batch`` are left alone (a replayed batch).
-    """
-    spark = new_rows.sparkSession
-    new_rows = new_rows.checkpoint(eager=True)
-    touched = [r[0] for r in new_rows.select(partition_col).distinct().collect()]
-    if not touched:
-        return
-    if path_exists(spark, table):
-        existing = spark.read.parquet(table).where(F.col(partition_col).isin(touched))
-        if skip_partitions_at_batch is not None:
-            done = [r[0] for r in existing.where(F.col("applied_batch") >= skip_partitions_at_batch)
-                    .select(partition_col).distinct().collect()]
-            if done:
-                new_rows = new_rows.where(~F.col(partition_col).isin(done))
-                existing = existing.where(~F.col(partition_col).isin(done))
-        combined = existing.unionByName(new_rows, allowMissingColumns=True)
-    else:
-        combined = new_rows
-    merged = merge(combined).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(table)
-    )
+
+def finished_batches(spark: SparkSession, table: str) -> int:
+    """How many batches are complete.  They are numbered from 0 and finish in
+    order, so this is also the number of the next one."""
+    jvm = spark.sparkContext._jvm
+    markers = jvm.org.apache.hadoop.fs.Path(f"{table}/batch=*/_SUCCESS")
+    fs = markers.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return len(fs.globStatus(markers) or [])
+
+
+def of_files(rows: DataFrame, files: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows whose landed file is in ``files`` (``left_anti``: is not)."""
+    files = files.select(*[F.col(c).alias(f"_{c}") for c in FILE_KEY])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in FILE_KEY]
+    return rows.join(files, same[0] & same[1], how)
 
 
-class BatchLog:
-    """Write-ahead log of landed files per batch: ``(batch_id, file_name,
-    loaded_at, state)`` with state ``pending`` or ``committed``.  It holds one
-    row per landed file, so it is read whole."""
-
-    SCHEMA = T.StructType([
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("file_name", T.StringType()),
-        T.StructField("loaded_at", T.TimestampType()),
-        T.StructField("state", T.StringType()),
-    ])
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.path = f"{root}/batch_log"
-
-    def entries(self) -> list:
-        if not path_exists(self.spark, self.path):
-            return []
-        return self.spark.read.schema(self.SCHEMA).parquet(self.path).collect()
-
-    def append(self, rows: list[tuple]) -> None:
-        self.spark.createDataFrame(rows, self.SCHEMA).write.mode("append").parquet(self.path)
-
-    def plan(self, lines: DataFrame, max_files: int | None) -> list[tuple[int, list[tuple], bool]]:
-        """Batches still to apply, oldest first: ``(batch_id, files, logged)``.
-
-        A batch logged as pending but never committed comes first, with
-        exactly its logged files.  Landed files not yet logged are listed
-        once, from the two provenance columns, and cut into new batches in
-        ``loaded_at`` order.
-        """
-        log = self.entries()
-        committed = {r.batch_id for r in log if r.state == "committed"}
-        logged = {(r.file_name, r.loaded_at) for r in log if r.state == "pending"}
-        open_batches: dict[int, list[tuple]] = {}
-        for r in log:
-            if r.state == "pending" and r.batch_id not in committed:
-                open_batches.setdefault(r.batch_id, []).append((r.file_name, r.loaded_at))
-        plan = [(bid, files, True) for bid, files in sorted(open_batches.items())]
-        landed = lines.select(*FILE_KEY).distinct().collect()  # one row per landed file
-        new = sorted(((r.file_name, r.loaded_at) for r in landed if (r.file_name, r.loaded_at) not in logged),
-                     key=lambda f: (f[1], f[0]))
-        next_id = max((r.batch_id for r in log), default=-1) + 1
-        size = max_files or max(len(new), 1)
-        for i in range(0, len(new), size):
-            plan.append((next_id, new[i:i + size], False))
-            next_id += 1
-        return plan
-
-
-def batch_rows(lines: DataFrame, files: list[tuple]) -> DataFrame:
-    """The rows of the batch's files.
-
-    ``file_name IN (...)`` is pushed to the Parquet scan (row groups of other
-    files are skipped by their statistics); the exact (file_name, loaded_at)
-    pairs, at most one batch of them, are then matched by a join.
+def run_batches(spark: SparkSession, lines: DataFrame, root: str, table: str, prepare: Callable[[DataFrame], DataFrame],
+                max_files_per_batch: int | None = None) -> None:
+    """Add ``prepare(lines)`` of every landed file not yet in ``table``.
+
+    All new files form one batch, or batches of ``max_files_per_batch``, the
+    first loaded first.
     """
-    spark = lines.sparkSession
-    names = sorted({f[0] for f in files})
-    pairs = spark.createDataFrame(files, "file_name string, loaded_at timestamp")
-    return lines.where(F.col("file_name").isin(names)).join(pairs, list(FILE_KEY), "left_semi")
-
-
-def run_batches(spark: SparkSession, lines: DataFrame, root: str, apply: Callable[[DataFrame, int], None],
-                max_files_per_batch: int | None = None) -> int:
-    """Apply every unapplied landed file in ``loaded_at`` order, batch by batch."""
-    log = BatchLog(spark, root)
-    done = 0
-    for bid, files, logged in log.plan(lines, max_files_per_batch):
-        if not logged:
-            log.append([(bid, f, t, "pending") for f, t in files])
-        apply(batch_rows(lines, files), bid)
-        log.append([(bid, None, None, "committed")])
-        done += 1
-    return done
+    listed = f"{root}/batch_files"
+    while True:
+        batch = finished_batches(spark, table)
+        if finished_batches(spark, listed) == batch:  # otherwise a stop left this batch listed but not written
+            new = lines.select(*FILE_KEY).distinct()
+            if batch:
+                new = of_files(new, spark.read.parquet(listed), "left_anti")
+            if max_files_per_batch:
+                new = new.orderBy("loaded_at", "file_name").limit(max_files_per_batch)
+            new = new.persist()
+            if not new.isEmpty():
+                write_batch(new, listed, batch)
+            new.unpersist()
+            if finished_batches(spark, listed) == batch:
+                return
+        write_batch(prepare(of_files(lines, spark.read.parquet(f"{listed}/batch={batch}"))), table, batch)
 
 
 # ------------------------------------------------------------ ingest quotes
@@ -197,17 +122,13 @@ def merge_quote_corrections(lines: DataFrame) -> DataFrame:
 
 def run_merge_quote_corrections(spark: SparkSession, lines: DataFrame, root: str,
                                 max_files_per_batch: int | None = None) -> DataFrame:
-    """Upsert unapplied landed files into ``<root>/curated`` (partitioned by
-    trade month), oldest loads first; files already merged are skipped."""
+    """Upsert the landed files not yet merged into ``<root>/curated``; a later
+    load of a key replaces the earlier one when the table is read."""
     table = f"{root}/curated"
-
-    def apply(batch: DataFrame, bid: int) -> None:
-        typed, _ = split_valid_quotes(batch)
-        rows = typed.select(*CURATED_COLUMNS).withColumn("trade_month", F.date_format("trade_date", "yyyy-MM"))
-        upsert_partitions(rows, table, "trade_month", latest_per_key)
-
-    run_batches(spark, lines, root, apply, max_files_per_batch)
-    return spark.read.parquet(table).select(*CURATED_COLUMNS)
+    run_batches(spark, lines, root, table, merge_quote_corrections, max_files_per_batch)
+    if not path_exists(spark, table):
+        return merge_quote_corrections(lines)
+    return latest_per_key(spark.read.parquet(table).select(*CURATED_COLUMNS))
 
 
 # ------------------------------------------------- incremental ticker stats
@@ -217,7 +138,7 @@ def ticker_partials(complete: DataFrame) -> DataFrame:
     the trading days of the month as a 31-bit mask, and the two sums.
 
     Masks merge with a bitwise OR, so distinct days stay exact across
-    batches; a batch of one day's files touches one month partition.
+    batches.
     """
     key = F.struct("trade_date", "loaded_at", "file_name", "line_no", "close_price")
     day_bit = F.expr("shiftleft(1, dayofmonth(trade_date) - 1)")
@@ -242,6 +163,7 @@ def _merged_total(sum_col: str, n_col: str) -> Column:
 
 
 def merge_partials(rows: DataFrame) -> DataFrame:
+    """One state per (trade month, ticker) from those of several batches."""
     return rows.groupBy("month", "ticker").agg(
         F.min("first_key").alias("first_key"),
         F.max("last_key").alias("last_key"),
@@ -250,7 +172,6 @@ def merge_partials(rows: DataFrame) -> DataFrame:
         _merged_total("sum_quantity", "n_quantity").alias("sum_quantity"),
         F.sum("n_trades").alias("n_trades"),
         F.sum("n_quantity").alias("n_quantity"),
-        F.max("applied_batch").alias("applied_batch"),
     )
 
 
@@ -282,19 +203,14 @@ def stats_from_partials(state: DataFrame) -> DataFrame:
 
 def run_incremental_ticker_stats(spark: SparkSession, lines: DataFrame, root: str,
                                  max_files_per_batch: int | None = None) -> DataFrame:
-    """Fold unapplied landed files into ``<root>/ticker_state`` (partitioned
-    by trade month) and return the maintained statistics, equal to
-    ``ticker_stats`` over all files applied so far."""
-    from quotelake.operators.parse import complete_quotes
-
+    """Add the landed files not yet counted to ``<root>/ticker_state`` and
+    return the maintained statistics, equal to ``ticker_stats`` over all files
+    applied so far."""
     table = f"{root}/ticker_state"
 
-    def apply(batch: DataFrame, bid: int) -> None:
-        partials = ticker_partials(complete_quotes(batch)).withColumn("applied_batch", F.lit(bid).cast("bigint"))
-        upsert_partitions(partials, table, "month", merge_partials, skip_partitions_at_batch=bid)
+    def partials(rows: DataFrame) -> DataFrame:
+        return ticker_partials(complete_quotes(rows))
 
-    run_batches(spark, lines, root, apply, max_files_per_batch)
-    if not path_exists(spark, table):
-        empty = ticker_partials(complete_quotes(lines)).withColumn("applied_batch", F.lit(0).cast("bigint")).limit(0)
-        return stats_from_partials(empty)
-    return stats_from_partials(spark.read.parquet(table))
+    run_batches(spark, lines, root, table, partials, max_files_per_batch)
+    state = spark.read.parquet(table) if path_exists(spark, table) else partials(lines)
+    return stats_from_partials(merge_partials(state))

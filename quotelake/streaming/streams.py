@@ -9,14 +9,13 @@ files each micro-batch read, so a restart neither repeats nor skips a file.
   source, each with its own checkpoint.
 * ``stream_ticker_stats`` keeps state in Spark's state store per (trade
   month, ticker) - ``min``/``max`` order keys, a bit mask of trading days and
-  sums - and upserts each micro-batch's updated rows, as absolute values,
-  into a month-partitioned table, so a replayed batch writes the same rows.
-* ``stream_file_reconciliation`` and ``stream_watchlist_updates`` are
-  stateless streams whose ``foreachBatch`` merges idempotently (bitwise OR of
-  per-block line masks; requests de-duplicated by ``request_id``) into tables from
-  which the result is derived.  A late watchlist request takes its place by
-  ``requested_at`` because each touched list is rebuilt from its ordered
-  request log.
+  sums - and writes each micro-batch's updated rows as absolute values.
+* ``stream_file_reconciliation`` and ``stream_watchlist_updates`` write what
+  each micro-batch adds: line facts that merge, and requests.  A late
+  watchlist request takes its place by ``requested_at``, because the lists
+  follow from the ordered request log.
+
+Each micro-batch has its own folder, so a repeated one replaces only itself.
 """
 
 from __future__ import annotations
@@ -29,7 +28,7 @@ from quotelake.operators.parse import complete_quotes, split_valid_quotes
 from quotelake.operators.quality import file_line_facts, merge_line_facts, reconcile
 from quotelake.operators.stats import ticker_stats
 from quotelake.operators.watchlist import apply_requests
-from quotelake.plans.incremental import path_exists, stats_from_partials, ticker_partials, upsert_partitions
+from quotelake.plans.incremental import path_exists, stats_from_partials, ticker_partials, write_batch
 
 QUOTE_LINE_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
@@ -50,7 +49,6 @@ STREAM_INGEST_COLUMNS = (
     "ticker", "trade_date", "trade_year", "market_type", "close_price", "trades", "quantity",
     "file_name", "line_no", "loaded_at",
 )
-BUCKETS = 64
 
 
 def read_landed(spark: SparkSession, landing: str, schema: T.StructType = QUOTE_LINE_SCHEMA,
@@ -104,29 +102,21 @@ def stream_ticker_stats(spark: SparkSession, landing: str, root: str,
 
     The state store holds one small row per (trade month, ticker): first and
     last order keys, the month's trading days as a bit mask and the sums.
-    Each micro-batch's updated rows replace their keys in a month-partitioned
-    table; the statistics aggregate that table by ticker.
+    The latest micro-batch that updated a month and ticker holds its state.
     """
     lines = read_landed(spark, landing, max_files_per_trigger=max_files_per_trigger)
     state = ticker_partials(complete_quotes(lines))
     table = f"{root}/ticker_months"
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch.withColumn("batch", F.lit(batch_id).cast("bigint")), table, "month", _latest_batch)
-
     q = (
-        state.writeStream.outputMode("update").foreachBatch(upsert)
+        state.writeStream.outputMode("update").foreachBatch(lambda rows, batch: write_batch(rows, table, batch))
         .option("checkpointLocation", f"{root}/_checkpoints/ticker_months")
         .trigger(availableNow=True).start()
     )
     _run(q)
     if not path_exists(spark, table):
         return ticker_stats(complete_quotes(spark.createDataFrame([], QUOTE_LINE_SCHEMA)))
-    return stats_from_partials(spark.read.parquet(table))
-
-
-def _max_facts(rows: DataFrame) -> DataFrame:
-    return merge_line_facts(rows, keys=("bucket",))
+    return stats_from_partials(_latest_batch(spark.read.parquet(table)))
 
 
 def stream_file_reconciliation(spark: SparkSession, landing: str, root: str,
@@ -135,14 +125,8 @@ def stream_file_reconciliation(spark: SparkSession, landing: str, root: str,
     lines = read_landed(spark, landing, max_files_per_trigger=max_files_per_trigger)
     table = f"{root}/line_facts"
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        facts = file_line_facts(batch).withColumn(
-            "bucket", F.pmod(F.xxhash64("file_name", "loaded_at"), F.lit(BUCKETS)).cast("int")
-        )
-        upsert_partitions(facts, table, "bucket", _max_facts)
-
     q = (
-        lines.writeStream.foreachBatch(merge)
+        lines.writeStream.foreachBatch(lambda rows, batch: write_batch(file_line_facts(rows), table, batch))
         .option("checkpointLocation", f"{root}/_checkpoints/line_facts")
         .trigger(availableNow=True).start()
     )
@@ -150,58 +134,28 @@ def stream_file_reconciliation(spark: SparkSession, landing: str, root: str,
     if not path_exists(spark, table):
         empty = file_line_facts(spark.createDataFrame([], QUOTE_LINE_SCHEMA))
         return reconcile(empty)
-    return reconcile(spark.read.parquet(table))
-
-
-def _distinct_requests(rows: DataFrame) -> DataFrame:
-    return rows.dropDuplicates(["request_id"])
-
-
-def _latest_list(rows: DataFrame) -> DataFrame:
-    """Keep, per list, the version written by the latest micro-batch."""
-    return rows.groupBy("bucket", "list_id").agg(
-        F.max_by(F.col("tickers"), F.col("batch")).alias("tickers"),
-        F.max("batch").alias("batch"),
-    )
+    return reconcile(merge_line_facts(spark.read.parquet(table).drop("batch")))
 
 
 def stream_watchlist_updates(spark: SparkSession, lists: DataFrame, landing: str, root: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Watchlists kept current as requests stream in; returns every list.
 
-    Each micro-batch appends its requests to a request log (de-duplicated by
-    ``request_id``) and rebuilds only the lists it touches, from their stored
-    version and all their logged requests, so a late request takes its place
-    by time.  Rebuilt lists replace their previous version in a bucketed
-    table; lists never requested keep their stored version.
+    Each micro-batch adds its requests to a log.  The lists follow from their
+    stored version and the whole log in time order; a request sent again
+    counts once.
     """
     requests = read_landed(spark, landing, REQUEST_SCHEMA, max_files_per_trigger)
-    log_table = f"{root}/request_log"
-    current_table = f"{root}/current_lists"
-
-    def bucket(c: str = "list_id"):
-        return F.pmod(F.col(c), F.lit(BUCKETS)).cast("int")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch.withColumn("bucket", bucket()), log_table, "bucket", _distinct_requests)
-        touched = batch.select("list_id").distinct()
-        log = spark.read.parquet(log_table).drop("bucket").join(touched, "list_id", "left_semi")
-        stored = lists.join(touched, "list_id", "left_semi")
-        rebuilt, _ = apply_requests(stored, log)
-        rows = rebuilt.select(bucket().alias("bucket"), "list_id", "tickers", F.lit(batch_id).cast("bigint").alias("batch"))
-        upsert_partitions(rows, current_table, "bucket", _latest_list)
-
+    log = f"{root}/request_log"
     q = (
-        requests.writeStream.foreachBatch(merge)
+        requests.writeStream.foreachBatch(lambda rows, batch: write_batch(rows, log, batch))
         .option("checkpointLocation", f"{root}/_checkpoints/request_log")
         .trigger(availableNow=True).start()
     )
     _run(q)
-    stored_lists = lists.select("list_id", F.coalesce(F.col("tickers"), F.array().cast("array<string>")).alias("tickers"))
-    if not path_exists(spark, current_table):
-        return stored_lists
-    current = spark.read.parquet(current_table).select("list_id", "tickers")
-    return current.unionByName(stored_lists.join(current, "list_id", "left_anti"))
+    logged = spark.read.parquet(log).drop("batch") if path_exists(spark, log) else spark.createDataFrame([], REQUEST_SCHEMA)
+    current, _ = apply_requests(lists, logged)
+    return current
 
 
 def file_glob(path: str) -> str:

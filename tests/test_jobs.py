@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import io
 import zipfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -198,10 +199,11 @@ def test_incremental_stats_match_full_recompute_and_survive_restart(spark, scrat
     first_files = lines.select("file_name", "loaded_at").distinct().orderBy("loaded_at").limit(3)
     partial_lines = lines.join(first_files, ["file_name", "loaded_at"], "left_semi")
     I.run_incremental_ticker_stats(spark, partial_lines, root, max_files_per_batch=2)
-    # a batch left pending, as after a stop before its state was written
-    log = I.BatchLog(spark, root)
-    bid, files, _ = log.plan(lines, 2)[0]
-    log.append([(bid, f, t, "pending") for f, t in files])
+    # a stop while the second batch was written: part of its rows, no completion marker
+    stopped = Path(root) / "ticker_state" / "batch=1"
+    for unfinished in [stopped / "_SUCCESS", next(stopped.glob("part-*"))]:
+        unfinished.unlink()
+    assert I.finished_batches(spark, f"{root}/ticker_state") == 1
     final = I.run_incremental_ticker_stats(spark, lines, root, max_files_per_batch=5)
     assert as_set(final) == as_set(full)
 
