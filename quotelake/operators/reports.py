@@ -143,9 +143,7 @@ def table_text(table: DataFrame, columns: list[str] | None = None, rank: str = "
     )
 
 
-def _call(summarizer: Summarizer | None, prompt: str) -> tuple[str | None, str | None, str | None]:
-    if summarizer is None:
-        return None, None, "no model supplied"
+def _call(summarizer: Summarizer, prompt: str) -> tuple[str | None, str | None, str | None]:
     try:
         result = summarizer(prompt)
     except Exception as exc:  # a failed call keeps the prompt
@@ -162,16 +160,17 @@ def summarize_reports(
     reports: DataFrame,
     summarizer: Summarizer | None = None,
     text_col: str = "prompt",
-    max_parallel_calls: int = 4,
 ) -> DataFrame:
     """Send each report's text to ``summarizer``; keep ``summary``, the raw
     response as JSON and the ``error`` per report.
 
-    Calls run on executors in ``max_parallel_calls`` partitions (a small
-    shuffle of the prompts, so the stage that builds them keeps its own
-    parallelism).  Retried tasks repeat calls, so callers that write the
-    result should persist it once.
+    Calls run on executors, as many at a time as the reports have partitions.
+    Retried tasks repeat calls, so callers that write the result should
+    persist it once.  Without a model no call is made.
     """
+    if summarizer is None:
+        none = F.lit(None).cast("string")
+        return reports.select("*", none.alias("summary"), none.alias("raw"), F.lit("no model supplied").alias("error"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -186,4 +185,4 @@ def summarize_reports(
         list(reports.schema.fields)
         + [T.StructField(n, T.StringType()) for n in ("summary", "raw", "error")]
     )
-    return reports.repartition(max_parallel_calls).mapInPandas(run, schema)
+    return reports.mapInPandas(run, schema)

@@ -41,14 +41,13 @@ STATUS_SCHEMA = T.StructType([
 BAR_OUTPUT = ("archive", "data", "bdi", "ticker", "abertura", "maxima", "minima", "preco_fechamento", "volume")
 
 
-def ingest_daily_bars(archives: DataFrame, as_coded: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Daily bars from each archive's first text member.
+def ingest_daily_bars(lines: DataFrame, as_coded: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Daily bars from the archived text lines of ``zip_text_lines``.
 
     Returns ``(bars, quarantine, archive_errors)``: bars keep the date as
     ``yyyyMMdd`` text; lines with an invalid date are quarantined; archives
     without a text member or unreadable are reported.
     """
-    lines = A.zip_text_lines(archives)
     good = lines.where(F.col("error").isNull())
     bars, bad = parse_daily_bars(good, as_coded=as_coded, date_as_text=True, signed_volume=True,
                                  carry=("archive",))
@@ -57,8 +56,9 @@ def ingest_daily_bars(archives: DataFrame, as_coded: bool = False) -> tuple[Data
 
 
 def run_ingest_daily_bars(archives: DataFrame, out_dir: str, as_coded: bool = False) -> DataFrame:
-    """Write bars (replacing the target), the quarantine and the errors."""
-    bars, bad, errors = ingest_daily_bars(archives, as_coded)
+    """Unzip once, then write bars (replacing the target), the quarantine and the errors."""
+    sinks.write_parquet(A.zip_text_lines(archives), f"{out_dir}/lines")
+    bars, bad, errors = ingest_daily_bars(archives.sparkSession.read.parquet(f"{out_dir}/lines"), as_coded)
     sinks.write_parquet(bars, f"{out_dir}/bars")
     sinks.write_parquet(bad, f"{out_dir}/quarantine")
     sinks.write_parquet(errors, f"{out_dir}/archive_errors")

@@ -30,6 +30,7 @@ from quotelake.plans import incremental as I
 from quotelake.plans import reports as J
 from quotelake.session import ensure_checkpoint_dir
 from quotelake.session import work_dir as _work_dir
+from quotelake.sinks import write_parquet
 from quotelake.sources import archives as A
 from quotelake.sources import lines as L
 from quotelake.sources.tables import read_table, read_watchlist_documents, table_path
@@ -145,17 +146,19 @@ def screen_comparable(spark: SparkSession, d: str) -> DataFrame:
 
 def liquid_top_report(spark: SparkSession, d: str) -> DataFrame:
     """Flagship: the ten best-returning liquid tickers from raw quote lines."""
-    return J.liquid_top_report(_lines(spark, d))
+    return J.run_liquid_top_report(_lines(spark, d), work_dir(spark, "liquid_top_report")).result
 
 
 def traded_top_report(spark: SparkSession, d: str) -> DataFrame:
     """The ten best returns among tickers that actually traded."""
-    return J.traded_top_report(_lines(spark, d))
+    return J.run_traded_top_report(_lines(spark, d), work_dir(spark, "traded_top_report")).result
 
 
 def parse_and_rank(spark: SparkSession, d: str) -> DataFrame:
-    """The full ranking of every ticker by return."""
-    return J.rank_returns(_lines(spark, d))
+    """The full ranking of every ticker by return, written as CSV with the
+    record type counts; the first rows are shown."""
+    _, ranking = J.run_parse_and_rank(_lines(spark, d), work_dir(spark, "parse_and_rank"))
+    return ranking
 
 
 def compare_stats(spark: SparkSession, d: str) -> DataFrame:
@@ -165,27 +168,36 @@ def compare_stats(spark: SparkSession, d: str) -> DataFrame:
 
 def compare_periods(spark: SparkSession, d: str) -> DataFrame:
     """2023 against 2024 per ticker, each year screened alone, with flags and deltas."""
-    return J.compare_years(_lines(spark, d), YEAR_A, YEAR_B, screened=True)
+    return J.run_compare_periods(_lines(spark, d), work_dir(spark, "compare_periods"), label_a=YEAR_A, label_b=YEAR_B).result
+
+
+def compare_sources(spark: SparkSession, d: str) -> DataFrame:
+    """Stored quote lines against those in landed archives, with flags and deltas."""
+    return J.run_compare_sources(
+        _lines(spark, d), L.archived_lines(_archives(spark, d)), "stored", "landed",
+        work_dir(spark, "compare_sources"), min_days=1,  # an archive holds few days
+    ).result
 
 
 def top_movers(spark: SparkSession, d: str) -> DataFrame:
     """The twenty screened tickers whose return changed most between the years."""
-    return _top_movers(compare_periods(spark, d), YEAR_A, YEAR_B, 20)
+    return _top_movers(J.compare_years(_lines(spark, d), YEAR_A, YEAR_B), YEAR_A, YEAR_B, 20)
 
 
 def period_top_reports(spark: SparkSession, d: str) -> DataFrame:
     """One liquid top-ten ranking per calendar month."""
-    return J.period_top_reports(_lines(spark, d), F.date_format("trade_date", "yyyy-MM"))
+    month = F.date_format("trade_date", "yyyy-MM")
+    return J.run_period_top_reports(_lines(spark, d), month, work_dir(spark, "period_top_reports")).result
 
 
 def market_top_reports(spark: SparkSession, d: str) -> DataFrame:
     """One liquid top-ten ranking per market type."""
-    return J.period_top_reports(_lines(spark, d), F.col("market_type"))
+    return J.run_period_top_reports(_lines(spark, d), F.col("market_type"), work_dir(spark, "market_top_reports")).result
 
 
 def ranking_lines(spark: SparkSession, d: str) -> DataFrame:
     """'TICKER: R%' report lines of the flagship ranking."""
-    return R.ranking_lines(liquid_top_report(spark, d).select("rank", "ticker", "return_pct"))
+    return R.ranking_lines(J.liquid_top_report(_lines(spark, d)).select("rank", "ticker", "return_pct"))
 
 
 def comparison_lines(spark: SparkSession, d: str) -> DataFrame:
@@ -195,14 +207,7 @@ def comparison_lines(spark: SparkSession, d: str) -> DataFrame:
 
 def build_prompts(spark: SparkSession, d: str) -> DataFrame:
     """Prompt text of the flagship and comparison reports."""
-    top = liquid_top_report(spark, d)
-    liquid = J.report_prompts(top.withColumn("report_id", F.lit("liquid_top")), R.HEADER_INVESTIGATIVE)
-    liquid = spark.range(1).select(F.lit("liquid_top").alias("report_id")).join(liquid, "report_id", "left")
-    liquid = liquid.select(
-        "report_id",
-        F.coalesce("n_lines", F.lit(0).cast("bigint")).alias("n_lines"),
-        F.coalesce("prompt", F.lit(R.header_text(R.HEADER_INVESTIGATIVE).replace("{n}", "0") + "\n\n")).alias("prompt"),
-    )
+    liquid = J.ranking_prompt(J.liquid_top_report(_lines(spark, d)), "liquid_top", R.HEADER_INVESTIGATIVE)
     compare = J.comparison_prompt(top_movers(spark, d), YEAR_A, YEAR_B)
     return liquid.unionByName(compare)
 
@@ -215,7 +220,8 @@ def summarize_reports(spark: SparkSession, d: str) -> DataFrame:
 
 def watchlist_reports(spark: SparkSession, d: str) -> DataFrame:
     """Each stored watchlist's quoted tickers ranked by return."""
-    return J.watchlist_reports(read_table(spark, d, "watchlists"), _lines(spark, d))
+    lists = read_table(spark, d, "watchlists")
+    return J.run_watchlist_reports(lists, _lines(spark, d), work_dir(spark, "watchlist_reports")).result
 
 
 # --------------------------------------------------------------------- bars
@@ -226,14 +232,18 @@ def normalize_csv_bars(spark: SparkSession, d: str) -> DataFrame:
 
 
 def parse_daily_bars(spark: SparkSession, d: str) -> DataFrame:
-    """Daily bars cut from quote lines with the standard offsets."""
-    bars, _ = P.parse_daily_bars(_lines(spark, d))
+    """Daily bars cut from quote lines with the standard offsets; lines with
+    an impossible date are written apart."""
+    bars, errors = P.parse_daily_bars(_lines(spark, d))
+    write_parquet(errors, f"{work_dir(spark, 'parse_daily_bars')}/errors")
     return bars
 
 
 def parse_daily_bars_as_coded(spark: SparkSession, d: str) -> DataFrame:
-    """Daily bars cut with the legacy, shifted bdi and ticker offsets."""
-    bars, _ = P.parse_daily_bars(_lines(spark, d), as_coded=True)
+    """Daily bars cut with the legacy, shifted bdi and ticker offsets; lines
+    with an impossible date are written apart."""
+    bars, errors = P.parse_daily_bars(_lines(spark, d), as_coded=True)
+    write_parquet(errors, f"{work_dir(spark, 'parse_daily_bars_as_coded')}/errors")
     return bars
 
 
@@ -312,7 +322,7 @@ def generic_returns(spark: SparkSession, d: str) -> DataFrame:
 
 def auto_top_report(spark: SparkSession, d: str) -> DataFrame:
     """The ten best returns of a price table found by column aliases."""
-    return V.auto_top_returns(read_table(spark, d, "price_snapshots"))
+    return J.run_auto_top_report(read_table(spark, d, "price_snapshots"), work_dir(spark, "auto_top_report")).result
 
 
 # --------------------------------------------------------------- watchlists
@@ -333,9 +343,10 @@ def watchlist_remove(spark: SparkSession, d: str) -> DataFrame:
 
 
 def watchlist_bulk_update(spark: SparkSession, d: str) -> DataFrame:
-    """The watchlists after applying every request in time order."""
-    lists, _ = W.apply_requests(read_table(spark, d, "watchlists"), read_table(spark, d, "watchlist_requests"))
-    return lists
+    """The watchlists after applying every request in time order, written with
+    the status of each request."""
+    lists, requests = read_table(spark, d, "watchlists"), read_table(spark, d, "watchlist_requests")
+    return W.run_watchlist_update(lists, requests, work_dir(spark, "watchlist_bulk_update"))
 
 
 def watchlist_save(spark: SparkSession, d: str) -> DataFrame:

@@ -34,13 +34,13 @@ def write_parquet_text_dates(df: DataFrame, path: str) -> None:
     write_parquet(dates_as_text(df), path)
 
 
-def write_csv_report(df: DataFrame, path: str, order_by: str | None = "rank", single_file: bool = True) -> None:
-    """CSV with a header, in result order.
+def write_csv_report(df: DataFrame, path: str, *order_by: str, single_file: bool = True) -> None:
+    """CSV with a header, in the order of ``order_by`` (default: rank).
 
-    ``single_file`` is for bounded results (top-N); a full ranking is
-    written range-partitioned, so part files are in order.
+    ``single_file`` is for bounded results (top-N); a table that grows with
+    its input is written range-partitioned, so part files are in order.
     """
-    out = df.orderBy(order_by) if order_by else df
+    out = df.orderBy(*(order_by or ("rank",)))
     if single_file:
         out = out.coalesce(1)
     (
@@ -54,13 +54,9 @@ def write_csv_report(df: DataFrame, path: str, order_by: str | None = "rank", si
 
 
 def write_text_reports(reports: DataFrame, path: str) -> None:
-    """Prompts (and summaries, when present) as UTF-8 text, one folder per
-    report, plus every column as JSON lines under ``json/``."""
-    reports.select("report_id", "prompt").write.mode("overwrite").partitionBy("report_id").text(f"{path}/prompt")
-    if "summary" in reports.columns:
-        (
-            reports.where(F.col("summary").isNotNull())
-            .select("report_id", "summary")
-            .write.mode("overwrite").partitionBy("report_id").text(f"{path}/summary")
-        )
+    """Prompts, and summaries where present, as UTF-8 text in the order of
+    ``report_id``, plus every column as JSON lines under ``json/``."""
+    ordered = reports.orderBy("report_id")
+    ordered.select("prompt").write.mode("overwrite").text(f"{path}/prompt")
+    ordered.where("summary IS NOT NULL").select("summary").write.mode("overwrite").text(f"{path}/summary")
     reports.write.mode("overwrite").json(f"{path}/json")

@@ -11,6 +11,15 @@ from quotelake.sources.tables import scan_raw_parquet, scan_text
 LINE_COLUMNS = ("source", "position", "loaded_at", "line")
 
 
+def archived_lines(archives: DataFrame) -> DataFrame:
+    """Lines of archived text members in the shape of landed quote lines: the
+    archive is the file, its modification time the load time."""
+    times = archives.groupBy(F.col("path").alias("archive")).agg(F.max("modificationTime").alias("loaded_at"))
+    return scan_zip_lines(archives).join(times, "archive").select(
+        "line", F.col("archive").alias("file_name"), "member", "line_no", "loaded_at"
+    )
+
+
 def scan_lines(quote_lines: DataFrame, archives: DataFrame) -> DataFrame:
     """Landed quote lines and the lines of archived text members.
 
@@ -24,9 +33,8 @@ def scan_lines(quote_lines: DataFrame, archives: DataFrame) -> DataFrame:
         "loaded_at",
         "line",
     )
-    times = archives.select(F.col("path").alias("archive"), F.col("modificationTime").alias("loaded_at"))
-    zipped = scan_zip_lines(archives).join(times, "archive").select(
-        F.concat(F.col("archive"), F.lit("!"), F.col("member")).alias("source"),
+    zipped = archived_lines(archives).select(
+        F.concat(F.col("file_name"), F.lit("!"), F.col("member")).alias("source"),
         F.col("line_no").alias("position"),
         "loaded_at",
         "line",
