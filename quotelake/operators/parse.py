@@ -276,14 +276,15 @@ def parse_daily_bars(
     return bars, errors
 
 
-def normalize_csv_bars(rows: DataFrame) -> DataFrame:
+def normalize_csv_bars(rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Text bar rows from delimited files to typed bars.
 
     ``data`` as a ``yyyyMMdd`` date; prices as plain decimal numbers divided
     by 100; volume as a plain decimal number (double).  ``bdi`` and
-    ``ticker`` are copied unchanged.  Repeats stay.
+    ``ticker`` are copied unchanged, as are the columns to ``carry``.  Repeats stay.
     """
     return rows.select(
+        *carry,
         C.parse_date(F.col("data")).alias("data"),
         F.col("bdi"),
         F.col("ticker"),

@@ -15,7 +15,7 @@ effective add.  No list is replayed in Python.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions import columns as C
@@ -172,3 +172,34 @@ def rebuild_watchlists(requests: DataFrame) -> DataFrame:
     ordered = held.groupBy("list_id").agg(F.sort_array(F.collect_list(F.struct("at", "ticker"))).alias("entries"))
     lists = requests.select("list_id").distinct().join(ordered, "list_id", "left")
     return lists.select("list_id", F.coalesce(F.col("entries.ticker"), F.array().cast("array<string>")).alias("tickers"))
+
+
+def watchlist_value_history(lists: DataFrame, curated: DataFrame, spread: int = 16) -> DataFrame:
+    """Each list's value per trading day, as if the same sum had been put into
+    each of its tickers at that ticker's first close (value 100).
+
+    A day without trades keeps a ticker's last close.  Lists are dealt into
+    ``spread`` parts, so that a ticker held by very many lists is joined by
+    several tasks.
+    """
+    closes = curated.where("close_price > 0").groupBy("ticker", "trade_date").agg(
+        F.min_by("close_price", "market_type").cast("double").alias("close")
+    ).checkpoint()
+    calendar = closes.select("trade_date").distinct()
+    last_day = F.lit(closes.agg(F.max("trade_date")).first()[0]).cast("date")
+    days = Window.partitionBy("ticker").orderBy("trade_date")
+    until = F.coalesce(F.date_sub(F.lead("trade_date").over(days), 1), last_day)
+    held = closes.select(
+        "ticker", (F.col("close") / F.first("close").over(days)).alias("growth"), F.col("trade_date").alias("traded_on"), until.alias("until")
+    )
+    daily = held.select(
+        "ticker", "growth", "traded_on", F.explode(F.sequence("traded_on", "until")).alias("trade_date")
+    ).join(calendar, "trade_date", "left_semi")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(spread - 1)))
+    entries = watchlist_load(lists).select("list_id", "ticker").distinct()
+    dealt = entries.withColumn("part", F.pmod(F.xxhash64("list_id"), F.lit(spread)).cast("int"))
+    return dealt.join(daily.withColumn("part", parts), ["ticker", "part"]).groupBy("list_id", "trade_date").agg(
+        F.count("*").alias("n_tickers"),
+        F.count_if(F.col("traded_on") == F.col("trade_date")).alias("n_traded"),
+        (F.avg("growth") * 100).alias("value"),
+    )

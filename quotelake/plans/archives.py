@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotelake import sinks
-from quotelake.operators.parse import parse_daily_bars
+from quotelake.operators.parse import normalize_csv_bars, parse_daily_bars
 from quotelake.sources import archives as A
 from quotelake.sources.tables import scan_delimited
 
@@ -65,6 +65,17 @@ def run_ingest_daily_bars(archives: DataFrame, out_dir: str, as_coded: bool = Fa
     return bars.sparkSession.read.parquet(f"{out_dir}/bars")
 
 
+def run_ingest_csv_bars(archives: DataFrame, out_dir: str) -> DataFrame:
+    """The bar files of all archives as one typed table ``bars``; data members
+    that are no bar files or unreadable, and unreadable archives, in ``skipped``."""
+    spark = archives.sparkSession
+    sinks.write_parquet(A.bar_file_rows(archives), f"{out_dir}/rows")
+    rows = spark.read.parquet(f"{out_dir}/rows")
+    sinks.write_parquet(normalize_csv_bars(rows.where("error IS NULL"), carry=("archive", "member")), f"{out_dir}/bars")
+    sinks.write_parquet(rows.where("error IS NOT NULL").select("archive", "member", "error"), f"{out_dir}/skipped")
+    return spark.read.parquet(f"{out_dir}/bars")
+
+
 def _safe(text: str) -> str:
     cleaned = re.sub(r"[^A-Za-z0-9._-]", "_", text).strip(".")
     return cleaned or "_"

@@ -380,8 +380,11 @@ def _archives(spark: SparkSession, d: str) -> DataFrame:
 
 
 def scan_zip_lines(spark: SparkSession, d: str) -> DataFrame:
-    """Lines of each archive's first text member."""
-    return A.scan_zip_lines(_archives(spark, d))
+    """Lines of each archive's first text member; the written table also names
+    archives and members that cannot be read."""
+    store = f"{work_dir(spark, 'scan_zip_lines')}/lines"
+    write_parquet(A.zip_text_lines(_archives(spark, d)), store)
+    return spark.read.parquet(store).where("error IS NULL").drop("error")
 
 
 def expand_archives(spark: SparkSession, d: str) -> DataFrame:
@@ -429,6 +432,11 @@ def ingest_daily_bars_as_coded(spark: SparkSession, d: str) -> DataFrame:
     return Z.run_ingest_daily_bars(_archives(spark, d), work_dir(spark, "ingest_daily_bars_as_coded"), as_coded=True)
 
 
+def ingest_csv_bars(spark: SparkSession, d: str) -> DataFrame:
+    """Delimited bar files of all archives as one typed table of daily bars."""
+    return Z.run_ingest_csv_bars(_archives(spark, d), work_dir(spark, "ingest_csv_bars"))
+
+
 # --------------------------------------------------- ingest and maintenance
 
 def ingest_quote_lines(spark: SparkSession, d: str) -> DataFrame:
@@ -496,3 +504,14 @@ def rebuild_watchlists(spark: SparkSession, d: str) -> DataFrame:
     store = f"{work_dir(spark, 'rebuild_watchlists')}/documents"
     W.rebuild_watchlists(read_table(spark, d, "watchlist_requests")).write.json(store)
     return read_watchlist_documents(spark, store)
+
+
+def quote_history(spark: SparkSession, d: str) -> DataFrame:
+    """Every version of each daily quote with the time it was valid."""
+    return I.quote_history(_lines(spark, d))
+
+
+def watchlist_value_history(spark: SparkSession, d: str) -> DataFrame:
+    """Value of every stored watchlist per trading day, 100 at its start."""
+    ensure_checkpoint_dir(spark)
+    return W.watchlist_value_history(read_table(spark, d, "watchlists"), I.merge_quote_corrections(_lines(spark, d)))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake import sinks
@@ -131,6 +131,26 @@ def run_merge_quote_corrections(spark: SparkSession, lines: DataFrame, root: str
     return latest_per_key(spark.read.parquet(table).select(*CURATED_COLUMNS))
 
 
+QUOTED_VALUES = ("open_price", "high_price", "low_price", "close_price", "trades", "quantity", "turnover")
+
+
+def quote_history(lines: DataFrame) -> DataFrame:
+    """Every version of each daily quote with the time it was valid.
+
+    A load that changes a quoted value opens a version; a repeated delivery
+    does not.  A key's window holds one row per load of that day.
+    """
+    typed, _ = split_valid_quotes(lines)
+    values = F.struct(*QUOTED_VALUES)
+    loads = typed.groupBy(*CURATED_KEY, "loaded_at").agg(F.max_by(values, F.struct("file_name", "line_no")).alias("v"))
+    by_load = Window.partitionBy(*CURATED_KEY).orderBy("loaded_at")
+    opened = loads.withColumn("before", F.lag("v").over(by_load)).where(~F.col("v").eqNullSafe(F.col("before")))
+    return opened.select(
+        *CURATED_KEY, F.row_number().over(by_load).cast("bigint").alias("version"), "v.*",
+        F.col("loaded_at").alias("valid_from"), F.lead("loaded_at").over(by_load).alias("valid_to"),
+    )
+
+
 # ------------------------------------------------- incremental ticker stats
 
 def ticker_partials(complete: DataFrame) -> DataFrame:

@@ -584,3 +584,36 @@ SELECT ticker, market_type, n_days, volatility_pct, worst * 100 AS max_drawdown_
   CASE WHEN worst > 0 THEN trough END AS trough_date
 FROM u
 """
+
+_QUOTED = "open_price, high_price, low_price, close_price, trades, quantity, turnover"
+
+QUOTE_HISTORY_SQL = f"""
+WITH loads AS (
+  SELECT ticker, market_type, trade_date, loaded_at, {_QUOTED}, CAST(row({_QUOTED}) AS VARCHAR) AS quoted
+  FROM ({_parsed(_VALID_LINES)}) p
+  QUALIFY row_number() OVER (PARTITION BY ticker, market_type, trade_date, loaded_at ORDER BY file_name DESC, line_no DESC) = 1
+), opened AS (
+  SELECT * FROM loads
+  QUALIFY lag(quoted) OVER (PARTITION BY ticker, market_type, trade_date ORDER BY loaded_at) IS DISTINCT FROM quoted
+)
+SELECT ticker, market_type, trade_date, row_number() OVER w AS version, {_QUOTED},
+  loaded_at AS valid_from, lead(loaded_at) OVER w AS valid_to
+FROM opened WINDOW w AS (PARTITION BY ticker, market_type, trade_date ORDER BY loaded_at)
+"""
+
+WATCHLIST_VALUE_HISTORY_SQL = f"""
+WITH closes AS (
+  SELECT ticker, trade_date, CAST(arg_min(close_price, market_type) AS DOUBLE) AS price
+  FROM ({MERGE_QUOTE_CORRECTIONS_SQL}) m WHERE close_price > 0 GROUP BY ALL
+), starts AS (
+  SELECT ticker, min(trade_date) AS start, arg_min(price, trade_date) AS start_price FROM closes GROUP BY ALL
+), days AS (
+  SELECT s.*, c.trade_date FROM starts s JOIN (SELECT DISTINCT trade_date FROM closes) c ON c.trade_date >= s.start
+), held AS (
+  SELECT d.ticker, d.trade_date, c.trade_date = d.trade_date AS traded, c.price / d.start_price AS growth
+  FROM days d ASOF JOIN closes c ON c.ticker = d.ticker AND c.trade_date <= d.trade_date
+)
+SELECT list_id, trade_date, count(*) AS n_tickers, count(*) FILTER (WHERE traded) AS n_traded, 100 * avg(growth) AS value
+FROM (SELECT DISTINCT list_id, ticker FROM ({WATCHLIST_LOAD_SQL}) w) e JOIN held USING (ticker)
+GROUP BY ALL
+"""

@@ -14,7 +14,9 @@ written to storage is keyed by a hash of ``archive!member``.
 from __future__ import annotations
 
 import bz2
+import csv
 import io
+import itertools
 import re
 import sys
 import zipfile
@@ -279,6 +281,61 @@ def zip_line_errors(archives: DataFrame) -> DataFrame:
     return zip_text_lines(archives).where(F.col("error").isNotNull()).select("archive", "member", "error")
 
 
+# ------------------------------------------------------------------ bar files
+
+BAR_COLUMNS = ("data", "bdi", "ticker", "abertura", "maxima", "minima", "preco_fechamento", "volume")
+BAR_ROW_SCHEMA = "archive string, member string, error string, " + ", ".join(f"{c} string" for c in BAR_COLUMNS)
+_LONE_CR = re.compile("\r(?!\n)")
+_CR_MARK = "\ue000"  # private-use character: a lone CR is text here, but ends a row for the csv module
+
+
+def _records(text: str, delimiter: str) -> Iterator[list[str]]:
+    rows = csv.reader(io.StringIO(_LONE_CR.sub(_CR_MARK, text), newline="\n"), delimiter=delimiter)
+    return ([field.replace(_CR_MARK, "\r") for field in row] for row in rows if row)
+
+
+def _bar_places(text: str) -> tuple[str, list[int]] | None:
+    """The delimiter under which the header names every bar column, and where."""
+    header = text.split("\n", 1)[0].removesuffix("\r")
+    for delimiter in DELIMITERS:
+        names = [name.lower() for name in next(_records(header, delimiter), [])]
+        if set(BAR_COLUMNS) <= set(names):
+            return delimiter, [names.index(c) for c in BAR_COLUMNS]
+    return None
+
+
+def _bar_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    csv.field_size_limit(1 << 30)  # fields may be as long as a member
+    columns = ["archive", "member", "error", *BAR_COLUMNS]
+    for pdf in batches:
+        for archive, member, content, error in zip(pdf["archive"], pdf["member"], pdf["content"], pdf["error"]):
+            if content is None:
+                yield pd.DataFrame([[archive, member, error] + [None] * len(BAR_COLUMNS)], columns=columns)
+                continue
+            try:
+                text = bytes(content).decode("utf-8")
+            except UnicodeDecodeError:
+                text = bytes(content).decode("iso-8859-1")
+            found = _bar_places(text)
+            if found is None:
+                yield pd.DataFrame([[archive, member, "no bar file"] + [None] * len(BAR_COLUMNS)], columns=columns)
+                continue
+            delimiter, places = found
+            records = itertools.islice(_records(text, delimiter), 1, None)
+            while chunk := list(itertools.islice(records, LINE_BATCH)):
+                yield pd.DataFrame(
+                    [[archive, member, None] + [r[i] or None if i < len(r) else None for i in places] for r in chunk], columns=columns
+                )
+
+
+def bar_file_rows(archives: DataFrame) -> DataFrame:
+    """Text rows of every delimited bar file in the archives, whatever its
+    delimiter and column order.  Members and archives that are unreadable or
+    no bar files have one row with an ``error``."""
+    members = archive_members(archives).where(F.col("member").isNull() | F.col("member").rlike(DATA_MEMBER))
+    return members.mapInPandas(_bar_rows, BAR_ROW_SCHEMA)
+
+
 # ------------------------------------------------------------------ profiling
 
 def encoding_of(content: Column | str, size: Column | str) -> Column:

@@ -416,3 +416,40 @@ def test_saved_watchlists_read_back(spark, scratch_dir):
     saved = as_set(run_watchlist_update(lists, reqs, f"{scratch_dir}/wl"))
     loaded = as_set(read_watchlist_documents(spark, f"{scratch_dir}/wl/documents"))
     assert [(lid, list(t)) for lid, t in loaded] == [(lid, list(t)) for lid, t in saved]
+
+
+def test_bar_files_of_any_delimiter_and_column_order(spark, scratch_dir):
+    from quotelake.plans.archives import run_ingest_csv_bars
+
+    names = "data,bdi,ticker,abertura,maxima,minima,preco_fechamento,volume"
+    members = {
+        "in/a.csv": f"{names}\r\n20240102,02,\"AB,\"\"C\",100,200,50,150,7\r\n\r\n20240230,,X\n".encode(),
+        "b.CSV": b"VOLUME;note;ticker;data;bdi;abertura;maxima;minima;preco_fechamento\n7;\xe9\n".replace(b"\xe9", b"\xe9;\"c\nd\";20240102;02;1;2;3;4"),
+        "empty.csv": b"", "other.txt": b"00HEADER\n", "skip.md": names.encode(),
+    }
+    content = make_zip(members)
+    rows = [("a.zip", dt.datetime(2024, 1, 1), len(content), content), ("cut.zip", dt.datetime(2024, 1, 1), 20, content[:20])]
+    archives = spark.createDataFrame(rows, "path string, modificationTime timestamp, length bigint, content binary")
+    day = dt.date(2024, 1, 2)
+    got = {r.ticker: tuple(r)[1:] for r in run_ingest_csv_bars(archives, f"{scratch_dir}/bars").collect()}
+    assert got == {
+        'AB,"C': ("in/a.csv", day, "02", 'AB,"C', 1.0, 2.0, 0.5, 1.5, 7.0),
+        "X": ("in/a.csv", None, None, "X", None, None, None, None, None),
+        "c\nd": ("b.CSV", day, "02", "c\nd", 0.01, 0.02, 0.03, 0.04, 7.0),
+    }
+    skipped = {(r.archive, r.member) for r in spark.read.parquet(f"{scratch_dir}/bars/skipped").collect()}
+    assert skipped == {("a.zip", "empty.csv"), ("a.zip", "other.txt"), ("cut.zip", None)}
+
+
+def test_comparing_sources_either_way_round(spark):
+    from quotelake.plans.reports import compare_sources
+    from quotelake.sources.lines import archived_lines
+
+    stored = read_table(spark, tables(), "quote_lines")
+    landed = archived_lines(read_table(spark, tables(), "zip_archives"))
+    deltas = ("delta_return", "delta_volume", "delta_days")
+    there = {r.ticker: [r[c] for c in deltas] for r in compare_sources(stored, landed, "a", "b", min_days=1).collect()}
+    back = {r.ticker: [r[c] for c in deltas] for r in compare_sources(landed, stored, "b", "a", min_days=1).collect()}
+    assert there and back == {t: [None if x is None else -x for x in row] for t, row in there.items()}
+    with pytest.raises(ValueError):
+        compare_sources(stored, landed, "Old", "old")
