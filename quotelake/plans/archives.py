@@ -1,43 +1,22 @@
 """Jobs over landed ZIP archives: bar ingest and per-member conversion.
 
-``convert_archives`` turns every delimited member into its own Parquet
-table.  Members have different schemas, so each needs its own CSV read and
-write; everything else is one Spark pass:
-
-1. one ``mapInPandas`` pass unzips all archives and the manifest (names,
-   sizes, encoding, delimiter, stem, collisions) is computed with Spark
-   expressions;
-2. the decoded text of every convertible member is staged as text files
-   partitioned by a hash of ``archive!member`` (never by the raw name);
-3. only the manifest (one row per member) comes to the driver, which submits
-   one CSV-read-and-write per member from a small thread pool.
+``convert_archives`` turns every delimited member into its own Parquet table.
+One pass unzips all archives and stages the text of each member under a hash
+of its name.  Members with the same header and delimiter form a layout, which
+a single CSV read and write handles, so the number of Spark jobs follows the
+number of file formats and not that of files.
 """
 
 from __future__ import annotations
 
-import hashlib
-import re
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quotelake import sinks
 from quotelake.operators.parse import normalize_csv_bars, parse_daily_bars
 from quotelake.sources import archives as A
 from quotelake.sources.tables import scan_delimited
 
-STATUS_SCHEMA = T.StructType([
-    T.StructField("archive", T.StringType()),
-    T.StructField("member", T.StringType()),
-    T.StructField("stem", T.StringType()),
-    T.StructField("encoding", T.StringType()),
-    T.StructField("delimiter", T.StringType()),
-    T.StructField("n_rows", T.LongType()),
-    T.StructField("status", T.StringType()),
-])
-
 BAR_OUTPUT = ("archive", "data", "bdi", "ticker", "abertura", "maxima", "minima", "preco_fechamento", "volume")
 
 
@@ -76,26 +55,6 @@ def run_ingest_csv_bars(archives: DataFrame, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/bars")
 
 
-def _safe(text: str) -> str:
-    cleaned = re.sub(r"[^A-Za-z0-9._-]", "_", text).strip(".")
-    return cleaned or "_"
-
-
-def archive_key(archive: str) -> str:
-    """A storage-safe folder name for an archive path."""
-    base = archive.rstrip("/").rsplit("/", 1)[-1]
-    return f"{_safe(base)}-{hashlib.sha1(archive.encode('utf-8')).hexdigest()[:10]}"
-
-
-def table_key(stem: str) -> str:
-    """A storage-safe name for a member's table; different stems never share one."""
-    return f"{_safe(stem)}-{hashlib.sha1(stem.encode('utf-8')).hexdigest()[:8]}"
-
-
-def member_key(archive: str, member: str) -> str:
-    return hashlib.sha1(f"{archive}!{member}".encode("utf-8")).hexdigest()[:20]
-
-
 def member_manifest(archives: DataFrame) -> DataFrame:
     """Status-ready rows: data members with stem, encoding, delimiter and
     collision flag; members of archives without data; unreadable archives."""
@@ -132,82 +91,95 @@ def member_manifest(archives: DataFrame) -> DataFrame:
     return rows.unionByName(unreadable)
 
 
-def stage_members(manifest: DataFrame, staging: str) -> None:
-    """Decoded text of every profiled data member, one folder per member key."""
-    key_udf = F.sha1(F.concat(F.col("archive"), F.lit("!"), F.col("member"))).substr(1, 20)
-    text = F.when(F.col("encoding") == "UTF-8", F.decode("content", "UTF-8")).otherwise(
-        F.decode("content", "ISO-8859-1")
-    )
-    (
-        manifest.where(F.col("status").isin("ok", "collision"))
-        .select(key_udf.alias("member_key"), text.alias("value"))
-        .write.mode("overwrite").partitionBy("member_key").text(staging)
+MEMBER_KEY = "_member_key"
+
+
+def _folder_name(name: str, text: str) -> Column:
+    """A storage-safe name for ``text``; different texts never share one."""
+    c = F.col(text)
+    return F.concat(F.regexp_replace(c, "[^A-Za-z0-9_-]", "_"), F.lit("-"), F.sha1(c).substr(1, 10)).alias(name)
+
+
+def stage_members(archives: DataFrame, work: str) -> DataFrame:
+    """The manifest with each readable data member's layout; the members' text
+    lies under ``<work>/text``, one folder per layout and member.
+
+    A header without the delimiter names no columns: all such members share
+    the layout of plain records.
+    """
+    spark = archives.sparkSession
+    text = F.when(F.col("encoding") == "UTF-8", F.decode("content", "UTF-8")).otherwise(F.decode("content", "ISO-8859-1"))
+    header = F.rtrim(F.substring_index("text", "\n", 1), F.lit("\r"))
+    members = (
+        member_manifest(archives)
+        .withColumn("text", F.when(F.col("status").isin("ok", "collision"), text)).drop("content")
+        .withColumn("header", F.when(F.contains(header, F.col("delimiter")), header).otherwise(F.lit("")))
+        .withColumn("layout", F.when(F.col("text").isNotNull(), F.concat(F.lit("l"), F.sha1(F.concat("delimiter", "header")))))
+        .withColumn(MEMBER_KEY, F.concat(F.lit("m"), F.sha1(F.concat("archive", F.lit("!"), "member"))))
     )
+    sinks.write_parquet(members, f"{work}/members")
+    staged = spark.read.parquet(f"{work}/members")
+    texts = staged.where("layout IS NOT NULL").select("layout", MEMBER_KEY, F.col("text").alias("value"))
+    texts.write.mode("overwrite").partitionBy("layout", MEMBER_KEY).text(f"{work}/text")
+    return staged.drop("text")
 
 
-def convert_archives(spark: SparkSession, archives: DataFrame, out_dir: str, threads: int = 8) -> DataFrame:
-    """Convert every delimited member to ``<out_dir>/<archive key>/<stem key>``.
+def layout_rows(members: DataFrame, work: str) -> dict[str, DataFrame]:
+    """The rows of all staged members by layout, with the member's key."""
+    spark = members.sparkSession
+    layouts = members.where("layout IS NOT NULL").select("layout", "delimiter", "header").distinct().collect()
+    return {
+        x.layout: scan_delimited(spark, f"{work}/text/layout={x.layout}", x.delimiter, schema=None if x.header else "record string")
+        for x in layouts
+    }
+
+
+def _row_counts(rows: dict[str, DataFrame], members: DataFrame) -> DataFrame:
+    """Records of each member that has any."""
+    counts = members.select(MEMBER_KEY, F.lit(0).cast("bigint").alias("n")).limit(0)
+    for table in rows.values():
+        counts = counts.unionByName(table.groupBy(MEMBER_KEY).agg(F.count("*").alias("n")))
+    return counts
+
+
+def convert_archives(archives: DataFrame, out_dir: str) -> DataFrame:
+    """Convert every delimited member to its own table
+    ``<out_dir>/tables/<layout>/_archive=<name>/_table=<stem>``.
 
     Returns one status row per member: ``ok``, ``collision`` (members of one
     archive sharing a stem are all left unwritten), ``failed``, ``no_data``
-    (archives without data members) or ``unreadable``.  One failure never
-    stops the rest.
+    (archives without data members) or ``unreadable``.
     """
-    manifest = member_manifest(archives).persist()
-    staging = f"{out_dir}/_staging"
-    stage_members(manifest, staging)
-    rows = manifest.select("archive", "member", "member_index", "stem", "encoding", "delimiter", "status").collect()
-    manifest.unpersist()
-
-    def convert(row) -> dict:
-        out = {"archive": row.archive, "member": row.member, "stem": row.stem, "encoding": row.encoding,
-               "delimiter": row.delimiter, "n_rows": None, "status": row.status}
-        if row.status not in ("ok", "collision"):
-            return out
-        try:
-            path = f"{staging}/member_key={member_key(row.archive, row.member)}"
-            df = scan_delimited(spark, path, sep=row.delimiter, encoding="UTF-8")
-            if row.status == "ok":
-                target = f"{out_dir}/{archive_key(row.archive)}/{table_key(row.stem)}"
-                sinks.write_parquet(df, target)
-                out["n_rows"] = spark.read.parquet(target).count()
-            else:
-                out["n_rows"] = df.count()
-        except Exception:  # one member failing does not stop the others
-            out["status"] = "failed"
-        return out
-
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        results = list(pool.map(convert, rows))
-    return spark.createDataFrame(results, STATUS_SCHEMA)
-
-
-def delimited_schemas(spark: SparkSession, archives: DataFrame, work: str, threads: int = 8) -> DataFrame:
-    """Each delimited member read with its profiled delimiter and encoding,
-    column types inferred from the data: one row per member column.  A member
-    that cannot be read has one row with an ``error``."""
-    manifest = member_manifest(archives).persist()
-    staging = f"{work}/_staging"
-    stage_members(manifest, staging)
-    rows = manifest.where(F.col("status").isin("ok", "collision", "failed")).select(
-        "archive", "member", "encoding", "delimiter", "status"
-    ).collect()
-    manifest.unpersist()
-
-    def read(row):
-        if row.status == "failed":
-            return [(row.archive, row.member, row.encoding, row.delimiter, None, None, None, None, "unreadable member")]
-        path = f"{staging}/member_key={member_key(row.archive, row.member)}"
-        try:
-            df = scan_delimited(spark, path, sep=row.delimiter, encoding="UTF-8")
-            n = df.count()
-            return [(row.archive, row.member, row.encoding, row.delimiter, i + 1, f.name,
-                     f.dataType.simpleString(), n, None) for i, f in enumerate(df.schema.fields)]
-        except Exception as exc:
-            return [(row.archive, row.member, row.encoding, row.delimiter, None, None, None, None, f"{type(exc).__name__}: {exc}"[:500])]
-
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        out = [r for rs in pool.map(read, rows) for r in rs]
-    schema = ("archive string, member string, encoding string, delimiter string, "
-              "column_index int, column_name string, data_type string, n_rows bigint, error string")
-    return spark.createDataFrame(out, schema)
+    members = stage_members(archives, out_dir)
+    targets = members.where("status = 'ok'").select(MEMBER_KEY, _folder_name("archive", "archive"), _folder_name("table", "stem"))
+    rows = layout_rows(members, out_dir)
+    for layout, table in rows.items():
+        own = table.select(F.struct(*[c for c in table.columns if c != MEMBER_KEY]).alias("row"), MEMBER_KEY)
+        placed = own.join(targets, MEMBER_KEY).select("row.*", F.col("archive").alias("_archive"), F.col("table").alias("_table"))
+        sinks.write_parquet(placed, f"{out_dir}/tables/{layout}", ["_archive", "_table"])
+    n_rows = F.when(F.col("layout").isNotNull(), F.coalesce("n", F.lit(0).cast("bigint"))).alias("n_rows")
+    status = members.join(_row_counts(rows, members), MEMBER_KEY, "left").select(
+        "archive", "member", "stem", "encoding", "delimiter", n_rows, "status"
+    )
+    sinks.write_parquet(status, f"{out_dir}/status")
+    return archives.sparkSession.read.parquet(f"{out_dir}/status")
+
+
+def delimited_schemas(archives: DataFrame, work: str) -> DataFrame:
+    """Each delimited member read with its profiled delimiter and encoding:
+    one row per member column, with the type inferred from all members of the
+    same layout.  A member that cannot be read has one row with an ``error``."""
+    members = stage_members(archives, work)
+    rows = layout_rows(members, work)
+    columns = [
+        (layout, i + 1, f.name, f.dataType.simpleString())
+        for layout, table in rows.items() for i, f in enumerate(table.drop(MEMBER_KEY).schema)
+    ]
+    schema = archives.sparkSession.createDataFrame(columns, "layout string, column_index int, column_name string, data_type string")
+    listed = members.where("status IN ('ok', 'collision', 'failed')").join(schema, "layout", "left")
+    readable = F.col("layout").isNotNull()
+    return listed.join(_row_counts(rows, members), MEMBER_KEY, "left").select(
+        "archive", "member", "encoding", "delimiter", "column_index", "column_name", "data_type",
+        F.when(readable, F.coalesce("n", F.lit(0).cast("bigint"))).alias("n_rows"),
+        F.when(~readable, F.lit("unreadable member")).alias("error"),
+    )

@@ -409,7 +409,7 @@ def profile_delimiter(spark: SparkSession, d: str) -> DataFrame:
 
 def scan_delimited(spark: SparkSession, d: str) -> DataFrame:
     """Inferred schema (one row per member column) of every delimited member."""
-    return Z.delimited_schemas(spark, _archives(spark, d), work_dir(spark, "scan_delimited"))
+    return Z.delimited_schemas(_archives(spark, d), work_dir(spark, "scan_delimited"))
 
 
 def scan_lines(spark: SparkSession, d: str) -> DataFrame:
@@ -419,7 +419,7 @@ def scan_lines(spark: SparkSession, d: str) -> DataFrame:
 
 def convert_archives(spark: SparkSession, d: str) -> DataFrame:
     """Every delimited member written as its own Parquet table; one status row per member."""
-    return Z.convert_archives(spark, _archives(spark, d), work_dir(spark, "convert_archives"))
+    return Z.convert_archives(_archives(spark, d), work_dir(spark, "convert_archives"))
 
 
 def ingest_daily_bars(spark: SparkSession, d: str) -> DataFrame:

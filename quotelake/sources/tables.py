@@ -64,14 +64,15 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", True).option("inferSchema", False).csv(path)
 
 
-def scan_delimited(spark: SparkSession, path: str, sep: str = ",", encoding: str = "UTF-8") -> DataFrame:
-    """Delimited text with a header, inferring column types from the data.
+def scan_delimited(spark: SparkSession, path: str, sep: str = ",", encoding: str = "UTF-8", schema: str | None = None) -> DataFrame:
+    """Delimited text with a header, inferring column types from the data
+    unless a ``schema`` is given.
 
     Fields may be quoted with '"' and a quote inside is doubled.
     """
+    reader = spark.read.schema(schema) if schema else spark.read.option("inferSchema", True)
     return (
-        spark.read.option("header", True)
-        .option("inferSchema", True)
+        reader.option("header", True)
         .option("sep", sep)
         .option("encoding", encoding)
         .option("quote", '"')

@@ -124,7 +124,7 @@ def test_members_profiles_and_conversion(spark, archives, scratch_dir):
     assert enc["l.csv"] == "ISO-8859-1" and enc["one/p.csv"] == "UTF-8"
     delim = {r.member: r.delimiter for r in A.profile_delimiter(archives).collect()}
     assert delim["two/p.csv"] == "|" and delim["l.csv"] == ";" and delim["one/p.csv"] == ","
-    status = {(r.archive, r.member): (r.status, r.n_rows) for r in convert_archives(spark, archives, scratch_dir).collect()}
+    status = {(r.archive, r.member): (r.status, r.n_rows) for r in convert_archives(archives, scratch_dir).collect()}
     assert status[("b.ZIP", "one/p.csv")] == ("collision", 1)
     assert status[("b.ZIP", "l.csv")] == ("ok", 1)
     assert status[("c.zip", "notes.md")] == ("no_data", None)

@@ -73,5 +73,7 @@ def test_lzma_members_are_expanded(spark):
 
 def test_similar_member_names_keep_their_own_tables(spark, scratch_dir):
     table = archives(spark, {"a b.csv": b"x,y\n1,2\n", "a_b.csv": b"x,y\n3,4\n5,6\n"})
-    found = convert_archives(spark, table, scratch_dir).collect()
+    found = convert_archives(table, scratch_dir).collect()
     assert {r["member"]: (r["status"], r["n_rows"]) for r in found} == {"a b.csv": ("ok", 1), "a_b.csv": ("ok", 2)}
+    written = spark.read.parquet(f"{scratch_dir}/tables/*")  # one format, so one folder of two tables
+    assert sorted(r["count"] for r in written.groupBy("_table").count().collect()) == [1, 2]
