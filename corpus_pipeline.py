@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quotelake.llm.decontamination import match_benchmark
 from quotelake.llm.mixing import mix_sources
-from quotelake.llm.neardup import near_duplicates
+from quotelake.llm.neardup import document_key, near_duplicates
 from quotelake.llm.queries import SHARDS, TOXIC
 from quotelake.llm.sharding import assign_shards
 from quotelake.llm.staging import staged
@@ -27,9 +27,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near-duplicates, that with the smallest id."""
-    copies = near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each class of near-duplicates, with the class's smallest id.
+
+    Repeated rows are merged before the join, so that none of them is hot.
+    """
+    kept = near_duplicates(docs).where("kept").select("key")
+    distinct = docs.select(F.struct("*").alias("row"), document_key().alias("key")).dropDuplicates(["key"])
+    return distinct.join(kept, "key", "left_semi").select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -173,38 +173,48 @@ def _compare(batch: pd.DataFrame, similarity: float) -> pd.DataFrame:
     return pd.concat(out)
 
 
+def document_key() -> Column:
+    """The same for rows that repeat both ``doc_id`` and ``text`` (either may
+    be null), and different for all others."""
+    return F.xxhash64("doc_id", "text", F.col("doc_id").isNull(), F.col("text").isNull())
+
+
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``(doc_id, class_id, kept)`` per document.
+    """``(doc_id, key, class_id, kept)`` per row, with its ``document_key``.
 
     Documents whose bags have a weighted Jaccard similarity of at least
-    ``similarity``, directly or through others, share ``class_id``, the
-    smallest id among them, and only that document is ``kept``.  Texts with
-    the same words are equal; a text of fewer than five words is one shingle.
+    ``similarity``, directly or through others, form a class.  Texts with the
+    same words are equal; a text of fewer than five words is one shingle.
     Texts without any word are alike only when equal character by character,
-    and null texts are alike with nothing.  ``doc_id`` must not be null; rows
-    that repeat an id share its class.
+    and null texts are alike only in rows that repeat an id.
+
+    Exactly one row of each class is ``kept``, one with the smallest id, which
+    is also the ``class_id``.  A class without any id has a key for it.  Ids may
+    repeat or be null: every row is judged by its own text.
     """
     text = F.col("text")
-    sketch = documents.select("doc_id", _sketch(text).alias("s"), F.xxhash64(text).alias("exact"), text.isNull().alias("missing"))
+    sketch = documents.select("doc_id", document_key().alias("key"), _sketch(text).alias("s"), F.xxhash64(text).alias("exact"), text.isNull().alias("missing"))
     copies = staged(
         sketch.select(
-            "doc_id", "s.bands",
-            "s.shingles",
-            F.when(F.col("missing"), F.struct(F.lit(-1).alias("kind"), F.col("doc_id").alias("hash")))
+            F.monotonically_increasing_id().alias("row"), "doc_id", "key", "s.bands", "s.shingles",
+            F.when(F.col("missing"), F.struct(F.lit(-1).alias("kind"), F.col("key").alias("hash")))
             .when(F.col("s.shingles") == 0, F.struct(F.lit(0).alias("kind"), F.col("exact").alias("hash")))
             .otherwise(F.struct(F.lit(1).alias("kind"), F.col("s.words").alias("hash"))).alias("content"),
         ),
         "sketches",
     )
-    leaders = staged(copies.groupBy("content").agg(F.min("doc_id").alias("leader")), "copies")
-    texts = copies.join(leaders, "content").where("doc_id = leader AND shingles > 0").select("doc_id", "shingles", "bands")
-    members = staged(texts.dropDuplicates(["doc_id"]).select("doc_id", F.explode("bands").alias("band")), "bands")
-    buckets = members.groupBy("band").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most").select("band", "least")
-    families = staged(components(members.join(buckets, "band").select(F.col("doc_id").alias("a"), F.col("least").alias("b"))), "families")
-    links = _family_links(documents, families, copies.select("doc_id", "shingles"), similarity)
-    roots = components(links).select(F.col("node").alias("leader"), "component")
-    classes = leaders.join(roots, "leader", "left").select("content", F.coalesce("component", "leader").alias("class_id"))
-    return copies.join(classes, "content").select("doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row", "key", "shingles")).alias("first")
+    leaders = staged(copies.groupBy("content").agg(first).select("content", "first.*"), "copies")
+    texts = copies.where("shingles > 0").join(leaders.select("row"), "row", "left_semi")
+    members = staged(texts.select("key", F.explode("bands").alias("band")), "bands")
+    buckets = members.groupBy("band").agg(F.min("key").alias("least"), F.max("key").alias("most")).where("least < most").select("band", "least")
+    families = staged(components(members.join(buckets, "band").select(F.col("key").alias("a"), F.col("least").alias("b"))), "families")
+    links = _family_links(documents.select(document_key().alias("key"), "text"), families, leaders.select("key", "shingles"), similarity)
+    roots = components(links).select(F.col("node").alias("key"), "component")
+    grouped = staged(leaders.join(roots, "key", "left").withColumn("component", F.coalesce("component", "key")), "classes")
+    firsts = grouped.groupBy("component").agg(first).select("component", F.coalesce("first.doc_id", "first.key").alias("class_id"), F.col("first.row").alias("first_row"))
+    classes = grouped.select("content", "component").join(firsts, "component")
+    return copies.join(classes, "content").select("doc_id", "key", "class_id", (F.col("row") == F.col("first_row")).alias("kept"))
 
 
 def _family_links(documents: DataFrame, families: DataFrame, sizes: DataFrame, similarity: float) -> DataFrame:
@@ -214,15 +224,15 @@ def _family_links(documents: DataFrame, families: DataFrame, sizes: DataFrame, s
     their own; small families share tasks.  Each task returns no more edges
     than it has documents.
     """
-    families = families.withColumnRenamed("node", "doc_id").withColumnRenamed("component", "family")
-    stats = families.join(sizes, "doc_id").groupBy("family").agg(F.count("*").alias("n"), F.sum("shingles").alias("s"))
+    families = families.withColumnRenamed("node", "key").withColumnRenamed("component", "family")
+    stats = families.join(sizes, "key").groupBy("family").agg(F.count("*").alias("n"), F.sum("shingles").alias("s"))
     stats = staged(stats.withColumn("blocks", F.ceil(F.greatest(F.col("n") / BLOCK_DOCUMENTS, F.col("s") / BLOCK_SHINGLES))), "family-sizes")
     bundles = max(1, -(-(stats.where("blocks = 1").agg(F.sum("s")).first()[0] or 0) // BLOCK_SHINGLES)) * 4
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    block = F.pmod(F.xxhash64("key"), F.col("blocks"))
     others = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: F.struct(F.least(k, block).alias("i"), F.greatest(k, block).alias("j")))
     placed = families.join(stats, "family").select(
-        "doc_id", "family", "blocks", F.explode(others).alias("pair"),
-    ).select("doc_id", "family", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("family"), F.lit(bundles))).otherwise(F.xxhash64("family", "pair")).alias("task"), (F.col("blocks") == 1).alias("small"))
-    bags = documents.join(families.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", _elements("text").alias("elements"))
-    met = placed.join(bags, "doc_id").select("small", "task", "family", F.col("doc_id").alias("id"), "elements")
+        "key", "family", "blocks", F.explode(others).alias("pair"),
+    ).select("key", "family", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("family"), F.lit(bundles))).otherwise(F.xxhash64("family", "pair")).alias("task"), (F.col("blocks") == 1).alias("small"))
+    bags = documents.join(families.select("key"), "key", "left_semi").dropDuplicates(["key"]).select("key", _elements("text").alias("elements"))
+    met = placed.join(bags, "key").select("small", "task", "family", F.col("key").alias("id"), "elements")
     return met.groupBy("small", "task").applyInPandas(lambda batch: _compare(batch, similarity), "a long, b long")

@@ -72,7 +72,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Class of near-duplicates of every document, and the one to keep."""
-    return near_duplicates(_table(spark, folder, "documents"))
+    return near_duplicates(_table(spark, folder, "documents")).drop("key")
 
 
 def vector_links(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from quotelake.llm.components import components
 from quotelake.llm.decontamination import match_benchmark, tile
 from quotelake.llm.licenses import scan_licenses
@@ -90,6 +91,16 @@ def test_near_duplicates_of_odd_rows(spark):
     assert near_duplicates(odd.where("false")).count() == 0
 
 
+def test_one_row_of_each_class_stays_when_ids_repeat_or_lack(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(40)) for x in "abcd")
+    rows = [(1, a), (2, a), (2, b), (2, b), (3, c), (3, c + " more"), (None, c), (None, d), (None, d + " more"), (None, d), (4, None), (4, None), (None, None)]
+    table = spark.createDataFrame([(i, t, "web") for i, t in rows], "doc_id long, text string, source string")
+    found = near_duplicates(table).collect()
+    assert len(found) == len(rows) and len({r["key"] for r in found if r["kept"]}) == sum(r["kept"] for r in found) == 6
+    left = [(r["doc_id"], (r["text"] or "-")[0]) for r in drop_near_duplicates(spark, table, "").collect()]
+    assert sorted(left, key=str) == sorted([(1, "a"), (2, "b"), (3, "c"), (None, "d"), (4, "-"), (None, "-")], key=str)
+
+
 def test_vector_links_equal_all_pairs(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(60, 16))
