@@ -17,13 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.staging import bounded_sample
 from quotelake.llm.text import Words, chunks, mix, span_hashes, words_of
 
 BUCKETS = 1 << 16  # hashed features share this many weight rows
 AFFIXES = (2, 3)
 SEGMENT, SEQUENCE = 16, 64  # words: one language's run, and a training sequence
-SAMPLE_CHARS = 20_000  # longer texts teach nothing more and would fill the driver
+SAMPLE_CHARS = 20_000  # the rest of a longer text teaches nothing more and would fill the driver
+LEAST_TEXTS = 50  # of each language, however many there are
 UNKNOWN = "und"
 
 
@@ -146,14 +146,28 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, rate: float = 0.
     return LanguageModel(languages, weights, lexicon, lexicon_weights, transitions)
 
 
+def training_texts(documents: DataFrame, sample_rows: int) -> DataFrame:
+    """Distinct ``(text, lang)`` to learn from, about ``sample_rows`` in all.
+
+    Languages share them evenly, and each has about ``LEAST_TEXTS`` at least or
+    all its texts, so that a rare language is learned too.  Texts are taken by
+    hash, always the same ones.
+    """
+    rows = documents.where("lang IS NOT NULL AND text IS NOT NULL").select(F.substring("text", 1, SAMPLE_CHARS).alias("text"), "lang")
+    found = rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")).collect()
+    each = max(sample_rows // max(len(found), 1), LEAST_TEXTS)
+    limits = documents.sparkSession.createDataFrame([(r["lang"], int((1 << 30) * min(1.0, each / r["texts"]))) for r in found], "lang string, below long")
+    place = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 30))
+    return rows.join(F.broadcast(limits), "lang").where(place < F.col("below")).select("text", "lang").distinct()
+
+
 def fit_languages(documents: DataFrame, sample_rows: int = 1_000) -> LanguageModel:
-    """Learn from up to about ``sample_rows`` texts with a language.
+    """Learn every language of ``documents`` from its ``training_texts``.
 
-    Only ``text`` and ``lang`` are read.  Texts above ``SAMPLE_CHARS``
-    characters are not learned from; they are labelled like all others.
+    Only ``text`` and ``lang`` are read, and of long texts the first
+    ``SAMPLE_CHARS`` characters.
     """
-    rows = documents.select("text", "lang").where(F.col("lang").isNotNull() & (F.length("text") <= SAMPLE_CHARS))
-    sample = bounded_sample(rows, F.col("text"), sample_rows).orderBy("text", "lang").toArrow().to_pydict()
+    sample = training_texts(documents, sample_rows).orderBy("text", "lang").toArrow().to_pydict()
     return train(sample["text"], sample["lang"])
 
 

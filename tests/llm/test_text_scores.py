@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quotelake.llm.language import fit_languages, forward_backward, label_languages, train
+from quotelake.llm.language import fit_languages, forward_backward, label_languages, train, training_texts
 from quotelake.llm.quality import fit_quality, score_quality
 from quotelake.llm.text import word_ngrams, words_of
 from quotelake.llm.toxicity import fit_toxicity, score_toxicity
@@ -71,6 +71,14 @@ def test_languages_of_unseen_texts(corpus):
     assert all(r["lang"] == r["lang_pred"] and 0.5 < r["score"] <= 1 for r in found)
 
 
+def test_rare_languages_are_learned_and_repeated_texts_count_once(spark):
+    rare = [(f"rare words of {i}", f"r{i}") for i in range(6)]
+    rows = [(f"text number {i}", "aa") for i in range(3000)] + [("the same text", "bb")] * 1500 + rare
+    found = training_texts(spark.createDataFrame(rows, "text string, lang string"), 400).collect()
+    assert {r["lang"] for r in found} == {"aa", "bb"} | {lang for _, lang in rare}
+    assert len(found) == len(set(found)) < 120
+
+
 def test_words_of_a_mixed_text_get_their_own_language():
     rng = random.Random(2)
     texts = [made_up(rng, WORDS[lang]) for lang in ("aa", "bb") * 20]
