@@ -1,13 +1,17 @@
 """Find license notices in documents.
 
-The notices' winnowed phrases form an inverted index.  A document that holds
-one is aligned, word by word and within a band around the shared phrase, with
+A few long words of each notice form an inverted index: one more than a text
+may lack, so every text that covers enough of a notice holds one of them.  Such
+a text is aligned, word by word and within a band around the shared word, with
 the notice, which tells how much of it is there and where.
 """
 
 from __future__ import annotations
 
+import bisect
+import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +21,6 @@ from pyspark.sql import functions as F
 from quotelake.llm.phrases import PhraseIndex
 from quotelake.llm.text import chunks, words_of
 
-PHRASE_WORDS, WINDOW = 3, 4
 COVERAGE = 0.8
 KIND = "array<struct<license: string, coverage: double, start: int, stop: int>>"
 
@@ -36,6 +39,29 @@ NOTICES = [
 ]
 
 
+class Notices(NamedTuple):
+    """License names, word hashes of each notice, the index of its anchor
+    words and their places in it."""
+
+    names: list[str]
+    words: list[np.ndarray]
+    index: PhraseIndex
+    places: list[np.ndarray]
+
+
+def index_notices(notices: list[tuple[str, str]], coverage: float) -> Notices:
+    """Anchor each notice at its longest words, which are rare in other texts."""
+    words, places, anchors = [], [], []
+    for _, wording in notices:
+        w = words_of([wording])
+        spare = len(w.hash) - math.ceil(coverage * len(w.hash))
+        place = np.sort(np.argsort(w.start - w.stop, kind="stable")[: spare + 1])
+        words.append(w.hash)
+        places.append(place)
+        anchors.append(" ".join(wording[a:b] for a, b in zip(w.start[place], w.stop[place])))
+    return Notices([name for name, _ in notices], words, PhraseIndex(anchors, 1), places)
+
+
 def align(document: list[int], notice: list[int], shift: int, band: int) -> tuple[int, int, int]:
     """Most words of ``notice`` that ``document`` holds in the same order.
 
@@ -61,35 +87,42 @@ def align(document: list[int], notice: list[int], shift: int, band: int) -> tupl
     return before[width - 1]
 
 
-def find_notices(texts: list[str | None], names: list[str], notices: PhraseIndex, coverage: float) -> Iterator[list[dict]]:
+def find_notices(texts: list[str | None], notices: Notices, coverage: float) -> Iterator[list[dict]]:
     """For each text its notices in order, with character spans."""
+    first_place = np.concatenate([[0], np.cumsum([len(p) for p in notices.places])]).astype(np.int64)
+    all_places = np.concatenate([*notices.places, np.zeros(0, np.int64)])
     for _, part in chunks(texts):
         w = words_of(part)
         out: list[list[dict]] = [[] for _ in part]
-        text, word, notice, place = notices.find(w)
+        text, word, notice, anchor = notices.index.find(w)
+        place = all_places[first_place[notice] + anchor]
         order = np.lexsort((word - place, notice, text))
-        reached: dict[tuple[int, int], int] = {}
+        best: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
         for t, at, i, j in zip(*(x[order].tolist() for x in (text, word, notice, place))):
             wanted = notices.words[i]
-            first, last = int(w.offset[t]), int(w.offset[t + 1])
-            if at < reached.get((t, i), first):
-                continue  # inside a notice already found
             band = max(2, len(wanted) // 8)
-            low = max(first, at - j - band)
-            matched, a, b = align(w.hash[low : min(last, at - j + len(wanted) + band)].tolist(), wanted.tolist(), at - j - low, band)
+            low = max(int(w.offset[t]), at - j - band)
+            matched, a, b = align(w.hash[low : min(int(w.offset[t + 1]), at - j + len(wanted) + band)].tolist(), wanted.tolist(), at - j - low, band)
             if matched >= coverage * len(wanted):
-                origin = int(w.text_stop[t]) - len(part[t]) - 1
-                out[t].append({"license": names[i], "coverage": matched / len(wanted), "start": int(w.start[low + a]) - origin, "stop": int(w.stop[low + b]) - origin})
-                reached[t, i] = low + b + 1
+                best.setdefault((t, i), []).append((matched, low + a, low + b))
+        for (t, i), spans in best.items():
+            origin, taken = int(w.text_stop[t]) - len(part[t]) - 1, []
+            # several anchors find the same notice: the fullest and then tightest span stays
+            for matched, a, b in sorted(set(spans), key=lambda s: (-s[0], s[2] - s[1], s[1])):
+                near = bisect.bisect(taken, (a, b))
+                if (near and taken[near - 1][1] >= a) or (near < len(taken) and taken[near][0] <= b):
+                    continue
+                taken.insert(near, (a, b))
+                out[t].append({"license": notices.names[i], "coverage": matched / len(notices.words[i]), "start": int(w.start[a]) - origin, "stop": int(w.stop[b]) - origin})
         yield from (sorted(found, key=lambda m: (m["start"], m["license"])) for found in out)
 
 
-def _notices(text: Column, names: list[str], notices: PhraseIndex, coverage: float) -> Column:
+def _notices(text: Column, notices: Notices, coverage: float) -> Column:
     kind = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("start", pa.int32()), ("stop", pa.int32())]))
 
     @F.arrow_udf(KIND)
     def found(text: pa.Array) -> pa.Array:
-        return pa.array(list(find_notices(text.to_pylist(), names, notices, coverage)), kind)
+        return pa.array(list(find_notices(text.to_pylist(), notices, coverage)), kind)
 
     return found(text)
 
@@ -97,9 +130,7 @@ def _notices(text: Column, names: list[str], notices: PhraseIndex, coverage: flo
 def scan_licenses(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES, coverage: float = COVERAGE) -> DataFrame:
     """``(row, notices)``: every document row with the license notices in it.
 
-    ``notices`` are pairs of license and wording, of at least ``PHRASE_WORDS``
-    words each.  A notice counts from ``coverage`` of its words on, so small
+    ``notices`` are pairs of license and wording.  A notice counts from ``coverage`` of its words on, so small
     changes of wording do not hide it.  Null and empty texts have none.
     """
-    index = PhraseIndex([wording for _, wording in notices], PHRASE_WORDS, WINDOW)
-    return documents.select(F.struct("*").alias("row"), _notices(documents["text"], [name for name, _ in notices], index, coverage).alias("notices"))
+    return documents.select(F.struct("*").alias("row"), _notices(documents["text"], index_notices(notices, coverage), coverage).alias("notices"))

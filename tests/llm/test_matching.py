@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import drop_near_duplicates
 from quotelake.llm.components import components
 from quotelake.llm.decontamination import match_benchmark, tile
-from quotelake.llm.licenses import scan_licenses
+from quotelake.llm.licenses import NOTICES, find_notices, index_notices, scan_licenses
 from quotelake.llm.neardup import REGISTERS, near_duplicates, signatures
 from quotelake.llm.vectors import near_vectors
 
@@ -164,3 +165,12 @@ def test_license_notices(spark, text, expected):
     table = spark.createDataFrame([(text, 1)], "text string, notices int")
     found = scan_licenses(table).first()["notices"]
     assert [text[n["start"] : n["stop"]] for n in found] == expected
+
+
+def test_notices_with_any_one_word_changed():
+    index = index_notices(NOTICES, 0.8)
+    for name, wording in NOTICES:
+        words = [m.span() for m in re.finditer(r"[^\W_]+", wording)]
+        changed = [f"some text {wording[:a]}other{wording[b:]} and more" for a, b in words]
+        for text, found in zip(changed, find_notices(changed, index, 0.8)):
+            assert (name in {n["license"] for n in found}) == (len(words) >= 5), text
