@@ -1,20 +1,27 @@
 """Each text job applied to a whole folder of tables.
 
 Every function takes the session and the folder that holds ``documents``,
-``labels``, ``pages``, ``benchmark`` and ``embeddings`` as Parquet.
+``labels``, ``pages``, ``benchmark`` and ``embeddings`` as Parquet.  Tokenizer
+files lie in the folder that the environment variable TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm.decontamination import match_benchmark
+from quotelake.llm.infill import fill_in_middle, original_text
 from quotelake.llm.language import fit_languages, label_languages
 from quotelake.llm.licenses import scan_licenses
 from quotelake.llm.mixing import mix_sources
 from quotelake.llm.neardup import near_duplicates
+from quotelake.llm.packing import pack_documents
 from quotelake.llm.quality import fit_quality, score_quality
+from quotelake.llm.resampling import resample
 from quotelake.llm.sharding import assign_shards
 from quotelake.llm.staging import held_out
 from quotelake.llm.toxicity import fit_toxicity, score_toxicity
@@ -97,3 +104,26 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the source mix takes."""
     mixed = mix_sources(_table(spark, folder, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def infill_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle example, and of the text
+    rebuilt from it."""
+    made = fill_in_middle(_table(spark, folder, "documents").select("doc_id", "text"))
+    output, restored = F.col("output"), original_text(F.col("output"), F.col("form"))
+    return made.select(
+        "row.doc_id", F.col("lines").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2(output.cast("binary"), 256).alias("output_sha256"), F.sha2(restored.cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document lies in the training sequences."""
+    tokenizer = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
+    packed = pack_documents(_table(spark, folder, "documents"), tokenizer)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarter of all documents drawn to resemble the benchmark."""
+    return resample(_table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "benchmark"))
