@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from functools import partial
 from heapq import heapify, heappop, heappush
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +27,6 @@ END_ID = 2
 ATTENTION_SPAN = 24_576  # tokens at which attention costs as much as the rest: six times a model width of 4,096
 BLOCK_SEQUENCES = 512  # filled together
 CHUNK_BYTES = 1 << 25  # of text, tokenized together
-MARK = "\x01"
 
 
 class Piece(NamedTuple):
@@ -38,46 +38,54 @@ class Piece(NamedTuple):
     doc_tokens: int
 
 
-def _word_ids(tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of all ``words``, one after another, and where each word ends.
+def _word_ids(tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Token ids of all distinct ``words``, and where each word's ids start
+    and how many they are.
 
-    Many words are encoded as one text with a mark after each.
+    A word of letters alone gives one token with the tokenizer's word-end
+    suffix, so a thousand such words are encoded as one text and told apart
+    afterwards.  Others are encoded one by one.
     """
-    mark = tokenizer.encode(MARK, add_special_tokens=False).ids
-    assert len(mark) == 1, "the tokenizer has no single id for the mark between words"
-    own = {i: tokenizer.encode(w, add_special_tokens=False).ids for i, w in enumerate(words) if MARK in w}
-    runs = []
-    for first in range(0, len(words), 1024):
-        some = ["" if i in own else w for i, w in enumerate(words[first : first + 1024], first)] if own else words[first : first + 1024]
-        runs.append(np.array(tokenizer.encode_batch_fast([f" {MARK} ".join([*some, ""])], add_special_tokens=False)[0].ids, np.uint32))
-    ids = np.concatenate([*runs, np.zeros(0, np.uint32)])
-    marks = np.flatnonzero(ids == mark[0])
-    stop = marks - np.arange(len(marks))
-    ids = np.delete(ids, marks)
-    if own:
-        parts = np.split(ids, stop[:-1])
-        for i, found in own.items():
-            parts[i] = np.array(found, np.uint32)
-        ids, stop = np.concatenate(parts), np.cumsum([len(p) for p in parts])
-    return ids, stop
+    suffix = tokenizer.model.end_of_word_suffix
+    ending = np.zeros(tokenizer.get_vocab_size(), bool)
+    ending[[i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+    letters = pc.match_substring_regex(words, r"^\p{L}+$").to_numpy(zero_copy_only=False)
+    runs, sizes = [], []
+    for kind in (letters, ~letters):
+        some = words.filter(pa.array(kind))
+        for first in range(0, len(some), 1024):
+            part = some.slice(first, 1024).to_pylist()
+            if kind is letters:
+                ids = np.array(tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, np.uint32)
+                size = np.diff(np.flatnonzero(ending[ids]), prepend=-1)
+            if kind is not letters or len(size) != len(part):
+                found = [e.ids for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+                ids, size = np.fromiter(chain(*found), np.uint32), np.fromiter(map(len, found), np.int64)
+            runs.append(ids)
+            sizes.append(size)
+    order = np.concatenate([np.flatnonzero(letters), np.flatnonzero(~letters)])
+    start, size = np.zeros((2, len(words)), np.int64)
+    if len(words):
+        size[order] = np.concatenate(sizes)
+        start[order] = np.cumsum(size[order]) - size[order]
+    return np.concatenate([*runs, np.zeros(0, np.uint32)]), start, size
 
 
 def token_ids(tokenizer, texts: pa.Array) -> list[np.ndarray]:
-    """Token ids of each text, for a tokenizer that splits at white space and
-    drops it.
+    """Token ids of each text, for a tokenizer that splits at white space,
+    drops it and marks word ends.
 
     Words are then encoded alike wherever they stand, so each distinct word of
-    ``texts`` is encoded once.  A word also ends between a letter and one of
-    the punctuation marks that never join it.
+    ``texts`` is encoded once.  A word also ends between a Latin letter and any ASCII
+    punctuation but ``'`` and ``|``, which can join it.
     """
-    spaced = pc.replace_substring_regex(texts, r'([A-Za-z])([.,;:!?)"])', r"\1 \2")
-    words = pc.split_pattern_regex(spaced, "[ \n]")
+    spaced = pc.replace_substring_regex(texts, r"([A-Za-zÀ-ÖØ-öø-ÿ])([!-&(-/:-@\[-`{}~])", r"\1 \2")
+    words = pc.ascii_split_whitespace(spaced)
     offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False))]).astype(np.int64)
     coded = words.flatten().dictionary_encode()
-    ids, stop = _word_ids(tokenizer, coded.dictionary.to_pylist())
-    start = np.concatenate([[0], stop[:-1]]).astype(np.int64)
+    ids, start, size = _word_ids(tokenizer, coded.dictionary)
     at = coded.indices.to_numpy(zero_copy_only=False)
-    size = (stop - start)[at]
+    size = size[at]
     ends = np.concatenate([[0], np.cumsum(size)])
     where = np.repeat(start[at] - ends[:-1], size) + np.arange(ends[-1])
     return np.split(ids[where], ends[offsets[1:-1]]) if len(texts) else []

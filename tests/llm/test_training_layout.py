@@ -77,7 +77,7 @@ def tokenizer(tokenizer_json):
     return Tokenizer.from_str(tokenizer_json)
 
 
-PARTS = st.sampled_from([*"aBé'sz1.,;:!?)\"(|<>-_ \n\t\r\x01İß中😀", "\u0301", "<|endoftext|>", "don't", "e.g.", "'ll"])
+PARTS = st.sampled_from([*"aBé'sz1.,;:!?)\"(|<>-_ \n\t\r\x0b\x0c\x1c\x01İß中😀", "\u0301", "<|endoftext|>", "don't", "e.g.", "'ll"])
 
 
 @given(st.lists(st.lists(PARTS, max_size=40).map("".join), max_size=6))
