@@ -27,6 +27,7 @@ BANDS, BAND_REGISTERS = 25, 6  # a pair at 0.8 shares a band with probability 0.
 REGISTERS = BANDS * BAND_REGISTERS
 SKETCH = T.StructType([T.StructField("words", T.LongType()), T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("shingles", T.LongType())])
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1024, 2_000_000  # compared in one task, at most about
+FILTER_MASKS = 1 << 18
 
 
 def _bags(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -208,8 +209,10 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     texts = copies.where("shingles > 0").join(leaders.select("row"), "row", "left_semi")
     members = staged(texts.select("key", F.explode("bands").alias("band")), "bands")
     buckets = members.groupBy("band").agg(F.min("key").alias("least"), F.max("key").alias("most")).where("least < most").select("band", "least")
-    families = staged(components(members.join(buckets, "band").select(F.col("key").alias("a"), F.col("least").alias("b"))), "families")
+    shared = staged(members.join(buckets, "band").select(F.col("key").alias("a"), F.col("least").alias("b")).distinct(), "shared-bands")
+    families = staged(components(shared), "families")
     links = _family_links(documents.select(document_key().alias("key"), "text"), families, leaders.select("key", "shingles"), similarity)
+    links = staged(links, "family-links")
     roots = components(links).select(F.col("node").alias("key"), "component")
     grouped = staged(leaders.join(roots, "key", "left").withColumn("component", F.coalesce("component", "key")), "classes")
     firsts = grouped.groupBy("component").agg(first).select("component", F.coalesce("first.doc_id", "first.key").alias("class_id"), F.col("first.row").alias("first_row"))
@@ -217,6 +220,18 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     return copies.join(classes, "content").select("doc_id", "key", "class_id", (F.col("row") == F.col("first_row")).alias("kept"))
 
 
+def _maybe_in(documents: DataFrame, families: DataFrame) -> DataFrame:
+    """``documents`` without most of those whose key is not in ``families``.
+
+    Keys are marked in ``FILTER_MASKS`` 64-bit masks, whatever the number of
+    documents, so the masks can be broadcast and the texts of other documents
+    are not shuffled.
+    """
+    mask, bit = F.pmod(F.shiftright("key", 6), F.lit(FILTER_MASKS)), F.expr("shiftleft(1L, int(key & 63))")
+    masks = families.groupBy(mask.alias("mask")).agg(F.bit_or(bit).alias("bits"))
+    return documents.join(F.broadcast(masks), mask == F.col("mask")).where(F.col("bits").bitwiseAND(bit) != 0).drop("mask", "bits")
+
+
 def _family_links(documents: DataFrame, families: DataFrame, sizes: DataFrame, similarity: float) -> DataFrame:
     """Edges between documents of one family that are similar enough.
 
@@ -233,6 +248,6 @@ def _family_links(documents: DataFrame, families: DataFrame, sizes: DataFrame, s
     placed = families.join(stats, "family").select(
         "key", "family", "blocks", F.explode(others).alias("pair"),
     ).select("key", "family", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("family"), F.lit(bundles))).otherwise(F.xxhash64("family", "pair")).alias("task"), (F.col("blocks") == 1).alias("small"))
-    bags = documents.join(families.select("key"), "key", "left_semi").dropDuplicates(["key"]).select("key", _elements("text").alias("elements"))
+    bags = _maybe_in(documents, families).join(families.select("key"), "key", "left_semi").dropDuplicates(["key"]).select("key", _elements("text").alias("elements"))
     met = placed.join(bags, "key").select("small", "task", "family", F.col("key").alias("id"), "elements")
     return met.groupBy("small", "task").applyInPandas(lambda batch: _compare(batch, similarity), "a long, b long")
