@@ -121,6 +121,23 @@ def total(c: Column | str) -> Column:
     return F.when(F.count(v) == 0, F.lit(0).cast("bigint")).otherwise(F.try_sum(v)).cast("bigint")
 
 
+def whole_total(summed: Column) -> Column:
+    """A sum of decimals as bigint: 0 where there was no value, null if too large."""
+    return F.when(summed.isNull(), F.lit(0).cast("bigint")).otherwise(summed.try_cast("bigint"))
+
+
+def order_number(date: Column | str, price: Column | str) -> Column:
+    """One number that orders rows by date, then by price.
+
+    Prices count to 8 decimal places; beyond 10**20 either way they tie.
+    Unlike a struct of both, it has a fixed width, so ``min_by`` and
+    ``max_by`` over it run as hash aggregation.
+    """
+    bound = F.lit(1e20)
+    cut = F.greatest(F.least(col(price), bound), -bound).cast("decimal(29,8)")
+    return (F.unix_date(col(date)).cast("decimal(9,0)") * F.lit(Decimal(10**21)) + cut).cast("decimal(38,8)")
+
+
 def pct_text(c: Column | str) -> Column:
     return F.concat(fmt2(c), F.lit("%"))
 
@@ -135,9 +152,3 @@ def to_number_lenient(c: Column | str) -> Column:
     give null."""
     d = col(c).try_cast("double")
     return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
-
-
-def clean_ticker(c: Column | str, upper: bool = False) -> Column:
-    """A ticker with every whitespace character removed, optionally upper-cased."""
-    t = remove_whitespace(c)
-    return F.upper(t) if upper else t

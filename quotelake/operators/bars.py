@@ -1,8 +1,8 @@
 """Returns over daily bars.
 
 Bars are ``(data, bdi, ticker, abertura, maxima, minima, preco_fechamento,
-volume)``.  Start and end prices come from ``min_by``/``max_by`` over the key
-``(data, preco_fechamento)``, so no bar table is ever sorted globally; the
+volume)``.  Start and end prices come from ``min_by``/``max_by`` over one number
+made of date and close, so no task sorts its bars; the
 cross-year return is one aggregation with year-conditional keys rather than
 two aggregations and a join.
 """
@@ -25,7 +25,7 @@ def usable_bars(bars: DataFrame) -> DataFrame:
 
 def rounded_returns(bars: DataFrame) -> DataFrame:
     """Per ticker: start close, end close and the return rounded to 2 places."""
-    key = F.struct("data", CLOSE)
+    key = C.order_number("data", CLOSE)
     stats = usable_bars(bars).groupBy("ticker").agg(
         F.min_by(CLOSE, key).alias("preco_inicio"),
         F.max_by(CLOSE, key).alias("preco_fim"),
@@ -80,7 +80,7 @@ def cross_period_return(bars: DataFrame, year_a: int = 2023, year_b: int = 2024,
         ]
     else:
         src = usable_bars(bars).where(a | b)
-        key = F.struct("data", CLOSE)
+        key = C.order_number("data", CLOSE)
         aggs = [
             F.max(F.when(a, F.col("data"))).alias(f"data_{year_a}"),
             F.max_by(CLOSE, F.when(a, key)).alias(f"preco_{year_a}"),

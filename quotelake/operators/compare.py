@@ -1,9 +1,8 @@
 """Comparisons between two periods.
 
-``compare_periods`` computes both periods' statistics in a single
-``groupBy('ticker')`` with period-conditional aggregates instead of two
-aggregations and a full outer join: one shuffle instead of three, and the
-"present in A / B" cases fall out of which side has rows.  Each side is
+``compare_periods`` computes the statistics per (period, ticker) in one pass
+over the rows and then sets a ticker's two rows side by side, instead of two
+aggregations and a full outer join.  Each side is
 screened on its own before the sides meet, exactly as if each period had been
 aggregated, screened and then outer-joined.  ``join_stats`` keeps the
 two-table form for statistics that come from different sources.
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions import columns as C
 from quotelake.operators.ranking import top_n
-from quotelake.operators.stats import STATS_COLUMNS, stats_aggs
+from quotelake.operators.stats import STATS_COLUMNS, ticker_stats
 
 ScreenFactory = Callable[[str], Column]
 
@@ -68,19 +67,14 @@ def compare_periods(
     suffixed statistics of one side; ``None`` compares unscreened.
     """
     check_labels(label_a, label_b)
-    # rows outside both periods match neither side's condition; tickers with
-    # no rows in either period come out with both sides null and are dropped
-    tagged = complete.withColumn("_period", period)
-    aggs = []
-    for label in (label_a, label_b):
-        cond = F.col("_period") == F.lit(label)
-        for agg, name in zip(stats_aggs(tagged, when=cond), STATS_COLUMNS[:-1]):
-            aggs.append(agg.alias(f"{name}_{label}"))
-    sides = tagged.groupBy("ticker").agg(*aggs)
-    for label in (label_a, label_b):
-        sides = sides.withColumn(
-            f"return_pct_{label}", C.return_pct(f"first_price_{label}", f"last_price_{label}")
-        )
+    # rows outside both periods have a null period, whose groups match neither side
+    labels = F.lit(label_a), F.lit(label_b)
+    tagged = complete.withColumn("_period", F.when(period.isin(*labels), period))
+    stats = ticker_stats(tagged, keys=("_period", "ticker")).where(F.col("_period").isNotNull())
+    sides = stats.groupBy("ticker").agg(*[
+        F.max(F.when(F.col("_period") == label, F.col(name))).alias(f"{name}_{label}")
+        for label in (label_a, label_b) for name in STATS_COLUMNS
+    ])
     return _finish(sides, str(label_a), str(label_b), screen)
 
 

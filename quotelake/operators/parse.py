@@ -50,6 +50,18 @@ def quote_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.where(F.col(line_col).startswith(QUOTE_RECORD))
 
 
+def traded_in(lines: DataFrame, *years: int, line_col: str = "line") -> DataFrame:
+    """Quote records whose trade date begins with one of ``years``.
+
+    The years are ranges of the line itself, which the Parquet scan compares
+    with its row groups' bounds.
+    """
+    line, wanted = F.col(line_col), F.lit(False)
+    for year in years:
+        wanted = wanted | ((line >= f"{QUOTE_RECORD}{year:04}") & (line < f"{QUOTE_RECORD}{year + 1:04}"))
+    return lines.where(wanted)
+
+
 def parse_quotes(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Raw lines to the 26 typed quote fields, bad values becoming null.
 
@@ -222,11 +234,6 @@ INGEST_COLUMNS = (
 )
 
 
-def valid_quotes(lines: DataFrame) -> DataFrame:
-    typed, _ = split_valid_quotes(lines)
-    return typed.select(*INGEST_COLUMNS)
-
-
 # ----------------------------------------------------------------- daily bars
 
 def _bar_select(line: Column, layout, date_as_text: bool) -> list[Column]:

@@ -1,16 +1,19 @@
 """Per-ticker statistics over complete quote rows.
 
-One ``groupBy`` per result, with only partially-aggregatable functions
-(``min_by``/``max_by``/``sum``/``collect_set``), so each map task combines its
-rows before the shuffle and a ticker holding a third of all rows still sends
-one partial row per map task.  No global sort is needed for first/last: the
-order is a struct key ``(trade_date, loaded_at, file_name, line_no,
-close_price)``; rows without provenance fall back to ``(trade_date,
-close_price)``.
+Rows are combined in two steps, so that no map task sorts its rows and none
+holds a set of dates.  First, each 64-day block of a ticker in a source file
+becomes one row: its trading days are the bits of one number, and its first and
+last rows are found by a number made of day and line.  All of this has fixed
+width, so Spark keeps it in hash maps.  Then the few rows of each ticker meet.
+
+First and last follow the order ``(trade_date, loaded_at, file_name, line_no,
+close_price)``; rows without provenance follow ``(trade_date, close_price)``.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,16 +28,13 @@ STATS_COLUMNS = (
     "return_pct",
 )
 
-SOURCE_ORDER = ("loaded_at", "file_name", "line_no")
+SOURCE_FILE = ("loaded_at", "file_name")
 COMPLETE_FLAG = "is_complete"
 
 
-def _complete_when(df: DataFrame, when: Column | None) -> Column | None:
-    """Combine a caller's condition with the row-completeness flag, if any."""
-    if COMPLETE_FLAG not in df.columns:
-        return when
-    flag = F.col(COMPLETE_FLAG)
-    return flag if when is None else (flag & when)
+def _only_complete(df: DataFrame, value: Column) -> Column:
+    """``value``, or null on rows that are flagged as not complete."""
+    return F.when(F.col(COMPLETE_FLAG), value) if COMPLETE_FLAG in df.columns else value
 
 
 def _grouped(df: DataFrame, keys, aggs: list[Column]) -> DataFrame:
@@ -46,36 +46,33 @@ def _grouped(df: DataFrame, keys, aggs: list[Column]) -> DataFrame:
     return out.where(F.col("_any_complete")).drop("_any_complete")
 
 
-def order_key(df: DataFrame, price_col: str = "close_price", date_col: str = "trade_date") -> Column:
-    """Row order for first/last: date, then source order, then price."""
-    parts = [date_col] + [c for c in SOURCE_ORDER if c in df.columns] + [price_col]
-    return F.struct(*[F.col(c) for c in parts])
-
-
-def first_last_aggs(df: DataFrame, price_col: str = "close_price", when: Column | None = None) -> list[Column]:
-    when = _complete_when(df, when)
-    key = order_key(df, price_col)
-    if when is not None:
-        key = F.when(when, key)
-    return [
-        F.min_by(F.col(price_col), key).alias("first_price"),
-        F.max_by(F.col(price_col), key).alias("last_price"),
-    ]
-
+def _file_blocks(rows: DataFrame, keys: tuple[str, ...], by_file: bool = True) -> DataFrame:
+    """One row per ``keys``, 64-day ``block`` and, with ``by_file``, source file.
 
-def stats_aggs(df: DataFrame, when: Column | None = None) -> list[Column]:
-    """Aggregates for one statistics set, optionally over rows matching ``when``."""
-    when = _complete_when(df, when)
+    ``days`` has a bit for each trading day.  ``first_place`` and ``last_place``
+    order the block's rows in their file, by day (the upper 6 bits) and line.
+    """
+    day = F.unix_date("trade_date")
+    line = F.col("line_no") if "line_no" in rows.columns else (F.col("close_price") * 100).cast("bigint")
+    place = F.shiftleft((day.bitwiseAND(63)).cast("bigint"), 57) + line
+    only = partial(_only_complete, rows)
+    files = [c for c in SOURCE_FILE if by_file and c in rows.columns]
+    blocks = rows.withColumn("block", F.shiftright(day, 6)).groupBy(*keys, "block", *files).agg(
+        F.bit_or(only(F.expr("shiftleft(1L, unix_date(trade_date) & 63)"))).alias("days"),
+        F.min(only(place)).alias("first_place"),
+        F.min_by("close_price", only(place)).alias("first_price"),
+        F.max(only(place)).alias("last_place"),
+        F.max_by("close_price", only(place)).alias("last_price"),
+        *[F.sum(only(F.col(c).cast("decimal(20,0)"))).alias(c) for c in ("trades", "quantity") if c in rows.columns],
+    )
+    return blocks.where(F.col("days").isNotNull())
 
-    def only(c: str) -> Column:
-        return F.when(when, F.col(c)) if when is not None else F.col(c)
 
-    return [
-        *first_last_aggs(df, when=when),
-        F.size(F.collect_set(only("trade_date"))).cast("bigint").alias("days_count"),
-        C.total(only("trades")).alias("total_trades"),
-        C.total(only("quantity")).alias("total_volume"),
-    ]
+def _edge(blocks: DataFrame, edge: str) -> Column:
+    """Order key and price of a block's first or last row in one file."""
+    place = F.col(f"{edge}_place")
+    files = [c for c in SOURCE_FILE if c in blocks.columns]
+    return F.struct("block", F.shiftright(place, 57).alias("day"), *files, place.alias("place"), F.col(f"{edge}_price").alias("price"))
 
 
 def with_return(stats: DataFrame) -> DataFrame:
@@ -84,18 +81,15 @@ def with_return(stats: DataFrame) -> DataFrame:
 
 def first_last_price(complete: DataFrame, keys: tuple[str, ...] = ("ticker",)) -> DataFrame:
     """Each ticker's first and last close in (date, source, price) order."""
-    return _grouped(complete, keys, first_last_aggs(complete))
+    blocks = _file_blocks(complete, keys)
+    edges = blocks.groupBy(*keys).agg(F.min(_edge(blocks, "first")).alias("first"), F.max(_edge(blocks, "last")).alias("last"))
+    return edges.select(*keys, F.col("first.price").alias("first_price"), F.col("last.price").alias("last_price"))
 
 
 def trading_days(complete: DataFrame, keys: tuple[str, ...] = ("ticker",)) -> DataFrame:
-    """Exact number of distinct trade dates per ticker.
-
-    ``collect_set`` aggregates partially on the map side; a ticker's set is
-    bounded by the number of calendar days, not by its row count.
-    """
-    when = _complete_when(complete, None)
-    date = F.col("trade_date") if when is None else F.when(when, F.col("trade_date"))
-    return _grouped(complete, keys, [F.size(F.collect_set(date)).cast("bigint").alias("days_count")])
+    """Exact number of distinct trade dates per ticker."""
+    blocks = _file_blocks(complete, keys, by_file=False)
+    return blocks.groupBy(*keys).agg(F.sum(F.bit_count("days")).alias("days_count"))
 
 
 def approx_trading_days(complete: DataFrame, rsd: float = 0.02) -> DataFrame:
@@ -106,28 +100,36 @@ def approx_trading_days(complete: DataFrame, rsd: float = 0.02) -> DataFrame:
     count (3 standard errors), and for the few hundred dates a ticker trades
     in a year or two HLL++ is in its linear-counting range, nearly exact.
     """
-    when = _complete_when(complete, None)
-    date = F.col("trade_date") if when is None else F.when(when, F.col("trade_date"))
+    date = _only_complete(complete, F.col("trade_date"))
     return _grouped(complete, ["ticker"], [F.approx_count_distinct(date, rsd).cast("bigint").alias("approx_days")])
 
 
 def liquidity_totals(complete: DataFrame, keys: tuple[str, ...] = ("ticker",)) -> DataFrame:
     """Sums of trades and quantity (shares); an all-null group sums to 0 and
     a sum beyond bigint is null."""
-    when = _complete_when(complete, None)
-
-    def only(c: str) -> Column:
-        return F.col(c) if when is None else F.when(when, F.col(c))
-
     return _grouped(complete, keys, [
-        C.total(only("trades")).alias("total_trades"),
-        C.total(only("quantity")).alias("total_volume"),
+        C.total(_only_complete(complete, F.col(c))).alias(f"total_{name}") for c, name in (("trades", "trades"), ("quantity", "volume"))
     ])
 
 
 def ticker_stats(complete: DataFrame, keys: tuple[str, ...] = ("ticker",)) -> DataFrame:
-    """First and last close, distinct days, trade and volume totals, return."""
-    stats = _grouped(complete, keys, stats_aggs(complete))
+    """First and last close, distinct days, trade and volume totals, return.
+
+    One shuffle by ``keys`` serves both later steps: blocks of several files
+    are merged, so that a day delivered twice counts once, then all blocks.
+    """
+    blocks = _file_blocks(complete, keys).repartition(*keys)
+    merged = blocks.groupBy(*keys, "block").agg(
+        F.min(_edge(blocks, "first")).alias("first"), F.max(_edge(blocks, "last")).alias("last"),
+        F.bit_or("days").alias("days"), F.sum("trades").alias("trades"), F.sum("quantity").alias("quantity"),
+    )
+    stats = merged.groupBy(*keys).agg(
+        F.min("first").getField("price").alias("first_price"),
+        F.max("last").getField("price").alias("last_price"),
+        F.sum(F.bit_count("days")).alias("days_count"),
+        C.whole_total(F.sum("trades")).alias("total_trades"),
+        C.whole_total(F.sum("quantity")).alias("total_volume"),
+    )
     return with_return(stats)
 
 
@@ -143,12 +145,6 @@ def yearly_ticker_stats(complete: DataFrame) -> DataFrame:
     )
 
 
-def period_stats(complete: DataFrame, period: Column, name: str = "report_id") -> DataFrame:
-    """Ticker statistics per (period, ticker) for any period expression."""
-    tagged = complete.withColumn(name, period)
-    return ticker_stats(tagged, keys=(name, "ticker"))
-
-
 def monthly_ticker_stats(complete: DataFrame) -> DataFrame:
     """Ticker statistics per (calendar month ``yyyy-MM``, ticker) in one
     aggregation: the table behind monthly rankings."""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quotelake import sinks
 from quotelake.operators import reports as R
 from quotelake.operators.compare import compare_periods, join_stats, top_movers
-from quotelake.operators.parse import complete_quotes, record_type_counts
+from quotelake.operators.parse import complete_quotes, record_type_counts, traded_in
 from quotelake.operators.ranking import measure_order, rank_all, top_n, top_n_per_group
 from quotelake.operators.resolve import auto_top_returns
 from quotelake.operators.screens import comparable_condition, finite_only, liquid_condition, traded_condition
@@ -59,9 +59,13 @@ def rank_returns(lines: DataFrame) -> DataFrame:
 
 def compare_years(lines: DataFrame, label_a: int = 2023, label_b: int = 2024, screened: bool = True,
                   min_first_price: float = 1.0, min_days: int = 10, min_volume: int = 100) -> DataFrame:
-    """Per-ticker comparison of two calendar years, each side screened alone."""
+    """Per-ticker comparison of two calendar years, each side screened alone.
+
+    The years are sought in the raw lines, so the scan skips other ones.
+    """
     screen = (lambda sfx: comparable_condition(min_first_price, min_days, min_volume, sfx)) if screened else None
-    return compare_periods(complete_quotes(lines, flag=True), F.year("trade_date"), label_a, label_b, screen)
+    dated = traded_in(lines, label_a, label_b)
+    return compare_periods(complete_quotes(dated, flag=True), F.year("trade_date"), label_a, label_b, screen)
 
 
 def period_top_reports(lines: DataFrame, period, n: int = 10, min_first_price: float = 1.0,
