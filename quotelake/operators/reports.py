@@ -165,8 +165,8 @@ def summarize_reports(
     response as JSON and the ``error`` per report.
 
     Calls run on executors, as many at a time as the reports have partitions.
-    Retried tasks repeat calls, so callers that write the result should
-    persist it once.  Without a model no call is made.
+    Retried tasks repeat calls; ``summarize_once`` keeps finished ones.
+    Without a model no call is made.
     """
     if summarizer is None:
         none = F.lit(None).cast("string")
@@ -186,3 +186,32 @@ def summarize_reports(
         + [T.StructField(n, T.StringType()) for n in ("summary", "raw", "error")]
     )
     return reports.mapInPandas(run, schema)
+
+
+def summarize_once(reports: DataFrame, summarizer: Summarizer | None, store: str, calls_per_write: int = 256) -> DataFrame:
+    """``summarize_reports`` with the responses kept in the table ``store``.
+
+    Responses are stored by the SHA-256 of their prompt.  Equal prompts are sent
+    once, and a prompt that has an answer is never sent again, by this or a
+    later run.  Each task makes about one call, and every ``calls_per_write``
+    calls are written before the next begin, so a lost task or a stopped run
+    repeats only calls that were under way.  Failed calls are tried again by
+    the next run.
+    """
+    if summarizer is None:
+        return summarize_reports(reports, None)
+    spark = reports.sparkSession
+    answer = "prompt_hash string, summary string, raw string, error string"
+    spark.createDataFrame([], answer).write.mode("append").parquet(store)  # so that it can be read
+    prompts = reports.select(F.sha2("prompt", 256).alias("prompt_hash"), "prompt").where("prompt IS NOT NULL").dropDuplicates(["prompt_hash"])
+    turn = F.pmod(F.xxhash64("prompt_hash"), F.lit(max(1, -(-prompts.count() // calls_per_write))))
+    waiting = prompts.join(spark.read.schema(answer).parquet(store).where("error IS NULL"), "prompt_hash", "left_anti").withColumn("turn", turn)
+    waiting = waiting.persist()
+    for r in waiting.groupBy("turn").count().orderBy("turn").toLocalIterator():
+        part = waiting.where(F.col("turn") == r["turn"]).drop("turn").repartition(r["count"])
+        summarize_reports(part, summarizer).drop("prompt").write.mode("append").parquet(store)
+    waiting.unpersist()
+    answers = spark.read.schema(answer).parquet(store).groupBy("prompt_hash").agg(
+        F.min_by(F.struct("summary", "raw", "error"), F.col("error").isNotNull()).alias("answer")
+    )
+    return reports.withColumn("prompt_hash", F.sha2("prompt", 256)).join(answers, "prompt_hash", "left").select(*reports.columns, "answer.*")

@@ -20,6 +20,16 @@ from quotelake.sources.tables import scan_delimited
 BAR_OUTPUT = ("archive", "data", "bdi", "ticker", "abertura", "maxima", "minima", "preco_fechamento", "volume")
 
 
+def run_expand_archives(archives: DataFrame, out_dir: str) -> DataFrame:
+    """Unpack once to ``members``; archives and members that cannot be read are
+    listed with the reason in ``errors``."""
+    spark = archives.sparkSession
+    sinks.write_parquet(A.archive_members(archives), f"{out_dir}/members")
+    members = spark.read.parquet(f"{out_dir}/members")
+    sinks.write_parquet(members.where("error IS NOT NULL").select("archive", "member", "error"), f"{out_dir}/errors")
+    return members.where("error IS NULL").select("archive", "member", "size", "content")
+
+
 def ingest_daily_bars(lines: DataFrame, as_coded: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Daily bars from the archived text lines of ``zip_text_lines``.
 

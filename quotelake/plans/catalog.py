@@ -388,8 +388,9 @@ def scan_zip_lines(spark: SparkSession, d: str) -> DataFrame:
 
 
 def expand_archives(spark: SparkSession, d: str) -> DataFrame:
-    """Every member of every readable archive, with its bytes."""
-    return A.expand_archives(_archives(spark, d))
+    """Every member of every readable archive, with its bytes; what cannot be
+    read is written apart."""
+    return Z.run_expand_archives(_archives(spark, d), work_dir(spark, "expand_archives"))
 
 
 def list_data_members(spark: SparkSession, d: str) -> DataFrame:

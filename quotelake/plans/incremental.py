@@ -3,7 +3,9 @@
 State lives in Parquet tables under a caller-given folder on shared storage.
 Each batch writes what it adds to its own folder, ``batch=<n>``, and readers
 merge the batches; no earlier row is ever rewritten.  A stop can only leave
-the last folder incomplete, and the restart writes that folder again.
+the last folder incomplete, and the restart writes that folder again.  The
+curated quotes are one table with a row per key instead: a batch rewrites the
+months that it touches.
 
 A landed file is ``(file_name, loaded_at)``.  Which files a batch holds is
 written down before its rows are, so a restart repeats exactly that batch.
@@ -52,14 +54,15 @@ def of_files(rows: DataFrame, files: DataFrame, how: str = "left_semi") -> DataF
 
 
 def run_batches(spark: SparkSession, lines: DataFrame, root: str, table: str, prepare: Callable[[DataFrame], DataFrame],
-                max_files_per_batch: int | None = None) -> None:
+                max_files_per_batch: int | None = None, publish: Callable[[], None] = lambda: None) -> None:
     """Add ``prepare(lines)`` of every landed file not yet in ``table``.
 
     All new files form one batch, or batches of ``max_files_per_batch``, the
-    first loaded first.
+    first loaded first.  ``publish`` runs before each batch and after the last.
     """
     listed = f"{root}/batch_files"
     while True:
+        publish()
         batch = finished_batches(spark, table)
         if finished_batches(spark, listed) == batch:  # otherwise a stop left this batch listed but not written
             new = lines.select(*FILE_KEY).distinct()
@@ -122,13 +125,35 @@ def merge_quote_corrections(lines: DataFrame) -> DataFrame:
 
 def run_merge_quote_corrections(spark: SparkSession, lines: DataFrame, root: str,
                                 max_files_per_batch: int | None = None) -> DataFrame:
-    """Upsert the landed files not yet merged into ``<root>/curated``; a later
-    load of a key replaces the earlier one when the table is read."""
-    table = f"{root}/curated"
-    run_batches(spark, lines, root, table, merge_quote_corrections, max_files_per_batch)
-    if not path_exists(spark, table):
+    """Upsert the landed files not yet merged into ``<root>/curated``, a table
+    by trade month with one row per (ticker, market, day).
+
+    A batch first writes its months anew to ``<root>/upserts``, then replaces
+    them in the table.  A stop between the two loses nothing: the restart
+    replaces the months again from there.
+    """
+    curated, upserts, published = (f"{root}/{name}" for name in ("curated", "upserts", "published"))
+
+    def upsert(rows: DataFrame) -> DataFrame:
+        month = F.date_format("trade_date", "yyyyMM").cast("int")
+        new = merge_quote_corrections(rows).withColumn("trade_month", month)
+        if not finished_batches(spark, published):
+            return new
+        touched = [r.trade_month for r in new.select("trade_month").distinct().collect()]  # calendar months
+        stored = spark.read.parquet(curated).where(F.col("trade_month").isin(touched))
+        return latest_per_key(stored.unionByName(new))
+
+    def publish() -> None:
+        for batch in range(finished_batches(spark, published), finished_batches(spark, upserts)):
+            months = spark.read.parquet(f"{upserts}/batch={batch}")
+            writer = months.hint("rebalance", "trade_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy("trade_month").parquet(curated)
+            write_batch(months.groupBy("trade_month").count(), published, batch)
+
+    run_batches(spark, lines, root, upserts, upsert, max_files_per_batch, publish)
+    if not finished_batches(spark, published):
         return merge_quote_corrections(lines)
-    return latest_per_key(spark.read.parquet(table).select(*CURATED_COLUMNS))
+    return spark.read.parquet(curated).select(*CURATED_COLUMNS)
 
 
 QUOTED_VALUES = ("open_price", "high_price", "low_price", "close_price", "trades", "quantity", "turnover")

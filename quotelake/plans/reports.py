@@ -108,10 +108,13 @@ def grouped_prompts(ranking: DataFrame, header: Column) -> DataFrame:
 
 
 def _summarized(prompts: DataFrame, out_dir: str | None, summarizer) -> DataFrame:
-    reports = R.summarize_reports(prompts, summarizer).persist()
+    """The prompts with their summaries.  With ``out_dir`` they are written, and
+    so are the model's responses, which a later run into the folder reuses."""
     if out_dir:
+        reports = R.summarize_once(prompts, summarizer, f"{out_dir}/responses").persist()
         sinks.write_text_reports(reports, f"{out_dir}/report")
-    return reports
+        return reports
+    return R.summarize_reports(prompts, summarizer).persist()
 
 
 def run_liquid_top_report(lines: DataFrame, out_dir: str | None = None, summarizer=None, **params) -> ReportOutput:

@@ -38,6 +38,7 @@ MEMBER_BATCH_BYTES = 64 << 20  # member bytes held before a batch is emitted
 _NEWLINE = re.compile(r"\r\n|\r|\n")
 
 ENCODING_SAMPLE_BYTES = 8192
+SAMPLE_STEP = 4096  # compressed bytes inflated at a time for a sample
 DELIMITER_SAMPLE_CHARS = 2000
 # Delimiter candidates, in order of preference.
 DELIMITERS = (",", ";", "\t", "|")
@@ -84,7 +85,7 @@ def _members(batches: Iterator[pd.DataFrame], with_content: bool) -> Iterator[pd
                 yield pd.DataFrame(rows)
 
 
-def _compressed_bytes(content: bytes, info: zipfile.ZipInfo) -> bytes:
+def _compressed_bytes(content: bytes | memoryview, info: zipfile.ZipInfo) -> bytes | memoryview:
     """A member's compressed bytes, located through its local file header."""
     if info.flag_bits & 0x1:
         raise ValueError("encrypted member")
@@ -113,6 +114,53 @@ def _inflate(raw: bytes, method: int) -> bytes:
     raise ValueError(f"unsupported compression method {method}")
 
 
+def _first_bytes(raw: memoryview, method: int, n: int) -> bytes:
+    """The first ``n`` bytes of a member, inflating no more than they need."""
+    if method == zipfile.ZIP_STORED:
+        return bytes(raw[:n])
+    makers = {zipfile.ZIP_DEFLATED: lambda: zlib.decompressobj(-15), zipfile.ZIP_BZIP2: bz2.BZ2Decompressor, zipfile.ZIP_LZMA: zipfile.LZMADecompressor}
+    if method not in makers:
+        raise ValueError(f"unsupported compression method {method}")
+    stream, out = makers[method](), b""
+    for at in range(0, len(raw), SAMPLE_STEP):
+        out += stream.decompress(bytes(raw[at:at + SAMPLE_STEP]))
+        if len(out) >= n or stream.eof:
+            break
+    return out[:n]
+
+
+def _member_samples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        for path, content in zip(pdf["path"], pdf["content"]):
+            try:
+                infos = _open(content).infolist()
+            except Exception:  # unreadable archives have no members
+                continue
+            rows = []
+            for idx, info in enumerate(infos):
+                row = {"archive": path, "member": info.filename, "member_index": idx, "size": info.file_size, "content": None, "error": None}
+                try:
+                    head = _first_bytes(_compressed_bytes(memoryview(content), info), info.compress_type, ENCODING_SAMPLE_BYTES)
+                    if len(head) != min(info.file_size, ENCODING_SAMPLE_BYTES) or (len(head) == info.file_size and zlib.crc32(head) != info.CRC):
+                        raise ValueError("size or CRC mismatch")
+                    row["content"] = head
+                except Exception as exc:
+                    row["error"] = f"unreadable member: {type(exc).__name__}: {exc}"
+                rows.append(row)
+            if rows:
+                yield pd.DataFrame(rows)
+
+
+def member_samples(archives: DataFrame) -> DataFrame:
+    """Every member of every readable archive with its first
+    ``ENCODING_SAMPLE_BYTES`` bytes as ``content``.
+
+    A long member costs no more than a short one, so damage after the sample
+    goes unnoticed.
+    """
+    return _archive_input(archives).mapInPandas(_member_samples, MEMBER_SCHEMA)
+
+
 def _inflate_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Inflate each member's bytes and check their size and CRC."""
     for pdf in batches:
@@ -395,10 +443,9 @@ def delimiter_of(content: Column | str, encoding: Column | str) -> Column:
 
 
 def profile_members(archives: DataFrame) -> DataFrame:
-    """Data members with their encoding and delimiter, plus the bytes; all
-    three are null for a member that cannot be read."""
-    members = archive_members(archives).where(F.col("member").isNotNull())
-    data = data_members(members).where(F.col("is_data"))
+    """Data members with their encoding and delimiter; both are null for a
+    member whose beginning cannot be read."""
+    data = data_members(member_samples(archives)).where(F.col("is_data"))
     readable = F.col("content").isNotNull()
     enc = data.withColumn("encoding", F.when(readable, encoding_of("content", "size")))
     return enc.withColumn("delimiter", F.when(readable, delimiter_of("content", "encoding")))
