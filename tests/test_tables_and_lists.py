@@ -5,14 +5,14 @@ from __future__ import annotations
 import io
 import random
 import zipfile
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from quotelake.operators.resolve import CLOSE_ALIASES, find_column, resolve_columns
 from quotelake.operators.parse import without_trailing_cr
 from quotelake.operators.watchlist import rebuild_watchlists
-from quotelake.plans.archives import convert_archives
+from quotelake.plans.archives import convert_archives, member_table
 from quotelake.sources.archives import expand_archives, scan_zip_lines, zip_line_errors
 from quotelake.sources.tables import read_watchlist_documents
 
@@ -75,5 +75,25 @@ def test_similar_member_names_keep_their_own_tables(spark, scratch_dir):
     table = archives(spark, {"a b.csv": b"x,y\n1,2\n", "a_b.csv": b"x,y\n3,4\n5,6\n"})
     found = convert_archives(table, scratch_dir).collect()
     assert {r["member"]: (r["status"], r["n_rows"]) for r in found} == {"a b.csv": ("ok", 1), "a_b.csv": ("ok", 2)}
-    written = spark.read.parquet(f"{scratch_dir}/tables/*")  # one format, so one folder of two tables
+    written = spark.read.parquet(f"{scratch_dir}/tables")
     assert sorted(r["count"] for r in written.groupBy("_table").count().collect()) == [1, 2]
+
+
+def test_members_keep_their_own_columns_and_types(spark, scratch_dir):
+    # made-up members: quoted delimiters and names, a repeated name, missing and surplus fields
+    table = archives(spark, {
+        "a.csv": b'id,"full, name",day\n1,"x ""y"", z",2024-01-02\n2,,\n',
+        "b.csv": b"id;v\n1;1.5\nx;2\n",
+        "c.csv": b"k|k|w\n1|2\n3|4|5|6\n",
+        "d.csv": b"only\nline one\n",
+    })
+    assert {r["status"] for r in convert_archives(table, scratch_dir).collect()} == {"ok"}
+
+    def read(member):
+        found = member_table(spark, scratch_dir, "x.zip", member)
+        return dict(found.dtypes), sorted(map(tuple, found.collect()), key=str)
+
+    assert read("a.csv") == ({"id": "bigint", "full, name": "string", "day": "date"}, [(1, 'x "y", z', date(2024, 1, 2)), (2, None, None)])
+    assert read("b.csv") == ({"id": "string", "v": "double"}, [("1", 1.5), ("x", 2.0)])
+    assert read("c.csv") == ({"_c0": "bigint", "_c1": "bigint", "_c2": "bigint"}, [(1, 2, None), (3, 4, 5)])
+    assert read("d.csv") == ({"record": "string"}, [("line one",)])
