@@ -194,35 +194,41 @@ REJECT_REASONS = {
 }
 
 
-def split_valid_quotes(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
-    """Valid quote lines, typed, and the quarantine of every other row.
-
-    A valid line is non-null, of type 01, at least 245 characters after
-    dropping one trailing CR, with a valid trade date, a non-empty ticker and
-    a close field of digits only.  Header (00) and trailer (99) lines are
-    neither kept nor quarantined.  Returns ``(typed, quarantine)``; the
-    quarantine keeps the raw line, its provenance and a ``reason``.
-    """
-    checked = quote_line_checks(lines, line_col)
+def _with_reason(lines: DataFrame, line_col: str) -> DataFrame:
+    """``lines`` with ``_reason`` why a line is no valid quote, and ``_is_quote``."""
     line = F.col(line_col)
-    rtype = F.substring(line, 1, 2)
+    checked = quote_line_checks(lines, line_col)
     reason = (
         F.when(line.isNull(), "null_line")
         .when(F.col("_empty"), "empty_line")
-        .when(rtype.isin("00", "99"), F.lit(None))
+        .when(F.substring(line, 1, 2).isin("00", "99"), F.lit(None))
         .when(~F.col("_is_quote"), "unknown_record_type")
         .when(F.col("_truncated"), "truncated")
         .when(F.col("_bad_date"), "bad_date")
         .when(F.col("_blank_ticker"), "blank_ticker")
         .when(F.col("_bad_close"), "bad_close")
     )
-    flagged = checked.withColumn("_reason", reason)
-    valid = flagged.where(F.col("_is_quote") & F.col("_reason").isNull())
-    typed = parse_quotes(valid.drop("_reason", "_empty", "_is_quote", "_truncated",
-                                    "_bad_date", "_bad_close", "_blank_ticker"), line_col)
+    return checked.select(*lines.columns, "_is_quote", reason.alias("_reason"))
+
+
+def valid_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """The raw lines that ``split_valid_quotes`` takes as valid quotes."""
+    return _with_reason(lines, line_col).where(F.col("_is_quote") & F.col("_reason").isNull()).drop("_is_quote", "_reason")
+
+
+def split_valid_quotes(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
+    """Valid quote lines, typed, and the quarantine of every other row.
+
+    A valid line is non-null, of type 01, at least 245 characters after
+    dropping one trailing CR, with a valid trade date, a non-empty ticker and
+    a close field of digits only.  Header (00) and trailer (99) lines are
+    neither kept nor quarantined.  Returns ``(typed, quarantine)``; the
+    quarantine keeps the raw line, its provenance and a ``reason``.
+    """
+    typed = parse_quotes(valid_lines(lines, line_col), line_col)
     typed = typed.withColumn("trade_year", F.year("trade_date"))
-    quarantine = flagged.where(F.col("_reason").isNotNull()).select(
-        line.alias("line"), *_provenance(lines), F.col("_reason").alias("reason")
+    quarantine = _with_reason(lines, line_col).where(F.col("_reason").isNotNull()).select(
+        F.col(line_col).alias("line"), *_provenance(lines), F.col("_reason").alias("reason")
     )
     return typed, quarantine
 

@@ -46,6 +46,10 @@ HEADER_COMPARISON = (
     "Below are the %s tickers whose return changed most between %s and %s. For each one, suggest "
     "likely causes, the metrics to check and one next step."
 )
+HEADER_RESTATED = (
+    "Later corrections changed this ranking. Below are the %s tickers with the highest price return in %s as they "
+    "stand now. Say in three short points what readers of the first report should know."
+)
 HEADER_TABLE = "Below is a table of %s. Give three short insights about it."
 HEADER_WATCHLIST = "Below are the %s tickers of watchlist %s ranked by price return. Give three short insights."
 

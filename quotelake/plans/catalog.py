@@ -8,9 +8,12 @@ DataFrame (jobs with side effects write first, then return their result).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.functions import columns as C
 from quotelake.operators import bars as B
 from quotelake.operators import parse as P
 from quotelake.operators import quality as Q
@@ -27,6 +30,8 @@ from quotelake.operators.screens import (
 )
 from quotelake.plans import archives as Z
 from quotelake.plans import incremental as I
+from quotelake.plans import publishing
+from quotelake.plans import rankings_review
 from quotelake.plans import reports as J
 from quotelake.session import ensure_checkpoint_dir
 from quotelake.session import work_dir as _work_dir
@@ -516,3 +521,34 @@ def watchlist_value_history(spark: SparkSession, d: str) -> DataFrame:
     """Value of every stored watchlist per trading day, 100 at its start."""
     ensure_checkpoint_dir(spark)
     return W.watchlist_value_history(read_table(spark, d, "watchlists"), I.merge_quote_corrections(_lines(spark, d)))
+
+
+def yearly_quote_files(spark: SparkSession, d: str) -> DataFrame:
+    """One corrected quote file per year, written as text and Parquet."""
+    return publishing.run_yearly_quote_files(_lines(spark, d), work_dir(spark, "yearly_quote_files"))
+
+
+def reconcile_closes(spark: SparkSession, d: str) -> DataFrame:
+    """Closes of quote lines, bar files, price tables and archives, day by day."""
+    out = work_dir(spark, "reconcile_closes")
+    archives, close = _archives(spark, d), F.col("preco_fechamento").cast("double")
+    landed = Z.run_ingest_daily_bars(archives, f"{out}/archived_lines").select("ticker", C.parse_date("data"), close).union(
+        Z.run_ingest_csv_bars(archives, f"{out}/archived_bars").select("ticker", "data", close))
+    sources = {
+        "quotes": I.merge_quote_corrections(_lines(spark, d)).select("ticker", "trade_date", F.col("close_price").cast("double")),
+        "bars": _bars(spark, d).select("ticker", "data", close),
+        "snapshots": V.standardize_columns(read_table(spark, d, "price_snapshots")).select("ticker", "date", C.plain_number("close")),
+        "archives": landed,
+    }
+    closes = [rows.toDF("ticker", "trade_date", "close").withColumn("source", F.lit(name)) for name, rows in sources.items()]
+    return publishing.run_reconcile_closes(reduce(DataFrame.union, closes), out)
+
+
+def restated_rankings(spark: SparkSession, d: str) -> DataFrame:
+    """Monthly top tens by the first delivered quotes and by the corrected ones."""
+    return rankings_review.run_restated_rankings(quote_history(spark, d), work_dir(spark, "restated_rankings"))
+
+
+def ranking_backtest(spark: SparkSession, d: str) -> DataFrame:
+    """Next month's return of each month's ten best liquid shares."""
+    return rankings_review.ranking_backtest(I.merge_quote_corrections(_lines(spark, d)))

@@ -617,3 +617,60 @@ SELECT list_id, trade_date, count(*) AS n_tickers, count(*) FILTER (WHERE traded
 FROM (SELECT DISTINCT list_id, ticker FROM ({WATCHLIST_LOAD_SQL}) w) e JOIN held USING (ticker)
 GROUP BY ALL
 """
+
+YEARLY_QUOTE_FILES_SQL = f"""
+WITH r AS (
+  SELECT year(m.trade_date) AS year, m.loaded_at, substr(any_value(q.line), 1, 245) AS line,
+    1 + row_number() OVER (PARTITION BY year(m.trade_date) ORDER BY m.trade_date, m.ticker, m.market_type) AS line_no
+  FROM ({MERGE_QUOTE_CORRECTIONS_SQL}) m JOIN quote_lines q USING (file_name, line_no, loaded_at)
+  GROUP BY m.trade_date, m.ticker, m.market_type, m.loaded_at
+), y AS (
+  SELECT year, count(*) + 2 AS n, rpad('A' || year, 13, ' ') || 'XCHGQUOT' || strftime(max(loaded_at), '%Y%m%d') AS tag FROM r GROUP BY year
+)
+SELECT CAST(year AS INTEGER) AS year, line_no, line FROM r
+UNION ALL SELECT CAST(year AS INTEGER), 1, rpad('00' || tag, 245, ' ') FROM y
+UNION ALL SELECT CAST(year AS INTEGER), n, rpad('99' || tag || lpad(CAST(n AS VARCHAR), 11, '0'), 245, ' ') FROM y
+"""
+
+
+def _plain_stats(keys: str, source: str) -> str:
+    """Ticker statistics over one quote per ticker and day."""
+    return _with_return(f"""
+SELECT {keys}, arg_min(close_price, trade_date) AS first_price, arg_max(close_price, trade_date) AS last_price,
+  count(*) AS days_count, coalesce(sum(quantity), 0) AS total_volume
+FROM ({source}) q GROUP BY ALL""")
+
+
+_LIQUID = "first_price >= 1.00 AND last_price > 0 AND days_count >= 10 AND total_volume >= 100 AND return_pct IS NOT NULL"
+
+
+def _version_tops(version: str) -> str:
+    stats = _plain_stats("strftime(trade_date, '%Y-%m') AS month, market_type, ticker", f"SELECT * FROM ({QUOTE_HISTORY_SQL}) h WHERE {version}")
+    return f"""
+SELECT month, market_type, ticker, return_pct, row_number() OVER (PARTITION BY month, market_type ORDER BY return_pct DESC, ticker) AS rank
+FROM ({stats}) s WHERE {_LIQUID} QUALIFY rank <= 10
+"""
+
+
+RESTATED_RANKINGS_SQL = f"""
+WITH o AS ({_version_tops("version = 1")}), c AS ({_version_tops("valid_to IS NULL")})
+SELECT month, market_type, ticker, o.rank AS original_rank, o.return_pct AS original_return_pct,
+  c.rank AS current_rank, c.return_pct AS current_return_pct
+FROM o FULL JOIN c USING (month, market_type, ticker)
+"""
+
+RANKING_BACKTEST_SQL = f"""
+WITH s AS ({_plain_stats("date_trunc('month', trade_date) AS start, ticker", f"SELECT * FROM ({MERGE_QUOTE_CORRECTIONS_SQL}) m WHERE market_type = '010' AND close_price > 0")}
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY start ORDER BY return_pct DESC, ticker) AS rank FROM s WHERE {_LIQUID}
+), h AS (
+  SELECT r.start, r.rank, coalesce((n.last_price::DOUBLE - r.last_price::DOUBLE) / r.last_price::DOUBLE * 100, 0) AS held
+  FROM r LEFT JOIN s n ON n.ticker = r.ticker AND n.start = r.start + INTERVAL 1 MONTH
+), m AS (
+  SELECT start, count(*) FILTER (WHERE rank <= 10) AS n_picks, count(*) AS n_liquid, avg(held) FILTER (WHERE rank <= 10) AS pick_return_pct, avg(held) AS liquid_return_pct
+  FROM h WHERE start < (SELECT max(start) FROM s) GROUP BY start
+)
+SELECT strftime(start, '%Y-%m') AS month, n_picks, n_liquid, pick_return_pct, liquid_return_pct,
+  100 * product(1 + pick_return_pct / 100) OVER (ORDER BY start) AS pick_value
+FROM m
+"""

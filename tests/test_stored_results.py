@@ -15,6 +15,7 @@ from quotelake.operators.reports import summarize_once
 from quotelake.plans import catalog
 from quotelake.plans import incremental as I
 from quotelake.plans.archives import run_expand_archives
+from quotelake.plans.publishing import reconcile_closes
 from quotelake.sources.archives import member_samples, profile_encoding
 from quotelake.sources.tables import read_table
 
@@ -96,3 +97,14 @@ def test_archive_errors_are_written(damaged, scratch_dir):
 def test_profiles_read_only_the_beginning(damaged):
     assert {r.member: r.encoding for r in profile_encoding(damaged).collect()} == {"long.csv": "UTF-8", "short.csv": None, "good.csv": "UTF-8"}
     assert member_samples(damaged).agg(F.max(F.octet_length("content"))).first()[0] == 8192
+
+
+def test_closes_of_all_sources_meet(spark):
+    day = "2024-01-02"
+    # made-up closes: repeats, ties between sources, unusable values, tickers written differently
+    rows = [("quotes", "AAA3", day, 10.0), ("bars", " aa a3", day, 10.0), ("bars", "AAA3", day, 12.0), ("archives", "AAA3", day, 12.0),
+            ("archives", "AAA3", day, 12.0), ("snapshots", "BBB4", day, 5.0), ("quotes", "BBB4", day, 0.0), ("quotes", " ", day, 3.0),
+            ("quotes", None, day, 3.0), ("bars", "CCC3", None, 3.0), ("bars", "CCC3", day, float("inf")), ("bars", "CCC3", day, float("nan")), ("bars", "CCC3", day, None)]
+    closes = spark.createDataFrame(rows, "source string, ticker string, trade_date string, close double")
+    found = {r.ticker: r[2:] for r in reconcile_closes(closes).collect()}
+    assert found == {"AAA3": (3, 10.0, "quotes", 12.0, "bars", 20.0), "BBB4": (1, 5.0, "snapshots", 5.0, "snapshots", 0.0)}
