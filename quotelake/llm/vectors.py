@@ -149,41 +149,57 @@ def build_graph(ids: np.ndarray, copies: np.ndarray, vectors: np.ndarray) -> Gra
     return Graph(ids, copies, exact, vectors, layers)
 
 
-def find_links(graph: Graph, queries: np.ndarray, cosine: float = COSINE) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query row, graph row) with a cosine of at least ``cosine``.
-
-    A beam full of links may have missed some: it is widened until it also
-    holds a vector that is no link.  Then some queries with links and some
-    without are compared with the whole graph; where too few of their links
-    were found, the beams of all queries of that kind widen.
+def find_links(graph: Graph, ids: np.ndarray, queries: np.ndarray, cosine: float = COSINE) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query row, graph row) of different ids with a cosine of at least
+    ``cosine``.
+
+    A query whose beam is full of links lies in a dense group and is compared
+    with the whole graph.  Then some other queries with links and some without
+    are compared in the same way; where the beams had found too few of their
+    links, the beams of all queries of that kind widen.  A beam as wide as the
+    graph gives way to the comparison.
     """
     about, least = queries.astype(np.float32), np.float32(cosine - 1e-5)
     pairs: list[tuple[np.ndarray, np.ndarray]] = []
-    waiting, width = np.arange(len(queries)), min(BEAM, len(graph.ids))
+
+    def compare(some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        step = max(1, (1 << 24) // len(graph.ids))
+        found = [np.nonzero(about[some[k : k + step]] @ graph.vectors.T >= least) for k in range(0, len(some), step)]
+        return others([(some[k * step + q], row) for k, (q, row) in enumerate(found)])
+
+    def others(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        query, row = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (zip(*found) if found else ((), ())))
+        own = ids[query] == graph.ids[row]
+        return query[~own], row[~own]
+
+    waiting, width = np.arange(len(queries)), BEAM
     while len(waiting):
-        full = []
+        if width >= len(graph.ids):
+            pairs.append(compare(waiting))
+            break
+        dense = []
         chunk = int(np.clip((1 << 24) // max(len(graph.ids), width * 64), 8, 1024))
         for some in np.split(waiting, range(chunk, len(waiting), chunk)):
-            ids, near = beams(graph.vectors, graph.layers[0], about[some], _enter(graph.vectors, graph.layers[1:], about[some]), width)
+            rows, near = beams(graph.vectors, graph.layers[0], about[some], _enter(graph.vectors, graph.layers[1:], about[some]), width)
             hit = near >= least
-            saturated = hit.all(1) & (width < len(graph.ids))
-            full.append(some[saturated])
-            hit[saturated] = False
-            pairs.append((some[np.nonzero(hit)[0]], ids[hit]))
-        waiting = np.concatenate(full)
-        if not len(waiting) and width < len(graph.ids):
-            found = np.bincount(np.concatenate([q for q, _ in pairs]), minlength=len(queries))
-            for group in (np.flatnonzero(found), np.flatnonzero(found == 0)):
-                audited = group[:: max(1, len(group) // AUDITED)]
-                truth = (about[audited] @ graph.vectors.T >= least).sum()
-                if found[audited].sum() < RECALL * truth:
-                    waiting = np.concatenate([waiting, group])
-            again = np.zeros(len(queries), bool)
-            again[waiting] = True
-            pairs = [(q[~again[q]], row[~again[q]]) for q, row in pairs]
-        width = min(4 * width, len(graph.ids))
-    query, row = (np.concatenate(x) for x in zip(*pairs))
-    return query, row
+            full = hit.all(1)
+            dense.append(some[full])
+            hit[full] = False
+            pairs.append((some[np.nonzero(hit)[0]], rows[hit]))
+        dense = np.concatenate(dense)
+        pairs.append(compare(dense))
+        query, row = others(pairs)
+        found = np.bincount(query, minlength=len(queries))
+        beamed = np.setdiff1d(waiting, dense)
+        again = np.zeros(len(queries), bool)
+        for group in (beamed[found[beamed] > 0], beamed[found[beamed] == 0]):
+            audited = group[:: max(1, len(group) // AUDITED)]
+            truth = np.bincount(compare(audited)[0], minlength=len(queries))[audited]
+            if found[audited].sum() < RECALL * truth.sum():
+                again[group] = True
+        pairs = [(query[~again[query]], row[~again[query]])]
+        waiting, width = np.flatnonzero(again), 4 * width
+    return others(pairs)
 
 
 def _linked(index: pd.DataFrame, block: pd.DataFrame, cosine: float) -> pd.DataFrame:
@@ -194,9 +210,7 @@ def _linked(index: pd.DataFrame, block: pd.DataFrame, cosine: float) -> pd.DataF
         return empty
     graph = Graph(*pickle.loads(index["graph"].iloc[0]))
     ids, queries = block["vec_id"].to_numpy(), unit_rows(block["embedding"])
-    query, row = find_links(graph, queries, cosine)
-    other = ids[query] != graph.ids[row]
-    query, row = query[other], row[other]
+    query, row = find_links(graph, ids, queries, cosine)
     pieces = np.array_split(np.arange(len(query)), len(query) // 65536 + 1)
     exact = np.concatenate([np.einsum("kd,kd->k", queries[query[p]], graph.exact[row[p]]) for p in pieces])
     query, row = query[exact >= cosine], row[exact >= cosine]

@@ -122,6 +122,21 @@ def test_vector_links_equal_all_pairs(spark):
     assert near_vectors(table.where("false")).count() == 0
 
 
+def test_links_of_dense_groups_count_at_both_ends(spark):
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(2, 32))
+    close = np.concatenate([c + rng.normal(scale=0.2, size=(900, 32)) for c in centres])
+    vectors = np.concatenate([close, rng.normal(size=(1500, 32))])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.95
+    np.fill_diagonal(linked, False)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: r["n_links"] for r in near_vectors(table).collect()}
+    counts = np.array([found[i] for i in range(len(vectors))])
+    assert linked.sum() > 100_000 and (counts <= linked.sum(1)).all()
+    assert counts.sum() >= 0.999 * linked.sum() and (counts == linked.sum(1)).mean() > 0.99
+
+
 def test_tiles_cover_reordered_runs():
     item = np.arange(20, dtype=np.uint64)
     moved = np.concatenate([item[10:], [99, 98], item[:10]]).astype(np.uint64)
