@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quotelake.functions import columns as C
+
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Parquet, replacing the target; partitions overwrite dynamically when
@@ -20,10 +22,10 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
-def dates_as_text(df: DataFrame, pattern: str = "yyyyMMdd") -> DataFrame:
+def dates_as_text(df: DataFrame) -> DataFrame:
     """Every date or timestamp column as ``yyyyMMdd`` text."""
     return df.select(*[
-        F.date_format(F.col(f.name), pattern).alias(f.name)
+        C.format_date(f.name).alias(f.name)
         if isinstance(f.dataType, (T.DateType, T.TimestampType, T.TimestampNTZType))
         else F.col(f.name)
         for f in df.schema.fields

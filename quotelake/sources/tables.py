@@ -21,11 +21,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """A typed price table."""
-    return spark.read.parquet(path)
-
-
 def scan_raw_parquet(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Raw quote lines stored as the first Parquet column, whatever its name.
 
@@ -64,24 +59,6 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", True).option("inferSchema", False).csv(path)
 
 
-def scan_delimited(spark: SparkSession, path: str, sep: str = ",", encoding: str = "UTF-8", schema: str | None = None) -> DataFrame:
-    """Delimited text with a header, inferring column types from the data
-    unless a ``schema`` is given.
-
-    Fields may be quoted with '"' and a quote inside is doubled.
-    """
-    reader = spark.read.schema(schema) if schema else spark.read.option("inferSchema", True)
-    return (
-        reader.option("header", True)
-        .option("sep", sep)
-        .option("encoding", encoding)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .csv(path)
-    )
-
-
 WATCHLIST_DOCUMENT = T.StructType([T.StructField("tickers", T.ArrayType(T.StringType()))])
 
 
