@@ -151,7 +151,9 @@ def test_parser_and_stats_stay_in_the_jvm(spark):
     stats = S.ticker_stats(complete_quotes(read_table(spark, tables(), "quote_lines")))
     plan = stats._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEvalPython" not in plan
-    assert "Sort [" not in plan.split("Exchange")[0] or "SortAggregate" not in plan
+    reading = plan.split("Exchange")[-1]  # the stage that parses the lines: no sort, and no fallback to one
+    assert "HashAggregate" in reading and "Sort" not in reading and "ObjectHashAggregate" not in reading
+    assert "rangepartitioning" not in plan
     pushed = complete_quotes(read_table(spark, tables(), "quote_lines"))._jdf.queryExecution().executedPlan().toString()
     assert "StringStartsWith(line,01)" in pushed
 
