@@ -1,15 +1,17 @@
 """Find license notices in documents.
 
-A few long words of each notice form an inverted index: one more than a text
-may lack, so every text that covers enough of a notice holds one of them.  Such
-a text is aligned, word by word and within a band around the shared word, with
-the notice, which tells how much of it is there and where.
+Winnowed fingerprints of the known wordings form an inverted index.  A text
+that holds enough fingerprints of a wording, at about their distances, is
+aligned with it word by word within a band, which tells how much of the
+wording is there and where.
 """
 
 from __future__ import annotations
 
 import bisect
 import math
+import re
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -18,119 +20,156 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.llm.license_texts import common_notices
 from quotelake.llm.phrases import PhraseIndex
 from quotelake.llm.text import chunks, words_of
 
 COVERAGE = 0.8
+FINGERPRINT_WORDS = 2
 KIND = "array<struct<license: string, coverage: double, start: int, stop: int>>"
 
-# Usual short notices by SPDX identifier ("reserved" has none).
-NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("reserved", "All rights reserved"),
-]
 
+class Notice(NamedTuple):
+    """A wording as word hashes.
 
-class Notices(NamedTuple):
-    """License names, word hashes of each notice, the index of its anchor
-    words and their places in it."""
+    ``places`` lists where each word stands, last place first, and ``needed``
+    the places of words that must be there.  Up to ``changes`` words may
+    differ; at least ``least`` fingerprints are then left.
+    """
 
-    names: list[str]
-    words: list[np.ndarray]
-    index: PhraseIndex
-    places: list[np.ndarray]
+    license: str
+    length: int
+    places: dict[int, list[int]]
+    needed: frozenset[int]
+    changes: int
+    least: int
 
 
-def index_notices(notices: list[tuple[str, str]], coverage: float) -> Notices:
-    """Anchor each notice at its longest words, which are rare in other texts."""
-    words, places, anchors = [], [], []
-    for _, wording in notices:
-        w = words_of([wording])
-        spare = len(w.hash) - math.ceil(coverage * len(w.hash))
-        place = np.sort(np.argsort(w.start - w.stop, kind="stable")[: spare + 1])
-        words.append(w.hash)
-        places.append(place)
-        anchors.append(" ".join(wording[a:b] for a, b in zip(w.start[place], w.stop[place])))
-    return Notices([name for name, _ in notices], words, PhraseIndex(anchors, 1), places)
+class Notices(NamedTuple):
+    notices: list[Notice]
+    index: PhraseIndex
 
 
-def align(document: list[int], notice: list[int], shift: int, band: int) -> tuple[int, int, int]:
+def index_notices(notices: list[tuple[str, str]], coverage: float = COVERAGE) -> Notices:
+    """Fingerprints dense enough that a text with ``coverage`` of a wording has one.
+
+    That many unchanged words, cut by the changed ones, leave a run of at least
+    ``run`` words; winnowing keeps a fingerprint of every run of that length.
+    """
+    words = [words_of([wording]) for _, wording in notices]
+    changes = [len(w.hash) - math.ceil(coverage * len(w.hash)) for w in words]
+    runs = [-(-(len(w.hash) - c) // (c + 1)) for w, c in zip(words, changes)]
+    if min(runs, default=FINGERPRINT_WORDS) < FINGERPRINT_WORDS:
+        raise ValueError("a notice is too short, or the coverage too low, to be found by its fingerprints")
+    index = PhraseIndex([wording for _, wording in notices], FINGERPRINT_WORDS, [run - FINGERPRINT_WORDS + 1 for run in runs])
+    out = []
+    for i, ((license, wording), w) in enumerate(zip(notices, words)):
+        places = defaultdict(list)
+        for place in range(len(w.hash) - 1, -1, -1):
+            places[int(w.hash[place])].append(place)
+        marked = [m.span() for m in re.finditer(r"\[[^]]*\]", wording)]
+        needed = frozenset(k for k, at in enumerate(w.start.tolist()) if any(a < at < b for a, b in marked))
+        kept = index.places[index.owners == i]
+        lost = np.bincount((kept[:, None] + np.arange(FINGERPRINT_WORDS)).ravel(), minlength=len(w.hash))
+        least = max(1, len(kept) - int(np.sort(lost)[::-1][: changes[i]].sum()))
+        out.append(Notice(license, len(w.hash), dict(places), needed, changes[i], least))
+    return Notices(out, index)
+
+
+def align(document: list[int], notice: Notice, low: int, high: int) -> tuple[int, int, int] | None:
     """Most words of ``notice`` that ``document`` holds in the same order.
 
-    Word j of the notice may stand at document words ``j + shift`` up to
-    ``band`` places off.  Returns the number of matched words and the first
-    and last of them in the document.
+    Word j of the notice may stand at document words ``j + low`` to ``j +
+    high``.  Returns the number of words and the first and last of them in the
+    document, or None where a needed word is missing.
+    """
+    ends: list[int] = []  # last place in the notice of the best chain of each length
+    firsts: list[int] = []
+    best, seen = (0, 0, 0), set()
+    for at, word in enumerate(document):
+        for place in notice.places.get(word, ()):
+            if not low <= at - place <= high:
+                continue
+            seen.add(place)
+            k = bisect.bisect_left(ends, place)
+            first = firsts[k - 1] if k else at
+            if k == len(ends):
+                ends.append(place)
+                firsts.append(first)
+            else:
+                ends[k], firsts[k] = place, first
+            best = max(best, (k + 1, first - at, at))
+    matched, width, last = best
+    return (matched, last + width, last) if notice.needed <= seen else None
+
+
+def candidates(text: np.ndarray, word: np.ndarray, notice: np.ndarray, place: np.ndarray, notices: list[Notice]) -> Iterator[tuple[int, int, int]]:
+    """``(text, notice, shift)`` where enough fingerprints stand at about their distances.
+
+    The notice's words then lie at least ``shift - changes`` and at most
+    ``shift + 2 * changes`` words behind their places.
+    """
+    shift = word - place
+    order = np.lexsort((shift, notice, text))
+    text, notice, shift = text[order], notice[order], shift[order]
+    span = int(np.ptp(shift)) + max((n.changes for n in notices), default=0) + 1 if len(shift) else 1
+    key = (text * len(notices) + notice) * span + shift - (shift.min() if len(shift) else 0)
+    changes, least = (np.array([n[k] for n in notices], np.int64)[notice] for k in (4, 5))
+    enough = np.searchsorted(key, key + changes, "right") - np.arange(len(key)) >= least
+    last = (-1, -1, 0)
+    for t, i, s, reach in zip(*(x[enough].tolist() for x in (text, notice, shift, changes))):
+        if (t, i) != last[:2] or s > last[2] + reach:
+            last = (t, i, s)
+            yield last
+
+
+def find_notices(texts: list[str | None], known: Notices, coverage: float = COVERAGE) -> Iterator[list[dict]]:
+    """For each text its notices in order, with character spans.
+
+    Of overlapping notices the one with most words stays.
     """
-    width = 2 * band + 1
-    before = [(0, -1, -1)] * (width + 1)  # best up to each place of the previous notice word
-    for j, word in enumerate(notice):
-        now = [(0, -1, -1)] * (width + 1)
-        for k in range(width):
-            at = j + shift + k - band
-            # the band moves one word on with j: place k was k + 1 before
-            best = max(before[k + 1], now[k - 1] if k else before[0], key=lambda x: x[0])
-            if 0 <= at < len(document) and document[at] == word:
-                n, first, _ = before[k]
-                if n + 1 > best[0]:
-                    best = (n + 1, first if n else at, at)
-            now[k] = best
-        now[width] = now[width - 1]
-        before = now
-    return before[width - 1]
-
-
-def find_notices(texts: list[str | None], notices: Notices, coverage: float) -> Iterator[list[dict]]:
-    """For each text its notices in order, with character spans."""
-    first_place = np.concatenate([[0], np.cumsum([len(p) for p in notices.places])]).astype(np.int64)
-    all_places = np.concatenate([*notices.places, np.zeros(0, np.int64)])
     for _, part in chunks(texts):
         w = words_of(part)
-        out: list[list[dict]] = [[] for _ in part]
-        text, word, notice, anchor = notices.index.find(w)
-        place = all_places[first_place[notice] + anchor]
-        order = np.lexsort((word - place, notice, text))
-        best: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
-        for t, at, i, j in zip(*(x[order].tolist() for x in (text, word, notice, place))):
-            wanted = notices.words[i]
-            band = max(2, len(wanted) // 8)
-            low = max(int(w.offset[t]), at - j - band)
-            matched, a, b = align(w.hash[low : min(int(w.offset[t + 1]), at - j + len(wanted) + band)].tolist(), wanted.tolist(), at - j - low, band)
-            if matched >= coverage * len(wanted):
-                best.setdefault((t, i), []).append((matched, low + a, low + b))
-        for (t, i), spans in best.items():
-            origin, taken = int(w.text_stop[t]) - len(part[t]) - 1, []
-            # several anchors find the same notice: the fullest and then tightest span stays
-            for matched, a, b in sorted(set(spans), key=lambda s: (-s[0], s[2] - s[1], s[1])):
+        text, word, notice, place = known.index.find(w)
+        spans: list[list[tuple]] = [[] for _ in part]
+        for t, i, shift in candidates(text, word, notice, place, known.notices):
+            wanted = known.notices[i]
+            low = max(int(w.offset[t]), shift - wanted.changes)
+            high = min(int(w.offset[t + 1]), shift + wanted.length + 2 * wanted.changes)
+            found = align(w.hash[low:high].tolist(), wanted, shift - wanted.changes - low, shift + 2 * wanted.changes - low)
+            if found and found[0] >= coverage * wanted.length:
+                matched, a, b = found
+                spans[t].append((-matched, b - a, -matched / wanted.length, low + a, low + b, wanted.license))
+        for t, found in enumerate(spans):
+            origin, taken, out = int(w.text_stop[t]) - len(part[t]) - 1, [], []
+            for _, _, share, a, b, license in sorted(set(found)):
                 near = bisect.bisect(taken, (a, b))
                 if (near and taken[near - 1][1] >= a) or (near < len(taken) and taken[near][0] <= b):
                     continue
                 taken.insert(near, (a, b))
-                out[t].append({"license": notices.names[i], "coverage": matched / len(notices.words[i]), "start": int(w.start[a]) - origin, "stop": int(w.stop[b]) - origin})
-        yield from (sorted(found, key=lambda m: (m["start"], m["license"])) for found in out)
+                out.append({"license": license, "coverage": -share, "start": int(w.start[a]) - origin, "stop": int(w.stop[b]) - origin})
+            yield sorted(out, key=lambda m: m["start"])
 
 
-def _notices(text: Column, notices: Notices, coverage: float) -> Column:
+def _notices(text: Column, known: Notices, coverage: float) -> Column:
     kind = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("start", pa.int32()), ("stop", pa.int32())]))
 
     @F.arrow_udf(KIND)
     def found(text: pa.Array) -> pa.Array:
-        return pa.array(list(find_notices(text.to_pylist(), notices, coverage)), kind)
+        return pa.array(list(find_notices(text.to_pylist(), known, coverage)), kind)
 
     return found(text)
 
 
-def scan_licenses(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES, coverage: float = COVERAGE) -> DataFrame:
+def scan_licenses(documents: DataFrame, notices: list[tuple[str, str]] | None = None, coverage: float = COVERAGE) -> DataFrame:
     """``(row, notices)``: every document row with the license notices in it.
 
-    ``notices`` are pairs of license and wording.  A notice counts from ``coverage`` of its words on, so small
-    changes of wording do not hide it.  Null and empty texts have none.
+    ``notices`` are pairs of license and wording, ``common_notices`` by default.
+    A notice is found where at most ``1 - coverage`` of its words were changed,
+    dropped or added and no word in square brackets is missing.  Null and
+    empty texts have none; very long texts are searched to their end, repeated
+    notices and repeated rows are all reported, and other columns, whatever
+    their names, stay inside ``row``.
     """
-    return documents.select(F.struct("*").alias("row"), _notices(documents["text"], index_notices(notices, coverage), coverage).alias("notices"))
+    known = index_notices(common_notices() if notices is None else notices, coverage)
+    return documents.select(F.struct("*").alias("row"), _notices(documents["text"], known, coverage).alias("notices"))

@@ -10,14 +10,14 @@ FILTER_BITS = 20
 
 
 class PhraseIndex:
-    """Runs of ``n`` words of each text, or, with ``window`` above 1, only the
-    winnowed ones: the least hash of every ``window`` neighbouring runs.
+    """Runs of ``n`` words of each text, or, where ``windows`` gives a text more
+    than 1, only the winnowed ones: the least hash of every so many neighbours.
 
     Texts of fewer than ``n`` words have no phrase.  ``words[i]`` holds the
     word hashes of text i.
     """
 
-    def __init__(self, texts: list[str | None], n: int, window: int = 1):
+    def __init__(self, texts: list[str | None], n: int, windows: list[int] | None = None):
         self.n, self.words = n, []
         hashes, owners, places = [], [], []
         for first, part in chunks(texts):
@@ -26,7 +26,7 @@ class PhraseIndex:
             self.words += [w.hash[a:b] for a, b in zip(w.offset, w.offset[1:])]
             for t in np.flatnonzero(np.diff(w.offset) >= n).tolist():
                 own = grams[owner == t]
-                views = np.lib.stride_tricks.sliding_window_view(own, min(window, len(own)))
+                views = np.lib.stride_tricks.sliding_window_view(own, min(windows[first + t] if windows else 1, len(own)))
                 kept = np.unique(views.argmin(1) + np.arange(len(views)))
                 hashes.append(own[kept])
                 owners.append(np.full(len(kept), first + t))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from corpus_pipeline import drop_near_duplicates
 from quotelake.llm.components import components
 from quotelake.llm.decontamination import match_benchmark, tile
-from quotelake.llm.licenses import NOTICES, find_notices, index_notices, scan_licenses
+from quotelake.llm.license_texts import FULL_TEXTS, common_notices
+from quotelake.llm.licenses import find_notices, index_notices, scan_licenses
 from quotelake.llm.neardup import REGISTERS, near_duplicates, signatures
 from quotelake.llm.vectors import near_vectors
 
@@ -182,10 +183,49 @@ def test_license_notices(spark, text, expected):
     assert [text[n["start"] : n["stop"]] for n in found] == expected
 
 
-def test_notices_with_any_one_word_changed():
-    index = index_notices(NOTICES, 0.8)
-    for name, wording in NOTICES:
-        words = [m.span() for m in re.finditer(r"[^\W_]+", wording)]
-        changed = [f"some text {wording[:a]}other{wording[b:]} and more" for a, b in words]
-        for text, found in zip(changed, find_notices(changed, index, 0.8)):
-            assert (name in {n["license"] for n in found}) == (len(words) >= 5), text
+def test_licenses_are_told_from_their_relatives(spark):
+    texts = dict(FULL_TEXTS) | {
+        "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
+        "GPL-3.0": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
+        "LGPL-2.1": "This work is licensed under the GNU Lesser General Public License, version 2.1",
+        "AGPL-3.0": "GNU Affero General Public License v3",
+        "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "CC-BY-3.0": "This work is licensed under a Creative Commons Attribution 3.0 Unported License.",
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "CC-BY-NC-4.0": "licensed under CC BY-NC 4.0",
+        "Apache-2.0": "Licensed under the Apache License, Version 2.0",
+    }
+    table = spark.createDataFrame([(name, f"before\n{text}\nafter") for name, text in texts.items()], "name string, text string")
+    found = {r["name"]: r["notices"] for r in scan_licenses(table).select("row.name", "notices").collect()}
+    assert {name: [n["license"] for n in notices] for name, notices in found.items()} == {name: [name] for name in texts}
+    assert all(n["coverage"] == 1 for notices in found.values() for n in notices)
+    versions = ["This work is licensed under the GNU General Public License, version 9", "Licensed under the Apache License, Version 1.1"]
+    assert [len(found) for found in find_notices(versions, index_notices(common_notices()))] == [0, 0]
+    assert scan_licenses(table.where("false")).count() == 0
+
+
+def longest_common(a: list[str], b: list[str]) -> int:
+    row = [0] * (len(b) + 1)
+    for x in a:
+        before, row = row, [0]
+        for j, y in enumerate(b):
+            row.append(before[j] + 1 if x == y else max(row[j], before[j + 1]))
+    return row[-1]
+
+
+def test_notices_with_changed_words_equal_a_full_alignment():
+    """Every wording, with as many random changes as it may have, is found;
+    its coverage is that of the longest common subsequence."""
+    rng, known = random.Random(2), index_notices(common_notices())
+    assert len(known.index.hashes) < 0.75 * sum(n.length for n in known.notices)  # winnowed
+    for notice, (name, wording) in zip(known.notices, common_notices()):
+        original = re.findall(r"[^\W_]+", wording.lower())
+        texts = []
+        for _ in range(6):
+            words = [[w] for w in original]
+            for k in rng.sample([k for k in range(len(words)) if k not in notice.needed], min(notice.changes, len(words) - len(notice.needed))):
+                words[k] = rng.choice([[], ["changed"], ["changed", *words[k]]])
+            texts.append("beforehand " + " ".join(w for group in words for w in group) + " afterwards")
+        for text, found in zip(texts, find_notices(texts, index_notices([(name, wording)]))):
+            assert len(found) == 1, (text, wording)
+            assert round(found[0]["coverage"] * len(original)) == longest_common(text.split(), original)
