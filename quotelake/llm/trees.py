@@ -3,6 +3,7 @@ table of feature rows."""
 
 from __future__ import annotations
 
+from collections import Counter
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -24,26 +25,34 @@ class CalibratedTrees(NamedTuple):
 
 
 def fit_calibrated_trees(rows: DataFrame, iterations: int = 12, depth: int = 4, balanced: bool = False) -> CalibratedTrees:
-    """Learn from ``rows(features array<double>, label)``.
+    """Learn from ``rows(features array<double>, label)`` and, optionally, ``group``.
 
     Three quarters of the rows grow the trees; the rest calibrate them.  Where
     either part lacks a class, all rows serve both purposes.  ``balanced``
-    gives both classes the same weight, for labels whose proportions say
-    nothing about the rows to be scored.
+    gives both classes the same weight in every group, for labels whose
+    proportions say nothing about the rows to be scored.
     """
+    group = F.col("group") if "group" in rows.columns else F.lit("")
     rows = staged(
         rows.select(
             array_to_vector("features").alias("features"),
             F.col("label").cast("double").alias("label"),
+            group.alias("group"),
             (F.pmod(F.xxhash64("features"), F.lit(4)) == 0).alias("calibrates"),
         ),
         "labelled-features",
     ).coalesce(4)
-    counts = {(r["calibrates"], r["label"]): r["count"] for r in rows.groupBy("calibrates", "label").count().collect()}
+    counts, sizes = Counter(), Counter()
+    for r in rows.groupBy("calibrates", "label", "group").count().collect():
+        counts[r["calibrates"], r["label"]] += r["count"]
+        sizes[r["group"], r["label"]] += r["count"]
     ones, total = sum(n for (_, label), n in counts.items() if label == 1), sum(counts.values())
     if ones in (0, total):
         return CalibratedTrees(ones / total if total else 0.5)
-    weight = F.when(F.col("label") == 1, total / (2 * ones)).otherwise(total / (2 * (total - ones))) if balanced else F.lit(1.0)
+    weight = F.lit(1.0)
+    for (name, label), n in sizes.items() if balanced else ():
+        both = n + sizes[name, 1.0 - label]
+        weight = F.when((F.col("group") == name) & (F.col("label") == label), both / (2 * n)).otherwise(weight)
     rows = rows.withColumn("weight", weight)
     split = min(counts.get((part, label), 0) for part in (False, True) for label in (0.0, 1.0)) >= 5
     trees = GBTClassifier(maxIter=iterations, maxDepth=depth, stepSize=0.3, minInstancesPerNode=3, weightCol="weight", seed=11).fit(rows.where("NOT calibrates") if split else rows)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quotelake.llm.mixing import fly, land, mix_sources, source_targets
 from quotelake.llm.sharding import assign_shards, first_map, rebalance
-from quotelake.llm.urls import Rule, judge_urls
+from quotelake.llm.urls import Rule, host_of, judge_urls, path_of, rule_for
 
 RULES = [Rule("allow", "com/"), Rule("block", "example.com/en/"), Rule("allow", "www.example.com/en/")]
 
@@ -50,6 +50,46 @@ def test_trees_follow_the_rules_examples(spark):
     assert sum((r["verdict"] == "block") == bool(r["bad"]) for r in judged) >= 0.9 * len(judged)
 
 
+def test_endings_with_one_verdict_do_not_decide(spark):
+    """Made-up hosts: URLs with long numbers are blocked under ``.mixed``; of
+    ``.bad`` only blocked URLs are known, and ``.new`` is in no rule."""
+    rng = random.Random(4)
+    rows = []
+    for i in range(1800):
+        long = i % 2
+        path = "/".join(str(rng.randrange(10**9)) for _ in range(4)) if long else rng.choice(["about", "news", "home"])
+        place = ("mixed", "bad", "new")[i % 3]
+        rows.append((f"http://h{i % 40}.{place}/{'no' if long else 'ok'}/{path}", place, long))
+    rows += [("http://x.new/no/" + "1/2" * 20_000, "new", 1)] * 2
+    table = spark.createDataFrame(rows, "url string, place string, long int")
+    rules = [Rule("block", "mixed/no/"), Rule("allow", "mixed/ok/"), Rule("block", "bad/no/")]
+    judged = judge_urls(table, rules).where("rule IS NULL").select("row.place", "row.long", "verdict").collect()
+    for place in ("bad", "new"):
+        own = [r for r in judged if r["place"] == place]
+        assert sum((r["verdict"] == "block") == bool(r["long"]) for r in own) >= 0.95 * len(own)
+
+
+def longest_rule(host: str, path: str, rules: list[Rule]) -> str | None:
+    fitting = []
+    for rule in rules:
+        domain, _, folder = rule.place.partition("/")
+        if host.split(".")[-len(domain.split(".")):] == domain.split(".") and path.startswith("/" + folder):
+            fitting.append(rule.place)
+    return max(fitting, key=len, default=None)
+
+
+def test_rules_equal_a_plain_search(spark):
+    rng = random.Random(9)
+    labels, folders = ["a", "b", "ab", "com", "net"], ["", "en", "en/x", "e", "fr"]
+    rules = [Rule(rng.choice(["allow", "block"]), place) for place in {".".join(rng.choices(labels, k=rng.randint(1, 3))) + "/" + rng.choice(["", "en/", "en/x/", "fr/"]) for _ in range(25)}]
+    urls = [f"http://{'.'.join(rng.choices(labels, k=rng.randint(1, 4)))}/{rng.choice(folders)}/p" for _ in range(400)]
+    parts = spark.createDataFrame([(u,) for u in urls], "url string").select("url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+    for r in parts.select("*", rule_for(F.col("host"), F.col("path"), rules).place.alias("rule")).collect():
+        host, _, path = r["url"].removeprefix("http://").partition("/")
+        expected = longest_rule(host, "/" + path, rules)
+        assert len(r["rule"] or "") == len(expected or ""), r
+
+
 def test_targets_share_what_full_sources_cannot_take(spark):
     sizes = {"a": 100, "b": 1000, "c": 10, "d": 0, None: 500}
     found = {r["source"]: r["target"] for r in source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long")).collect()}
