@@ -9,6 +9,7 @@ of an item with tiles contains it, whatever the order of its sentences.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.phrases import PhraseIndex
+from quotelake.llm.staging import staged
 from quotelake.llm.text import chunks, rolling_sums, span_hashes, words_of
 
 SEED_WORDS = 5
 COVERAGE = 0.5
-ITEMS_AT_ONCE = 20_000  # benchmark items looked for in one pass over the documents
+BLOCK_CHARS = 16_000_000  # benchmark text looked for in one pass over the documents
 MATCHES = "array<struct<item_id: bigint, coverage: double, tiles: array<struct<word: int, words: int>>>>"
 
 
@@ -64,11 +66,11 @@ def find_items(texts: list[str | None], ids: list[int], items: PhraseIndex, cove
         out: list[list[dict]] = [[] for _ in part]
         for (t, i), at in pairs.items():
             # only words under a seed can be tiled; gaps are kept apart by a word of no item
-            under = np.unique(np.add.outer(at, np.arange(SEED_WORDS)))
+            under = np.unique(np.add.outer(at, np.arange(min(SEED_WORDS, len(items.words[i])))))
             gap = np.flatnonzero(np.diff(under) > 1) + 1
             if len(under) < coverage * len(items.words[i]):
                 continue  # a tile covers as many words of the item as of the text
-            tiles = tile(np.insert(w.hash[under], gap, 0), items.words[i])
+            tiles = tile(np.insert(w.hash[under], gap, 0), items.words[i], min(SEED_WORDS, len(items.words[i])))
             share = sum(n for *_, n in tiles) / len(items.words[i])
             if share >= coverage:
                 place = np.insert(under, gap, -1) - w.offset[t]
@@ -86,18 +88,32 @@ def _matches(text: Column, ids: list[int], items: PhraseIndex, coverage: float)
     return matches(text)
 
 
-def match_benchmark(documents: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
+def match_benchmark(documents: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``(row, matches)``: every document row with the benchmark items it contains.
 
-    ``benchmark(item_id, text)`` is read in blocks of ``ITEMS_AT_ONCE`` items,
-    each looked for in all documents.  Items of fewer than ``SEED_WORDS``
-    words cannot be told from common phrases and match nothing, nor do null
-    and empty texts.  ``matches`` lists item, share of its words covered and
-    the tiles as positions in the document's words.
+    ``matches`` lists item, share of its words covered and the tiles as
+    positions in the document's words.  An item of fewer than ``SEED_WORDS``
+    words is a common phrase in longer texts, so it matches only documents of
+    just these words.  Null and empty texts match nothing, repeated rows and
+    items are all reported, and very long texts are searched to their end.
+
+    ``benchmark(item_id, text)`` is read in blocks of about ``block_chars``
+    characters, or of one longer item.  Each block is looked for in all
+    documents, and its matches are stored before the next one is read, so
+    memory does not grow with the benchmark.
     """
-    blocks = max(1, -(-benchmark.count() // ITEMS_AT_ONCE))
+    row, text = F.struct("*").alias("row"), documents["text"]
+    chars = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = max(1, -(-chars // block_chars))
     found = []
     for block in range(blocks):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).select(F.col("item_id").cast("long"), "text").toArrow().to_pydict()
-        found.append(_matches(documents["text"], rows["item_id"], PhraseIndex(rows["text"], SEED_WORDS), coverage))
-    return documents.select(F.struct("*").alias("row"), (F.concat(*found) if blocks > 1 else found[0]).alias("matches"))
+        matches = _matches(text, rows["item_id"], PhraseIndex(rows["text"], SEED_WORDS), coverage)
+        if blocks == 1:
+            return documents.select(row, matches.alias("matches"))
+        hits = documents.select(F.sha2(text.cast("binary"), 256).alias("digest"), matches.alias("part")).where(F.size("part") > 0)
+        found.append(staged(hits.dropDuplicates(["digest"]), "benchmark-matches"))
+    by_text = reduce(DataFrame.unionAll, found).groupBy("digest").agg(F.flatten(F.collect_list("part")).alias("all"))
+    best_first = F.expr("array_sort(all, (a, b) -> CASE WHEN a.coverage != b.coverage THEN CAST(sign(b.coverage - a.coverage) AS int) ELSE CAST(sign(a.item_id - b.item_id) AS int) END)")
+    keyed = documents.select(row, F.sha2(text.cast("binary"), 256).alias("digest"))
+    return keyed.join(by_text, "digest", "left").select("row", F.coalesce(best_first, F.array().cast(MATCHES)).alias("matches"))

@@ -17,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.llm.staging import excerpts
 from quotelake.llm.text import Words, chunks, mix, span_hashes, words_of
 
 BUCKETS = 1 << 16  # hashed features share this many weight rows
 AFFIXES = (2, 3)
 SEGMENT, SEQUENCE = 16, 64  # words: one language's run, and a training sequence
-SAMPLE_CHARS = 20_000  # the rest of a longer text teaches nothing more and would fill the driver
+TAUGHT_PARTS, PART_CHARS = 5, 4_000  # what a long text teaches, from all over it
 LEAST_TEXTS = 50  # of each language, however many there are
 UNKNOWN = "und"
 
@@ -153,7 +154,7 @@ def training_texts(documents: DataFrame, sample_rows: int) -> DataFrame:
     all its texts, so that a rare language is learned too.  Texts are taken by
     hash, always the same ones.
     """
-    rows = documents.where("lang IS NOT NULL AND text IS NOT NULL").select(F.substring("text", 1, SAMPLE_CHARS).alias("text"), "lang")
+    rows = documents.where("lang IS NOT NULL AND text IS NOT NULL").select(F.array_join(excerpts(F.col("text"), TAUGHT_PARTS, PART_CHARS), "").alias("text"), "lang")
     found = rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")).collect()
     each = max(sample_rows // max(len(found), 1), LEAST_TEXTS)
     limits = documents.sparkSession.createDataFrame([(r["lang"], int((1 << 30) * min(1.0, each / r["texts"]))) for r in found], "lang string, below long")
@@ -164,8 +165,8 @@ def training_texts(documents: DataFrame, sample_rows: int) -> DataFrame:
 def fit_languages(documents: DataFrame, sample_rows: int = 1_000) -> LanguageModel:
     """Learn every language of ``documents`` from its ``training_texts``.
 
-    Only ``text`` and ``lang`` are read, and of long texts the first
-    ``SAMPLE_CHARS`` characters.
+    Only ``text`` and ``lang`` are read.  Texts of more than ``TAUGHT_PARTS *
+    PART_CHARS`` characters teach by that many parts, spread over the text.
     """
     sample = training_texts(documents, sample_rows).orderBy("text", "lang").toArrow().to_pydict()
     return train(sample["text"], sample["lang"])
@@ -208,5 +209,8 @@ def _labels(text: Column, model: LanguageModel) -> Column:
 
 def label_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """``(row, language)``: every input row as a struct with a struct of
-    ``lang_pred`` and ``score``, that language's share of the distinct words."""
+    ``lang_pred`` and ``score``, that language's share of the distinct words.
+
+    Whole texts are labelled.  Null and empty texts and texts without a letter
+    are ``und`` with score 0; of tied languages the first by name wins."""
     return documents.select(F.struct("*").alias("row"), _labels(documents["text"], model).alias("language"))

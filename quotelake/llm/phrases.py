@@ -13,7 +13,8 @@ class PhraseIndex:
     """Runs of ``n`` words of each text, or, where ``windows`` gives a text more
     than 1, only the winnowed ones: the least hash of every so many neighbours.
 
-    Texts of fewer than ``n`` words have no phrase.  ``words[i]`` holds the
+    A text of fewer than ``n`` words is one phrase, which only a text of just
+    these words shares.  ``words[i]`` holds the
     word hashes of text i.
     """
 
@@ -24,7 +25,7 @@ class PhraseIndex:
             w = words_of(part)
             grams, owner = word_ngrams(w, n)
             self.words += [w.hash[a:b] for a, b in zip(w.offset, w.offset[1:])]
-            for t in np.flatnonzero(np.diff(w.offset) >= n).tolist():
+            for t in np.flatnonzero(np.diff(w.offset)).tolist():
                 own = grams[owner == t]
                 views = np.lib.stride_tricks.sliding_window_view(own, min(windows[first + t] if windows else 1, len(own)))
                 kept = np.unique(views.argmin(1) + np.arange(len(views)))

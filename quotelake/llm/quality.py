@@ -1,8 +1,9 @@
 """Text quality from compression.
 
 A text that compresses better with a dictionary built from good texts than
-with one built from bad texts is probably good.  The size difference per
-byte, calibrated by isotonic regression, is the score.
+with one built from bad texts is probably good.  Texts are compressed in pieces,
+since a long text soon compresses by its own earlier words.  The size
+difference per byte, calibrated by isotonic regression, is the score.
 """
 
 from __future__ import annotations
@@ -16,11 +17,12 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.staging import bounded_sample, staged
+from quotelake.llm.staging import bounded_sample, excerpts, staged
 
 LEVEL = 3
 DICTIONARY_BYTES = 112 << 10
-SAMPLE_CHARS = 20_000  # longer texts teach nothing more and would fill the driver
+PIECE_BYTES = 4096
+TAUGHT_PIECES = 5  # that one text gives to a dictionary, from all over it
 
 
 class QualityModel(NamedTuple):
@@ -57,7 +59,8 @@ def size_difference(texts: list[str | None], bad: bytes, good: bytes) -> np.ndar
     out = np.zeros(len(texts))
     for i, text in enumerate(texts):
         data = (text or "").encode("utf-8", "replace")
-        out[i] = (len(with_bad.compress(data)) - len(with_good.compress(data))) / (len(data) + 1)
+        pieces = [data[k : k + PIECE_BYTES] for k in range(0, max(len(data), 1), PIECE_BYTES)]
+        out[i] = sum(len(with_bad.compress(p)) - len(with_good.compress(p)) for p in pieces) / (len(data) + 1)
     return out
 
 
@@ -73,17 +76,19 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = 9_00
     """Learn from up to about ``sample_rows`` of ``labels(doc_id, quality)``.
 
     Two thirds of the sampled texts make the dictionaries, the others
-    calibrate.  Labels other than 0 and 1 and null texts are left out.
+    calibrate.  Labels other than 0 and 1 and null texts are left out.  A
+    repeated text or label counts each time.
     """
     labels = labels.select("doc_id", F.col("quality").alias("label")).where("label IN (0, 1)")
     sample = F.broadcast(bounded_sample(labels, F.col("doc_id"), sample_rows))
     rows = staged(
-        documents.select("doc_id", "text").where(F.length("text") <= SAMPLE_CHARS).join(sample, "doc_id")
+        documents.select("doc_id", "text").where("text IS NOT NULL").join(sample, "doc_id")
         .select("text", F.col("label").cast("double").alias("label"), (F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0).alias("calibrates")),
         "quality-sample",
     )
     # in hashed order: training picks poor material from texts sorted by their words
-    taught = rows.where("NOT calibrates").orderBy(F.xxhash64("text"), "text").toArrow().to_pydict()
+    pieces = rows.where("NOT calibrates").select("label", F.explode(excerpts(F.col("text"), TAUGHT_PIECES, PIECE_BYTES)).alias("text"))
+    taught = pieces.orderBy(F.xxhash64("text"), "text").toArrow().to_pydict()
     texts = {y: [t for t, label in zip(taught["text"], taught["label"]) if label == y] for y in (0.0, 1.0)}
     bad, good = build_dictionary(texts[0.0]), build_dictionary(texts[1.0])
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}

@@ -26,6 +26,15 @@ def bounded_sample(df: DataFrame, key: Column, rows: int) -> DataFrame:
     return df.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) < int((1 << 30) * rows / total))
 
 
+def excerpts(text: Column, pieces: int, chars: int) -> Column:
+    """``text`` cut into parts of ``chars`` characters: all of them, or of a
+    longer text ``pieces`` parts at even distances from start to end."""
+    parts = F.ceil(F.length(text) / chars)
+    taken = F.least(parts, F.lit(pieces))
+    numbers = F.when(taken > 0, F.sequence(F.lit(0).cast("long"), taken - 1)).otherwise(F.array().cast("array<bigint>"))
+    return F.transform(numbers, lambda i: F.substring(text, (F.floor(i * parts / taken) * chars + 1).cast("int"), F.lit(chars)))
+
+
 def held_out(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether crc32 of the id's decimal text leaves ``fold`` modulo ``folds``."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))

@@ -159,11 +159,45 @@ def test_benchmark_passages(spark):
     documents = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id long, text string, matches string")
     benchmark = spark.createDataFrame([(10, PASSAGE), (11, "too short"), (12, None), (13, PASSAGE)], "item_id long, text string")
     found = {r["doc_id"]: [m["item_id"] for m in r["matches"]] for r in match_benchmark(documents, benchmark).select("row.doc_id", "matches").collect()}
-    assert found == {1: [10, 13], 2: [10, 13], 3: [], 4: [], 5: [], 6: [10, 13], 7: [], 8: [10, 13]}
+    assert found == {1: [10, 13], 2: [10, 13], 3: [], 4: [], 5: [], 6: [10, 13], 7: [11], 8: [10, 13]}
+    assert {r["doc_id"]: [m["item_id"] for m in r["matches"]] for r in match_benchmark(documents, benchmark, block_chars=60).select("row.doc_id", "matches").collect()} == found
     assert match_benchmark(documents, benchmark.where("false")).where(F.size("matches") > 0).count() == 0
     assert match_benchmark(documents.where("false"), benchmark).count() == 0
 
 
+def plain_tiling(document: list[str], item: list[str]) -> int:
+    """Words of ``item`` covered when the longest shared run is marked again and again."""
+    free_a, free_b, covered = [True] * len(document), [True] * len(item), 0
+    for n in range(min(len(document), len(item)), 4, -1):
+        for a in range(len(document) - n + 1):
+            for b in range(len(item) - n + 1):
+                if document[a : a + n] == item[b : b + n] and all(free_a[a : a + n]) and all(free_b[b : b + n]):
+                    free_a[a : a + n] = free_b[b : b + n] = [False] * n
+                    covered += n
+    return covered
+
+
+def test_benchmark_matches_equal_plain_tiling(spark):
+    rng = random.Random(11)
+    items = [[rng.choice("abcdefghijkl") for _ in range(rng.randint(5, 30))] for _ in range(12)]
+    texts = []
+    for _ in range(60):
+        item = rng.choice(items)
+        cuts = sorted(rng.choices(range(len(item) + 1), k=2))
+        parts = [item[: cuts[0]], item[cuts[0] : cuts[1]], item[cuts[1] :], rng.choices("abcdxyz", k=10), rng.choice(items)[:9]]
+        texts.append([w for part in rng.sample(parts, rng.randint(2, 5)) for w in part])
+    texts += texts[:3]
+    documents = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    expected = {(d, i): plain_tiling(t, item) for d, t in enumerate(texts) for i, item in enumerate(items)}
+    expected = {k: n for k, n in expected.items() if n >= 0.5 * len(items[k[1]])}
+    for block_chars in (10**6, 100):
+        rows = match_benchmark(documents, benchmark, block_chars=block_chars).select("row.doc_id", "matches").collect()
+        assert len(rows) == len(texts)
+        assert {(r["doc_id"], m["item_id"]): round(m["coverage"] * len(items[m["item_id"]])) for r in rows for m in r["matches"]} == expected
+        assert all(r["matches"] == sorted(r["matches"], key=lambda m: (-m["coverage"], m["item_id"])) for r in rows)
+
+
 @pytest.mark.parametrize(
     "text, expected",
     [

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotelake.llm.language import fit_languages, forward_backward, label_languages, train, training_texts
-from quotelake.llm.quality import fit_quality, score_quality
+from quotelake.llm.quality import build_dictionary, fit_quality, score_quality, size_difference
+from quotelake.llm.staging import excerpts
 from quotelake.llm.text import word_ngrams, words_of
 from quotelake.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -79,6 +80,36 @@ def test_rare_languages_are_learned_and_repeated_texts_count_once(spark):
     assert len(found) == len(set(found)) < 120
 
 
+def test_excerpts_reach_the_end_of_a_text(spark):
+    texts = ["", "abc", "abcd", "abcdefghi", "".join(map(chr, range(200, 1200))), None]
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = [r[0] for r in table.select(excerpts(F.col("text"), 3, 4)).collect()]
+    assert found[:4] == [[], ["abc"], ["abcd"], ["abcd", "efgh", "i"]]
+    assert found[4] == [texts[4][k : k + 4] for k in (0, 83 * 4, 166 * 4)]
+
+
+def test_long_texts_teach_and_are_judged_like_short_ones(spark):
+    """Every text begins with 24,000 characters that say nothing."""
+    rng, rows = random.Random(5), []
+    for i in range(60):
+        lang = ("aa", "bb")[i % 2]
+        rows.append((i, "12345678 " * 2_700 + made_up(rng, WORDS[lang], 8_000), lang, i % 2))
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    taught, new = table.where("doc_id < 40"), table.where("doc_id >= 40")
+    languages = label_languages(new, fit_languages(taught)).select("row.lang", "language.lang_pred").collect()
+    assert all(r["lang"] == r["lang_pred"] for r in languages)
+    scores = score_quality(new, fit_quality(taught, taught.select("doc_id", "quality"))).select("row.quality", "score").collect()
+    assert all((r["score"] >= 0.5) == bool(r["quality"]) for r in scores)
+
+
+def test_size_difference_does_not_fade_with_length():
+    rng = random.Random(6)
+    good, bad = (build_dictionary([made_up(rng, WORDS[lang]) for _ in range(200)]) for lang in ("aa", "bb"))
+    text = made_up(rng, WORDS["aa"], 700)
+    once, often = size_difference([text, " ".join(made_up(rng, WORDS["aa"], 700) for _ in range(100))], bad, good)
+    assert 0 < 0.7 * once < often
+
+
 def test_words_of_a_mixed_text_get_their_own_language():
     rng = random.Random(2)
     texts = [made_up(rng, WORDS[lang]) for lang in ("aa", "bb") * 20]
