@@ -1,13 +1,17 @@
-"""Links between embeddings of high cosine, from navigable small-world graphs.
-
-Vectors are dealt to shards, and each shard builds a hierarchical graph of
-its own.  Every vector is then looked up in every shard.  Lookups run side by
-side in numpy: all beams of a block of queries advance together.
+"""Links between embeddings of high cosine, found through a navigable
+small-world graph.
+
+A hierarchical graph links pivots, which are vectors of a bounded sample that
+lie well apart.  Every vector walks that graph to its nearest pivots and joins
+their cells; vectors that share a cell are compared.  Cells are compared in
+blocks of bounded size, so no task holds more than two blocks, however many
+vectors there are or lie close together.
 """
 
 from __future__ import annotations
 
 import pickle
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,27 +20,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.components import components
-from quotelake.llm.staging import staged
+from quotelake.llm.staging import bounded_sample, staged
 
 COSINE = 0.95
-LINKS = 16  # neighbours kept per vector and layer
-BEAM = 32  # vectors a lookup keeps in view, widened where that is too few
-RECALL = 0.98  # of the audited links, below which beams are widened
-AUDITED = 32
-SHARDS = 8
-SHARD_ROWS = 250_000  # more vectors than SHARDS * SHARD_ROWS get more shards
-BLOCK_ROWS = 20_000  # queries looked up by one task
+LINKS = 16  # neighbours kept per pivot and layer
+ENTRIES = 16  # pivots from which a lookup steps to their neighbours
+ENTRY_ROWS = 1024  # pivots compared to find them, or 1/LINKS of all if that is more
+CELL_ROWS = 2_500  # vectors per pivot
+LEAST_PIVOTS = 64
+PIVOT_NUMBERS = 1 << 22  # bound on the components of all pivots together
+SPREAD = 0.8  # cosine from which one of two pivots is left out
+CELLS = (3, 4, 6, 8)  # cells a vector joins: the first number that reaches RECALL
+RECALL = 0.98  # of an audited vector's links, on average
+AUDITED = 1024
+BLOCK_NUMBERS = 1 << 21  # components in a block; larger cells are compared block by block
+PAIRS = 1 << 20  # compared at once
 
 
-class Graph(NamedTuple):
-    """``layers[0]`` links all vectors, each further layer the first
-    1/``LINKS`` of those below; -1 fills unused links."""
+class Pivots(NamedTuple):
+    """Pivots in random order and the neighbours of each; -1 fills unused links."""
 
-    ids: np.ndarray
-    copies: np.ndarray
-    exact: np.ndarray  # unit vectors in double precision
-    vectors: np.ndarray  # the same in single precision, for the search
-    layers: list[np.ndarray]
+    vectors: np.ndarray  # unit vectors in single precision
+    links: np.ndarray
 
 
 def unit_rows(values: pd.Series) -> np.ndarray:
@@ -135,100 +140,197 @@ def _layer(vectors: np.ndarray, size: int, upper: list[np.ndarray]) -> np.ndarra
     return links
 
 
-def build_graph(ids: np.ndarray, copies: np.ndarray, vectors: np.ndarray) -> Graph:
-    """The rows' order decides which reach the upper layers; it is shuffled."""
-    order = np.random.default_rng(3).permutation(np.argsort(ids, kind="stable"))
-    ids, copies, exact = ids[order], copies[order], vectors[order]
-    vectors = exact.astype(np.float32)
-    sizes = [len(ids)]
+def _apart(vectors: np.ndarray) -> np.ndarray:
+    """The vectors without those too close to an earlier one that stays: a
+    dense group keeps few pivots, so its members meet in the same cells."""
+    kept = vectors[:0]
+    for part in np.split(vectors, range(256, len(vectors), 256)):
+        part = part[~(part @ kept.T >= SPREAD).any(1)]
+        close, stays = part @ part.T >= SPREAD, np.ones(len(part), bool)
+        for i in range(1, len(part)):
+            stays[i] = not close[i, :i][stays[:i]].any()
+        kept = np.concatenate([kept, part[stays]])
+    return kept
+
+
+def build_graph(vectors: np.ndarray) -> Pivots:
+    """The graph is built from the top: each layer links the first 1/``LINKS``
+    of the pivots below, and leads the next one's pivots to their neighbours."""
+    order = np.random.default_rng(3).permutation(np.lexsort(vectors.T))
+    vectors = _apart(vectors[order].astype(np.float32))
+    sizes = [len(vectors)]
     while sizes[-1] > 4 * LINKS:
         sizes.append(sizes[-1] // LINKS)
     layers: list[np.ndarray] = []
     for size in sizes[::-1]:
         layers.insert(0, _layer(vectors, size, layers))
-    return Graph(ids, copies, exact, vectors, layers)
+    return Pivots(vectors, layers[0])
 
 
-def find_links(graph: Graph, ids: np.ndarray, queries: np.ndarray, cosine: float = COSINE) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query row, graph row) of different ids with a cosine of at least
-    ``cosine``.
+def nearest_cells(pivots: Pivots | None, vectors: np.ndarray, cosine: float) -> np.ndarray:
+    """The cells of each vector, nearest pivot first; -1 fills the rows.
 
-    A query whose beam is full of links lies in a dense group and is compared
-    with the whole graph.  Then some other queries with links and some without
-    are compared in the same way; where the beams had found too few of their
-    links, the beams of all queries of that kind widen.  A beam as wide as the
-    graph gives way to the comparison.
+    A cell is left out where all vectors linked to this one must lie nearer to
+    its first pivot: those that share the cell share the first one too.
+    Without pivots, all vectors lie in cell 0.
     """
-    about, least = queries.astype(np.float32), np.float32(cosine - 1e-5)
-    pairs: list[tuple[np.ndarray, np.ndarray]] = []
-
-    def compare(some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        step = max(1, (1 << 24) // len(graph.ids))
-        found = [np.nonzero(about[some[k : k + step]] @ graph.vectors.T >= least) for k in range(0, len(some), step)]
-        return others([(some[k * step + q], row) for k, (q, row) in enumerate(found)])
-
-    def others(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        query, row = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (zip(*found) if found else ((), ())))
-        own = ids[query] == graph.ids[row]
-        return query[~own], row[~own]
-
-    waiting, width = np.arange(len(queries)), BEAM
-    while len(waiting):
-        if width >= len(graph.ids):
-            pairs.append(compare(waiting))
-            break
-        dense = []
-        chunk = int(np.clip((1 << 24) // max(len(graph.ids), width * 64), 8, 1024))
-        for some in np.split(waiting, range(chunk, len(waiting), chunk)):
-            rows, near = beams(graph.vectors, graph.layers[0], about[some], _enter(graph.vectors, graph.layers[1:], about[some]), width)
-            hit = near >= least
-            full = hit.all(1)
-            dense.append(some[full])
-            hit[full] = False
-            pairs.append((some[np.nonzero(hit)[0]], rows[hit]))
-        dense = np.concatenate(dense)
-        pairs.append(compare(dense))
-        query, row = others(pairs)
-        found = np.bincount(query, minlength=len(queries))
-        beamed = np.setdiff1d(waiting, dense)
-        again = np.zeros(len(queries), bool)
-        for group in (beamed[found[beamed] > 0], beamed[found[beamed] == 0]):
-            audited = group[:: max(1, len(group) // AUDITED)]
-            truth = np.bincount(compare(audited)[0], minlength=len(queries))[audited]
-            if found[audited].sum() < RECALL * truth.sum():
-                again[group] = True
-        pairs = [(query[~again[query]], row[~again[query]])]
-        waiting, width = np.flatnonzero(again), 4 * width
-    return others(pairs)
-
-
-def _linked(index: pd.DataFrame, block: pd.DataFrame, cosine: float) -> pd.DataFrame:
-    """Links of a block of queries in one shard: per query their number, and
-    edges (id, root) that connect all linked vectors."""
-    empty = pd.DataFrame({"id": [], "root": [], "links": []}, dtype="int64")
-    if not len(index) or not len(block):
-        return empty
-    graph = Graph(*pickle.loads(index["graph"].iloc[0]))
-    ids, queries = block["vec_id"].to_numpy(), unit_rows(block["embedding"])
-    query, row = find_links(graph, ids, queries, cosine)
-    pieces = np.array_split(np.arange(len(query)), len(query) // 65536 + 1)
-    exact = np.concatenate([np.einsum("kd,kd->k", queries[query[p]], graph.exact[row[p]]) for p in pieces])
-    query, row = query[exact >= cosine], row[exact >= cosine]
-    if not len(query):
-        return empty
-    nodes, at = np.unique(np.concatenate([ids[query], graph.ids[row]]), return_inverse=True)
-    a, b, root = at[: len(query)], at[len(query) :], np.arange(len(nodes))
+    if pivots is None:
+        return np.zeros((len(vectors), 1), np.int64)
+    pivot, links = pivots
+    cells, reach = np.full((len(vectors), CELLS[-1]), -1, np.int64), np.sqrt(2 - 2 * cosine)
+    upper = pivot[: max(ENTRY_ROWS, len(pivot) // LINKS)]
+    for k in range(0, len(vectors), 256):
+        some = vectors[k : k + 256].astype(np.float32)
+        entries = np.argpartition(-(some @ upper.T), min(ENTRIES, len(upper)) - 1, 1)[:, :ENTRIES]
+        ids = np.sort(np.hstack([entries, links[entries].reshape(len(some), -1)]), 1)
+        ids[:, 1:][ids[:, 1:] == ids[:, :-1]] = -1
+        near = np.where(ids >= 0, (pivot[ids] @ some[:, :, None])[:, :, 0], -np.inf)
+        order = np.argsort(-near, 1, kind="stable")[:, : CELLS[-1]]
+        ids, near = np.take_along_axis(ids, order, 1), np.take_along_axis(near, order, 1)
+        between = np.einsum("qd,qkd->qk", pivot[ids[:, 0]], pivot[ids])
+        needed = near[:, :1] - near <= reach * np.sqrt(np.maximum(2 - 2 * between, 0)) + 1e-5
+        cells[k : k + 256, : ids.shape[1]] = np.where(needed & np.isfinite(near), ids, -1)
+    return np.take_along_axis(cells, np.argsort(cells < 0, 1, kind="stable"), 1)
+
+
+def _by_length(values: pd.Series) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Length, places and unit vectors of the vectors of each length."""
+    lengths = values.map(len).to_numpy()
+    for length in np.unique(lengths):
+        at = np.flatnonzero(lengths == length)
+        yield int(length), at, unit_rows(values.iloc[at])
+
+
+def _padded(cells: pd.Series) -> np.ndarray:
+    """Lists of cells as the rows of a matrix; -1 fills them."""
+    out = np.full((len(cells), CELLS[-1]), -1, np.int64)
+    out[np.arange(CELLS[-1]) < cells.map(len).to_numpy()[:, None]] = np.concatenate(cells.to_list())
+    return out
+
+
+def _merge(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Join the trees of each pair in ``root``, which names every row's root."""
     while True:
-        least = root.copy()
-        np.minimum.at(least, a, root[b])
-        np.minimum.at(least, b, least[a])
-        least = least[least]
-        if (least == root).all():
-            break
-        root = least
-    links = np.zeros(len(nodes), np.int64)
-    np.add.at(links, a, graph.copies[row])
-    return pd.DataFrame({"id": nodes, "root": nodes[root], "links": links})
+        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+        split = low != high
+        if not split.any():
+            return
+        a, b = a[split], b[split]
+        np.minimum.at(root, high[split], low[split])
+        while (root[root] != root).any():
+            root[:] = root[root]
+
+
+def _meet_first(earlier: np.ndarray, kind: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the rows of each pair share no earlier cell, where the pair
+    would count already.  ``earlier`` lists those cells per kind of row."""
+    def none_shared(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        return ~((x[..., :, None] == y[..., None, :]) & (x[..., :, None] >= 0)).any((-1, -2))
+
+    if len(earlier) ** 2 < len(a):
+        return none_shared(earlier[:, None], earlier[None])[kind[a], kind[b]]
+    return none_shared(earlier[kind[a]], earlier[kind[b]])
+
+
+def find_links(block: pd.DataFrame, cosine: float = COSINE) -> pd.DataFrame:
+    """Links within one block of a cell, or between two: per linked vector
+    their number, and edges (id, root) that connect all linked vectors.
+
+    Single precision decides all pairs but those near the bound, which are
+    compared in double precision.  Pairs are counted as they are found.
+    """
+    block = block.sort_values("part", kind="stable")
+    ids, copies, part = (block[c].to_numpy() for c in ("vec_id", "copies", "part"))
+    exact, cell = unit_rows(block["embedding"]), block["cell"].iloc[0]
+    about, doubt = exact.astype(np.float32), 1e-5 + exact.shape[1] * 2.0**-23
+    cells = _padded(block["cells"])
+    earlier, kind = np.unique(np.sort(np.where(cells < cell, cells, -1), 1), axis=0, return_inverse=True)
+    kind = kind.reshape(-1)
+    within = block["first"].iloc[0] == block["second"].iloc[0]
+    border = len(ids) if within else int((part == part[0]).sum()) if part[0] != part[-1] else 0
+    root, links, start = np.arange(len(ids)), np.zeros(len(ids), np.int64), 0
+    while start < border:
+        other = start if within else border
+        stop = min(border, start + max(1, PAIRS // (len(ids) - other)))
+        near = (about[start:stop] @ about[other:].T).ravel()
+        hit = np.flatnonzero(near >= cosine - doubt)
+        a, b = np.divmod(hit, len(ids) - other)
+        a, b, near = a + start, b + other, near[hit]
+        real = ids[a] != ids[b]
+        if within:
+            real &= a < b
+        a, b, near = a[real], b[real], near[real]
+        if len(a):
+            unsure = np.flatnonzero(near < cosine + doubt)
+            real = _meet_first(earlier, kind, a, b)
+            for some in np.split(unsure, range(65536, len(unsure), 65536)):
+                real[some] &= np.einsum("kd,kd->k", exact[a[some]], exact[b[some]]) >= cosine
+            a, b = a[real], b[real]
+            np.add.at(links, a, copies[b])
+            np.add.at(links, b, copies[a])
+            _merge(root, a, b)
+        start = stop
+    linked = links > 0
+    return pd.DataFrame({"id": ids[linked], "root": ids[root[linked]], "links": links[linked]})
+
+
+def _fit_pivots(vectors: DataFrame) -> dict[int, Pivots]:
+    """A graph of pivots for each length of vectors in a bounded sample."""
+    total, numbers = vectors.agg(F.count("*"), F.avg(F.size("embedding"))).first()
+    if not total:
+        return {}
+    rows = max(LEAST_PIVOTS, min(total // CELL_ROWS, int(PIVOT_NUMBERS / numbers)))
+    sample = bounded_sample(vectors, F.col("embedding"), rows).select("embedding", F.size("embedding").alias("length")).distinct()
+
+    def build(some: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"length": some["length"].iloc[:1], "graph": [pickle.dumps(tuple(build_graph(unit_rows(some["embedding"]))))]})
+
+    return {r["length"]: Pivots(*pickle.loads(r["graph"])) for r in sample.groupBy("length").applyInPandas(build, "length int, graph binary").collect()}
+
+
+def _cells_needed(routed: DataFrame, cosine: float) -> int:
+    """How many cells a vector must join.  A bounded sample of vectors is
+    compared with all others, and each link found is looked up in the cells."""
+    audited = bounded_sample(routed, F.col("vec_id"), AUDITED).select("vec_id", "embedding", "cells").toPandas()
+    if not len(audited):
+        return CELLS[0]
+    known = {length: (at, vectors) for length, at, vectors in _by_length(audited["embedding"])}
+    own, cells = audited["vec_id"].to_numpy(), _padded(audited["cells"])
+
+    def audit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ids = batch["vec_id"].to_numpy()
+            for length, at, vectors in _by_length(batch["embedding"]):
+                if length not in known:
+                    continue
+                places, queries = known[length]
+                row, query = np.nonzero(vectors.astype(np.float32) @ queries.astype(np.float32).T >= cosine)
+                row, query = at[row], places[query]
+                row, query = row[ids[row] != own[query]], query[ids[row] != own[query]]
+                if len(row):
+                    theirs = _padded(batch["cells"].iloc[row])
+                    met = {f"met_{n}": ((theirs[:, :n, None] == cells[query][:, None, :n]) & (theirs[:, :n, None] >= 0)).any((1, 2)) for n in CELLS}
+                    yield pd.DataFrame({"query": query, "links": 1, **met}).groupby("query", as_index=False).sum()
+
+    names = ["links", *(f"met_{n}" for n in CELLS)]
+    counts = routed.select("vec_id", "embedding", "cells").mapInPandas(audit, ", ".join(f"{c} long" for c in ["query", *names]))
+    shares = counts.groupBy("query").agg(*(F.sum(c).alias(c) for c in names)).agg(*(F.avg(F.col(c) / F.col("links")) for c in names[1:])).first()
+    return next((n for n, share in zip(CELLS, shares) if share is None or share >= RECALL), CELLS[-1])
+
+
+def deal_blocks(routed: DataFrame) -> DataFrame:
+    """A row for each vector and comparison it takes part in.
+
+    A comparison is named by ``length, cell, first, second``: it is within one
+    block of a cell, or between two.  ``part`` is the vector's own block.
+    """
+    members = routed.withColumn("length", F.size("embedding")).withColumn("cell", F.explode("cells"))
+    blocks = F.ceil(F.col("count") * F.col("length") / BLOCK_NUMBERS).alias("blocks")
+    # only cells of more than one block are listed, so the list stays short
+    large = members.groupBy("length", "cell").count().select("length", "cell", blocks).where("blocks > 1")
+    dealt = members.join(F.broadcast(large), ["length", "cell"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("vec_id"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    return dealt.select("vec_id", "copies", "embedding", "cells", "length", "cell", "part", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"))
 
 
 def near_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
@@ -243,27 +345,31 @@ def near_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
     """
     usable = F.expr("coalesce(forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity')) AND exists(embedding, x -> x != 0), false)")
     rows = embeddings.select("vec_id", "embedding", usable.alias("usable"))
-    groups = rows.where("usable").groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
-    total = rows.count()
-    shards, blocks = max(SHARDS, -(-total // SHARD_ROWS)), max(1, -(-total // BLOCK_ROWS))
-    each = groups.select("vec_id", "copies", "embedding", F.size("embedding").alias("length"), F.pmod(F.xxhash64("vec_id"), F.lit(shards)).alias("shard"))
-    each = staged(each, "distinct-vectors")
-
-    def build(shard: pd.DataFrame) -> pd.DataFrame:
-        graph = build_graph(shard["vec_id"].to_numpy(), shard["copies"].to_numpy(), unit_rows(shard["embedding"]))
-        return pd.DataFrame({"length": shard["length"].iloc[:1], "shard": shard["shard"].iloc[:1], "graph": [pickle.dumps(tuple(graph))]})
-
-    graphs = staged(each.groupBy("length", "shard").applyInPandas(build, "length int, shard long, graph binary"), "vector-graphs")
-    everywhere = each.select("vec_id", "embedding", "length", F.pmod(F.hash("vec_id"), F.lit(blocks)).alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"))
-    served = graphs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    key = ("length", "shard", "block")
+    vectors = rows.where("usable")
+    pivots = embeddings.sparkSession.sparkContext.broadcast(_fit_pivots(vectors))
+
+    def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            cells = np.full((len(batch), CELLS[-1]), -1, np.int64)
+            for length, at, units in _by_length(batch["embedding"]):
+                found = nearest_cells(pivots.value.get(length), units, cosine)
+                cells[at, : found.shape[1]] = found
+            yield batch.assign(cells=[c[c >= 0] for c in cells])
+
+    groups = vectors.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+    schema = groups.schema.simpleString()[len("struct<") : -1]
+    each = staged(groups.mapInPandas(route, f"{schema},cells:array<int>"), "routed-vectors")
+    dealt = deal_blocks(each.withColumn("cells", F.slice("cells", 1, _cells_needed(each, cosine))))
     found = staged(
-        served.groupBy(*key).cogroup(everywhere.groupBy(*key)).applyInPandas(lambda index, block: _linked(index, block, cosine), "id long, root long, links long"),
+        dealt.groupBy("length", "cell", "first", "second").applyInPandas(lambda block: find_links(block, cosine), "id long, root long, links long"),
         "vector-links",
     )
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     reached = components(found.select(F.col("id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "id")
-    resolved = each.select(F.col("embedding").alias("vector"), F.col("vec_id").alias("id"), "copies").join(links.join(reached, "id"), "id", "left")
-    joined = rows.join(resolved, rows["usable"] & (F.col("embedding") == F.col("vector")), "left")
+    # 128 bits stand for a vector, so that the vectors themselves are not shuffled again
+    marks = F.xxhash64("embedding").alias("mark"), F.xxhash64(F.lit("second"), "embedding").alias("mark2")
+    resolved = each.select(*marks, F.col("vec_id").alias("id"), "copies").join(links.join(reached, "id"), "id", "left")
+    marked = rows.select("vec_id", *(F.when(F.col("usable"), m).alias(n) for m, n in zip(marks, ("mark", "mark2"))))
+    output = marked.join(resolved, ["mark", "mark2"], "left")
     component = F.coalesce("component", "id", "vec_id")
-    return joined.select("vec_id", (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))
+    return output.select("vec_id", (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))

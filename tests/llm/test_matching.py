@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near_duplicates
+from quotelake.llm import vectors as vector_links
 from quotelake.llm.components import components
 from quotelake.llm.decontamination import match_benchmark, tile
 from quotelake.llm.license_texts import FULL_TEXTS, common_notices
 from quotelake.llm.licenses import find_notices, index_notices, scan_licenses
 from quotelake.llm.neardup import REGISTERS, near_duplicates, signatures
-from quotelake.llm.vectors import near_vectors
+from quotelake.llm.vectors import deal_blocks, find_links, near_vectors
 
 
 def groups(pairs: list[tuple[int, int]], nodes: list[int]) -> dict[int, int]:
@@ -138,6 +141,34 @@ def test_links_of_dense_groups_count_at_both_ends(spark):
     assert counts.sum() >= 0.999 * linked.sum() and (counts == linked.sum(1)).mean() > 0.99
 
 
+def test_large_groups_of_vectors_are_compared_in_bounded_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "BLOCK_NUMBERS", 200 * 16)
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=16) + np.concatenate([rng.normal(scale=0.2, size=(1500, 16)), rng.normal(scale=3, size=(300, 16))])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    dealt = deal_blocks(table.selectExpr("vec_id", "embedding", "1L AS copies", "array(5) AS cells"))
+    sizes = [r["count"] for r in dealt.groupBy("length", "cell", "first", "second").count().collect()]
+    assert len(sizes) == 45 and max(sizes) < 2.5 * 200
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.95
+    np.fill_diagonal(linked, False)
+    found = {r["vec_id"]: r["n_links"] for r in near_vectors(table).collect()}
+    counts = np.array([found[i] for i in range(len(vectors))])
+    assert linked.sum() > 500_000 and (counts <= linked.sum(1)).all() and counts.sum() >= 0.98 * linked.sum()
+
+
+def test_links_of_a_dense_block_are_counted_in_little_memory():
+    rng, n = np.random.default_rng(6), 5000
+    vectors = 1 + rng.normal(scale=0.01, size=(n, 8))
+    block = pd.DataFrame({"vec_id": np.arange(n) + 7, "copies": 1, "embedding": list(vectors), "cells": [[3]] * n, "cell": 3, "part": 0, "first": 0, "second": 0})
+    tracemalloc.start()
+    found = find_links(block)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (found["links"] == n - 1).all() and len(found) == n and found["root"].nunique() == 1
+    assert peak < 100 << 20  # a list of all 25 million links takes 400 MB
+
+
 def test_tiles_cover_reordered_runs():
     item = np.arange(20, dtype=np.uint64)
     moved = np.concatenate([item[10:], [99, 98], item[:10]]).astype(np.uint64)
